@@ -143,7 +143,7 @@ def iso_instant(text: str | Column) -> Column:
 
 def iso_text(ts: str | Column) -> Column:
     """Print a UTC timestamp as ``yyyy-MM-ddTHH:mm:ss+0000``."""
-    return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss") + F.lit("+0000")
+    return F.concat(F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+0000"))
 
 
 def day_stamp(ts: str | Column, hour: int = 7) -> Column:
