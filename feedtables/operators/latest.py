@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _ordering(order_by: Sequence[str | Column]) -> Column:
@@ -18,14 +19,30 @@ def _ordering(order_by: Sequence[str | Column]) -> Column:
     return F.struct(*cols) if len(cols) > 1 else cols[0]
 
 
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    return True
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """One row per key: the row with the greatest ``order_by`` tuple. Ties go to any of the tied rows.
+    """One row per key: the row with the greatest ``order_by`` tuple.
 
-    Rows whose key is NULL form their own group; callers that must reject them filter first.
+    Rows tied on ``order_by`` but different elsewhere are settled deterministically: the greatest whole row
+    wins, NULL ordering below any value, so the more complete copy of a record is kept. Rows whose key is
+    NULL form their own group; callers that must reject them filter first.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in payload]), _ordering(order_by)).alias("_latest")
+    row = F.struct(*[F.col(f"`{c}`") for c in payload])
+    if _orderable(df.select(row.alias("r")).schema["r"].dataType):
+        best = F.max(F.struct(_ordering(order_by).alias("o"), row.alias("r")))["r"].alias("_latest")
+    else:
+        best = F.max_by(row, _ordering(order_by)).alias("_latest")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.`{c}`").alias(c) for c in payload])
 
 
