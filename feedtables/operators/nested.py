@@ -75,3 +75,72 @@ def breakdown_results(data: str | Column) -> Column:
     """The results list of an audience response: ``data[0].total_value.breakdowns[0].results``."""
     d = F.col(data) if isinstance(data, str) else data
     return F.get(F.get(d, 0)["total_value"]["breakdowns"], 0)["results"]
+
+
+# --- schema-less flattening --------------------------------------------------------------------------
+
+PATH_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("value", T.StringType())])
+
+
+def json_leaves(text: str | None, sep: str = "_") -> list[tuple[str, str | None]]:
+    """Leaves of one JSON document as ``(path, value)``: object keys joined by ``sep``, list positions from 1.
+
+    Strings are unquoted, numbers keep their written form, booleans are ``true``/``false`` and JSON null is
+    None. Empty objects and lists give nothing; text that is not JSON gives nothing. Repeated keys are kept.
+    """
+    import json
+
+    if text is None:
+        return []
+    try:
+        doc = json.loads(text, parse_float=str, parse_int=str, parse_constant=str, object_pairs_hook=_Obj)
+    except ValueError:
+        return []
+    out: list[tuple[str, str | None]] = []
+    stack: list[tuple[str | None, object]] = [(None, doc)]
+    while stack:
+        path, node = stack.pop()
+        if isinstance(node, _Obj):
+            items = [(k, v) for k, v in node]
+        elif isinstance(node, list):
+            items = [(str(i + 1), v) for i, v in enumerate(node)]
+        else:
+            if node is None:
+                value = None
+            elif node is True:
+                value = "true"
+            elif node is False:
+                value = "false"
+            else:
+                value = str(node)
+            out.append((path if path is not None else "", value))
+            continue
+        for k, v in reversed(items):
+            stack.append((k if path is None else f"{path}{sep}{k}", v))
+    return out
+
+
+class _Obj(list):
+    """A JSON object kept as its (key, value) pairs, in order."""
+
+
+def flatten_paths(df: DataFrame, id_cols: Sequence[str], json_col: str, sep: str = "_") -> DataFrame:
+    """One ``(id_cols..., path, value)`` row per JSON leaf, with no schema given.
+
+    Runs as ``mapInPandas`` over Arrow batches: each task walks its own rows, nothing is shuffled.
+    """
+    id_cols = list(id_cols)
+    out_schema = T.StructType([*[df.schema[c] for c in id_cols], *PATH_SCHEMA.fields])
+
+    def walk(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for rec in pdf.itertuples(index=False):
+                ids = list(rec[:-1])
+                for path, value in json_leaves(rec[-1], sep):
+                    rows.append((*ids, path, value))
+            yield pd.DataFrame(rows, columns=[*id_cols, "path", "value"])
+
+    return df.select(*id_cols, json_col).mapInPandas(walk, out_schema)
