@@ -47,16 +47,31 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 
 def latest_non_null(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                    columns: Sequence[str] | None = None) -> DataFrame:
-    """Per key and column, the value of the greatest ``order_by`` row where that column is not NULL.
+                    columns: Sequence[str] | None = None, keep_order: bool = False) -> DataFrame:
+    """Per key and column, the value of the greatest ``order_by`` row where that column is not NULL
+    (ties: the greatest value). A column never set for a key is NULL.
 
-    A column never set for a key is NULL. Columns outside ``columns`` and ``keys`` are dropped.
+    With ``keep_order`` each column ``c`` comes with ``c__at``, the ordering of the row it was taken from,
+    so that a stored result can be merged again with newer rows (see ``merge_non_null``).
     """
     keys = list(keys)
     order = _ordering(order_by)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in columns]
-    return df.groupBy(*keys).agg(*aggs)
+    staged = df.select(*keys, *[F.col(c) for c in columns],
+                       *[F.when(F.col(c).isNotNull(), order).alias(f"{c}__at") for c in columns])
+    merged = merge_non_null(staged, keys, columns)
+    return merged if keep_order else merged.select(*keys, *columns)
+
+
+def merge_non_null(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Merge rows holding ``c`` and ``c__at`` per column: each column keeps its greatest ``c__at`` value.
+    Associative and idempotent, so stored results and new rows can be merged in any grouping."""
+    aggs = [F.max(F.when(F.col(f"{c}__at").isNotNull(),
+                         F.struct(F.col(f"{c}__at").alias("o"), F.col(c).alias("v")))).alias(f"__{c}")
+            for c in columns]
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"__{c}.v").alias(c) for c in columns],
+                      *[F.col(f"__{c}.o").alias(f"{c}__at") for c in columns])
 
 
 def newest_by_transaction(df: DataFrame, key: str = "transaction") -> DataFrame:
