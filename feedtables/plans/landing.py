@@ -132,3 +132,10 @@ def social_landing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame
     root = run_dir(spark, "landing/social")
     paths = {name: csv_snapshot(df, f"{root}/{name}") for name, df in datasets.items()}
     return landing_manifest(spark, paths)
+
+
+def calendar_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the calendar table: every day from 1970-01-01 to the last day the account metrics reach."""
+    from feedtables.plans.tables import publish_full_refresh
+    use_utc(spark)
+    return publish_full_refresh(spark, "calendar", calendar(read_table(spark, base_dir, "account_metrics")))

@@ -349,3 +349,19 @@ def sales_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     names = ("purchases", "commission_lists", "participant_lists", "price_details")
     return sales_quality_report({n: read_table(spark, base_dir, n) for n in names})
+
+
+def sales_commissions_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the wide commission table (ten numbered slots of six fields per transaction)."""
+    from feedtables.plans.tables import publish_keyed
+    use_utc(spark)
+    table = sales_commissions_flat(read_table(spark, base_dir, "commission_lists"))
+    return publish_keyed(spark, "sales_commissions", table, ["transaction"])
+
+
+def sales_participants_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the wide participant table (ten numbered users of twenty fields per transaction)."""
+    from feedtables.plans.tables import publish_keyed
+    use_utc(spark)
+    table = sales_participants_flat(read_table(spark, base_dir, "participant_lists"))
+    return publish_keyed(spark, "sales_participants", table, ["transaction"])
