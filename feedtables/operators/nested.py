@@ -144,3 +144,31 @@ def flatten_paths(df: DataFrame, id_cols: Sequence[str], json_col: str, sep: str
             yield pd.DataFrame(rows, columns=[*id_cols, "path", "value"])
 
     return df.select(*id_cols, json_col).mapInPandas(walk, out_schema)
+
+
+def prune_nested(df: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Keep only the listed dotted paths (``purchase.price``, ``product.id``), rebuilding each struct with
+    just those fields under the same names, so later code reads them as before. Used ahead of an aggregation
+    that carries whole rows: Spark cannot prune fields inside an aggregated struct, but it does push this
+    projection into the Parquet scan (nested schema pruning)."""
+    tree: dict = {}
+    for p in paths:
+        node = tree
+        parts = p.split(".")
+        for i, part in enumerate(parts):
+            if i == len(parts) - 1:
+                node[part] = None
+            else:
+                node = node.setdefault(part, {})
+                if node is None:
+                    break
+
+    def build(expr: Column, dtype: T.DataType, sub: dict | None) -> Column:
+        if sub is None or not isinstance(dtype, T.StructType):
+            return expr
+        fields = {f.name: f.dataType for f in dtype.fields}
+        kids = [build(expr[name], fields[name], s).alias(name) for name, s in sub.items() if name in fields]
+        return F.when(expr.isNotNull(), F.struct(*kids))
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[build(F.col(c), types[c], tree[c]).alias(c) for c in tree if c in types])

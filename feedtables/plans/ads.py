@@ -46,16 +46,19 @@ def unique_identifier() -> Column:
     return C.composite_key("campaign_name", "adset_name", "ad_name", "date_start", "date_stop")
 
 
-def ad_days(insights: DataFrame) -> DataFrame:
-    """The newest fetch of each ad and day, with typed counts, spend, leads and purchases."""
-    newest = latest_per_key(insights, ["ad_id", "date_start"], ["fetched_at"])
-    return newest.select(
-        "ad_id", "date_start", "campaign_id", "fetched_at", "actions", "purchase_roas",
-        "video_play_curve_actions", F.to_date("date_start").alias("day"),
+def ad_days(insights: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The newest fetch of each ad and day, with typed counts, spend, leads and purchases (and ``extra``
+    columns). Values are computed before the newest-row aggregation, so only these few scalars are read
+    from the files and shuffled, not the whole fetch."""
+    rows = insights.select(
+        "ad_id", "date_start", "campaign_id", "fetched_at",
         *[F.col(c).try_cast("bigint").alias(c) for c in ("impressions", "clicks", "reach")],
         F.col("spend").try_cast("decimal(18,4)").alias("spend"),
         action_count("actions", "lead").alias("leads"),
-        action_count("actions", "omni_purchase").alias("purchases"))
+        action_count("actions", "omni_purchase").alias("purchases"),
+        *[c.alias(n) for n, c in (extra or {}).items()])
+    newest = latest_per_key(rows, ["ad_id", "date_start"], ["fetched_at"])
+    return newest.withColumn("day", F.to_date("date_start"))
 
 
 def ad_performance_rows(insights: DataFrame) -> DataFrame:
@@ -97,9 +100,10 @@ def campaign_cost_per_lead(insights: DataFrame) -> DataFrame:
 
 
 def ad_funnel_rates(insights: DataFrame) -> DataFrame:
-    newest = latest_per_key(insights, ["ad_id", "date_start"], ["fetched_at"])
-    steps = newest.select("ad_id", F.col("impressions").try_cast("bigint").alias("impressions"),
-                          *[action_count("actions", t).alias(n) for n, t in ACTION_COUNTS.items()])
+    steps = insights.select("ad_id", "date_start", "fetched_at",
+                            F.col("impressions").try_cast("bigint").alias("impressions"),
+                            *[action_count("actions", t).alias(n) for n, t in ACTION_COUNTS.items()])
+    steps = latest_per_key(steps, ["ad_id", "date_start"], ["fetched_at"])
     out = steps.groupBy("ad_id").agg(*[F.sum(c).alias(c) for c in
                                        ("impressions", "link_clicks", "landing_page_views", "leads", "purchases")])
     return out.withColumns({
@@ -111,12 +115,12 @@ def ad_funnel_rates(insights: DataFrame) -> DataFrame:
 
 
 def top_ads_by_roas(insights: DataFrame, k: int = 5) -> DataFrame:
-    days = ad_days(insights)
     roas = C.first_match_field("purchase_roas", lambda x: x["action_type"] == F.lit("omni_purchase"),
                                lambda x: x["value"].try_cast("double"), 0.0)
+    days = ad_days(insights, {"roas": roas})
     per = (days.groupBy("campaign_id", "ad_id")
            .agg(F.sum("spend").cast("double").alias("spend"),
-                F.sum(F.col("spend").cast("double") * roas).alias("revenue"))
+                F.sum(F.col("spend").cast("double") * F.col("roas")).alias("revenue"))
            .filter(F.col("spend") != 0)
            .withColumn("roas", F.col("revenue") / F.col("spend")))
     ranked = top_k_per_group(per, ["campaign_id"], [F.col("roas").desc(), F.col("ad_id").asc()], k,
@@ -163,10 +167,10 @@ def campaign_weekly_rollup(insights: DataFrame) -> DataFrame:
 
 
 def video_retention_curve(insights: DataFrame) -> DataFrame:
-    days = ad_days(insights)
     curve = C.first_match_field("video_play_curve_actions", lambda x: x["action_type"] == F.lit("video_view"),
                                 lambda x: x["value"])
-    points = (days.select("ad_id", curve.alias("curve")).filter(F.col("curve").isNotNull())
+    days = ad_days(insights, {"curve": curve})
+    points = (days.select("ad_id", "curve").filter(F.col("curve").isNotNull())
               .select("ad_id", F.posexplode("curve").alias("pos", "pct")))
     return (points.groupBy("ad_id", (F.col("pos") + 1).alias("position"))
             .agg(F.count("pct").alias("days"), F.avg(F.col("pct").cast("double")).alias("mean_pct")))

@@ -15,7 +15,7 @@ from feedtables.functions import columns as C
 from feedtables.functions import labels as L
 from feedtables.operators.latest import latest_per_key, newest_by_transaction
 from feedtables.operators.merge import reject_null_keys
-from feedtables.operators.nested import flatten_wide
+from feedtables.operators.nested import flatten_wide, prune_nested
 from feedtables.operators.relational import lookup_code
 from feedtables.session import use_utc
 from feedtables.sources.tables import read_table
@@ -42,12 +42,16 @@ def with_transaction(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("transaction", F.col("purchase.transaction"))
 
 
-def current_sales(purchases: DataFrame, with_ever_paid: bool = False) -> DataFrame:
+def current_sales(purchases: DataFrame, with_ever_paid: bool = False, keep: list[str] | None = None) -> DataFrame:
     """The newest extract of each non-null transaction; its status is ``request_status``.
 
-    With ``with_ever_paid`` the same aggregation also tells whether any extract of the transaction was
-    returned by an APPROVED or COMPLETE request.
+    ``keep`` lists the (nested) fields the caller reads, such as ``purchase.price`` or ``product.id``; only
+    those are read from the files and carried through the shuffle. With ``with_ever_paid`` the same
+    aggregation also tells whether any extract of the transaction was returned by an APPROVED or COMPLETE
+    request.
     """
+    if keep is not None:
+        purchases = prune_nested(purchases, ["fetched_at", "request_status", "purchase.transaction", *keep])
     rows = with_transaction(purchases).filter(F.col("transaction").isNotNull())
     payload = [c for c in rows.columns if c != "transaction"]
     aggs = [F.max_by(F.struct(*payload), F.struct(*ORDER)).alias("_cur")]
@@ -62,8 +66,8 @@ def is_paid(status: str | Column = "request_status") -> Column:
     return C.col_of(status).isin(*L.PAID_STATUSES)
 
 
-def paid_current_sales(purchases: DataFrame) -> DataFrame:
-    return current_sales(purchases).filter(is_paid())
+def paid_current_sales(purchases: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return current_sales(purchases, keep=keep).filter(is_paid())
 
 
 # --- E1: history -------------------------------------------------------------------------------------
@@ -101,7 +105,7 @@ def sales_history(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sales_summary(purchases: DataFrame, year: int) -> DataFrame:
     """Value and count of the year's current sales per status and price currency (full refresh)."""
-    cur = current_sales(purchases)
+    cur = current_sales(purchases, keep=["purchase.order_date", "purchase.price"])
     order_utc = F.timestamp_millis(F.col("purchase.order_date"))
     cur = cur.filter((F.col("purchase.order_date") != 0) & (F.year(order_utc) == year))
     return (cur.groupBy(F.col("request_status").alias("purchase_status"),
@@ -122,7 +126,7 @@ def commission_split(commission_lists: DataFrame, main_email: str = L.MAIN_EMAIL
 # --- F12, F13: labels --------------------------------------------------------------------------------
 
 def payment_labels(purchases: DataFrame) -> DataFrame:
-    cur = current_sales(purchases)
+    cur = current_sales(purchases, keep=["purchase.payment", "purchase.offer"])
     return cur.select(
         "transaction",
         C.payment_type_label("purchase.payment.type").alias("purchase_payment_type"),
@@ -135,9 +139,10 @@ def payment_labels(purchases: DataFrame) -> DataFrame:
 def second_participant_country(participant_lists: DataFrame) -> DataFrame:
     """Newest participant list per transaction and the address country of its second entry (by position,
     whatever the role)."""
-    newest = newest_by_transaction(participant_lists)
-    return newest.select("transaction", F.get("users", 1)["user"]["address"]["country"]
-                         .alias("users_2_user_address_country"))
+    lists = participant_lists.select("transaction", "fetched_at", "request_status",
+                                     F.col("users.user.address.country").alias("countries"))
+    newest = newest_by_transaction(lists)
+    return newest.select("transaction", F.get("countries", 1).alias("users_2_user_address_country"))
 
 
 def buyer_country_codes(participant_lists: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -215,17 +220,24 @@ def sales_report(purchases: DataFrame, participant_lists: DataFrame, commission_
         "purchase_tracking_source", "buyer_email", "product_name", "purchase_payment_installments_number",
         "purchase_recurrency_number", "purchase_order_date", "purchase_warranty_expire_date",
         "purchase_platform_fee_percentage", "purchase_platform_fee_total")
-    users = newest_by_transaction(participant_lists).select(
+    people = participant_lists.select(
+        "transaction", "fetched_at", "request_status",
+        F.transform("users", lambda u: F.struct(u["user"]["name"].alias("name"),
+                                                u["user"]["address"]["city"].alias("city"),
+                                                u["user"]["address"]["state"].alias("state"),
+                                                u["user"]["address"]["country"].alias("country"))).alias("users"))
+    users = newest_by_transaction(people).select(
         "transaction",
-        F.get("users", 0)["user"]["name"].alias("users_1_user_name"),
-        F.get("users", 1)["user"]["name"].alias("users_2_user_name"),
-        F.get("users", 1)["user"]["address"]["city"].alias("users_2_user_address_city"),
-        F.get("users", 1)["user"]["address"]["state"].alias("users_2_user_address_state"),
-        F.get("users", 1)["user"]["address"]["country"].alias("users_2_user_address_country"))
+        F.get("users", 0)["name"].alias("users_1_user_name"),
+        F.get("users", 1)["name"].alias("users_2_user_name"),
+        F.get("users", 1)["city"].alias("users_2_user_address_city"),
+        F.get("users", 1)["state"].alias("users_2_user_address_state"),
+        F.get("users", 1)["country"].alias("users_2_user_address_country"))
     split = C.commission_split("commissions", main_email)
     comms = newest_by_transaction(commission_lists).select(
         "transaction", "exchange_rate_currency_payout", *[v.alias(k) for k, v in split.items()])
-    prices = newest_by_transaction(price_details).select(
+    prices = newest_by_transaction(price_details.select("transaction", "fetched_at", "request_status", "base",
+                                                        "total")).select(
         "transaction", F.col("base.currency_code").alias("base_currency_code"),
         F.col("base.value").alias("base_value"), F.col("total.value").alias("total_value"))
     j = hist.join(users, "transaction").join(comms, "transaction").join(prices, "transaction")

@@ -29,7 +29,8 @@ def _dated(df: DataFrame) -> DataFrame:
 
 
 def product_monthly_revenue(purchases: DataFrame) -> DataFrame:
-    paid = _dated(paid_current_sales(purchases))
+    paid = _dated(paid_current_sales(purchases, ["purchase.order_date", "purchase.price", "purchase.platform_fee.total",
+                                                 "product.id"]))
     return (paid.groupBy(F.col("product.id").alias("product_id"), "month",
                          F.col("purchase.price.currency_code").alias("currency_code"))
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("purchase.price.value").alias("gross"),
@@ -37,7 +38,8 @@ def product_monthly_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def platform_fee_monthly(purchases: DataFrame) -> DataFrame:
-    paid = _dated(paid_current_sales(purchases))
+    paid = _dated(paid_current_sales(purchases, ["purchase.order_date", "purchase.price.value",
+                                                 "purchase.platform_fee.currency_code", "purchase.platform_fee.total"]))
     out = (paid.groupBy("month", F.col("purchase.platform_fee.currency_code").alias("currency_code"))
            .agg(F.count(F.lit(1)).alias("sales"), F.sum("purchase.price.value").alias("price_total"),
                 F.sum("purchase.platform_fee.total").alias("fee_total")))
@@ -45,7 +47,7 @@ def platform_fee_monthly(purchases: DataFrame) -> DataFrame:
 
 
 def payment_mix_monthly(purchases: DataFrame) -> DataFrame:
-    cur = _dated(current_sales(purchases))
+    cur = _dated(current_sales(purchases, keep=["purchase.order_date", "purchase.payment.type"]))
     per = (cur.groupBy("month", F.col("purchase.payment.type").alias("payment_type"))
            .agg(F.count(F.lit(1)).alias("sales"), F.count(F.when(is_paid(), 1)).alias("paid_sales")))
     month_total = F.sum("sales").over(Window.partitionBy("month"))
@@ -53,7 +55,7 @@ def payment_mix_monthly(purchases: DataFrame) -> DataFrame:
 
 
 def installment_profile(purchases: DataFrame) -> DataFrame:
-    paid = paid_current_sales(purchases)
+    paid = paid_current_sales(purchases, ["product.id", "purchase.payment.installments_number"])
     per = (paid.groupBy(F.col("product.id").alias("product_id"),
                         F.col("purchase.payment.installments_number").alias("installments"))
            .agg(F.count(F.lit(1)).alias("sales")))
@@ -62,7 +64,8 @@ def installment_profile(purchases: DataFrame) -> DataFrame:
 
 
 def subscription_recurrence(purchases: DataFrame) -> DataFrame:
-    subs = current_sales(purchases).filter(F.col("purchase.is_subscription") == F.lit(True))
+    subs = current_sales(purchases, keep=["purchase.is_subscription", "purchase.recurrency_number", "buyer.ucode",
+                                          "product.id"]).filter(F.col("purchase.is_subscription") == F.lit(True))
     return (subs.groupBy(F.col("product.id").alias("product_id"))
             .agg(F.count_distinct("buyer.ucode").alias("subscribers"), F.count(F.lit(1)).alias("charges"),
                  F.count(F.when(is_paid(), 1)).alias("paid_charges"),
@@ -70,7 +73,7 @@ def subscription_recurrence(purchases: DataFrame) -> DataFrame:
 
 
 def refund_chargeback_rates(purchases: DataFrame) -> DataFrame:
-    cur = current_sales(purchases, with_ever_paid=True).filter(F.col("ever_paid"))
+    cur = current_sales(purchases, with_ever_paid=True, keep=["product.id"]).filter(F.col("ever_paid"))
     out = (cur.groupBy(F.col("product.id").alias("product_id"))
            .agg(F.count(F.lit(1)).alias("approved"),
                 F.count(F.when(F.col("request_status").isin(*L.REFUND_STATUSES), 1)).alias("refunded"),
@@ -79,13 +82,9 @@ def refund_chargeback_rates(purchases: DataFrame) -> DataFrame:
                             "chargeback_rate": F.col("chargeback") / F.col("approved")})
 
 
-def sales_summary_by_currency(purchases: DataFrame) -> DataFrame:
-    return (current_sales(purchases).groupBy("request_status", F.col("purchase.price.currency_code"))
-            .agg(F.sum("purchase.price.value").alias("total")))
-
-
 def buyer_repeat_purchases(purchases: DataFrame) -> DataFrame:
-    paid = paid_current_sales(purchases).filter(F.col("buyer.ucode").isNotNull())
+    paid = paid_current_sales(purchases, ["buyer.ucode", "product.id", "purchase.order_date", "purchase.price"]) \
+        .filter(F.col("buyer.ucode").isNotNull())
     order_at = C.from_epoch_ms("purchase.order_date")
     brl = F.when(F.col("purchase.price.currency_code") == "BRL", F.col("purchase.price.value"))
     out = (paid.groupBy(F.col("buyer.ucode").alias("buyer_ucode"))
@@ -96,7 +95,8 @@ def buyer_repeat_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def buyer_cohort_retention(purchases: DataFrame) -> DataFrame:
-    paid = _dated(paid_current_sales(purchases)).filter(F.col("buyer.ucode").isNotNull())
+    paid = _dated(paid_current_sales(purchases, ["buyer.ucode", "purchase.order_date"])) \
+        .filter(F.col("buyer.ucode").isNotNull())
     active = paid.select(F.col("buyer.ucode").alias("ucode"), "month").distinct()
     cohorts = active.groupBy("ucode").agg(F.min("month").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -110,7 +110,7 @@ def buyer_cohort_retention(purchases: DataFrame) -> DataFrame:
 
 def approx_distinct_buyers_by_product(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ per group: mergeable partial sketches, so a hot product costs no more than others."""
-    paid = _dated(paid_current_sales(purchases))
+    paid = _dated(paid_current_sales(purchases, ["product.id", "purchase.order_date", "buyer.ucode"]))
     return (paid.groupBy(F.col("product.id").alias("product_id"), "month")
             .agg(F.approx_count_distinct("buyer.ucode", rsd).cast("double").alias("buyers"),
                  F.count(F.lit(1)).alias("sales")))
@@ -118,7 +118,8 @@ def approx_distinct_buyers_by_product(purchases: DataFrame, rsd: float = 0.01) -
 
 def approx_price_quantiles_by_product(purchases: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna sketches per group (``percentile_approx``); rank error at most 1/accuracy of n."""
-    paid = paid_current_sales(purchases).filter(F.col("purchase.price.value").isNotNull())
+    paid = paid_current_sales(purchases, ["product.id", "purchase.price"]) \
+        .filter(F.col("purchase.price.value").isNotNull())
     q = F.percentile_approx("purchase.price.value", [0.5, 0.9, 0.99], accuracy)
     out = (paid.groupBy(F.col("product.id").alias("product_id"),
                         F.col("purchase.price.currency_code").alias("currency_code"))
@@ -135,9 +136,10 @@ def coupon_usage(price_details: DataFrame) -> DataFrame:
 
 
 def country_revenue(purchases: DataFrame, participant_lists: DataFrame, country_codes: DataFrame) -> DataFrame:
-    paid = paid_current_sales(purchases)
-    countries = newest_by_transaction(participant_lists).select(
-        "transaction", F.get("users", 1)["user"]["address"]["country"].alias("country"))
+    paid = paid_current_sales(purchases, ["purchase.price"])
+    lists = participant_lists.select("transaction", "fetched_at", "request_status",
+                                     F.col("users.user.address.country").alias("countries"))
+    countries = newest_by_transaction(lists).select("transaction", F.get("countries", 1).alias("country"))
     j = paid.join(countries, "transaction", "left")
     j = lookup_code(j, "country", country_codes, "country_code")
     return (j.groupBy("country_code", F.col("purchase.price.currency_code").alias("currency_code"))
@@ -145,7 +147,7 @@ def country_revenue(purchases: DataFrame, participant_lists: DataFrame, country_
 
 
 def owner_income_daily(purchases: DataFrame, commission_lists: DataFrame, main_email: str = L.MAIN_EMAIL) -> DataFrame:
-    paid = (paid_current_sales(purchases).withColumn("day", C.order_day("purchase.order_date"))
+    paid = (paid_current_sales(purchases, ["purchase.order_date"]).withColumn("day", C.order_day("purchase.order_date"))
             .filter(F.col("day").isNotNull()).select("transaction", "day"))
     split = C.commission_split("commissions", main_email)
     owner = newest_by_transaction(commission_lists).select(
@@ -173,7 +175,7 @@ def commission_earnings_by_user(commission_lists: DataFrame) -> DataFrame:
 
 
 def affiliate_monthly_leaderboard(purchases: DataFrame, commission_lists: DataFrame, k: int = 10) -> DataFrame:
-    paid = _dated(paid_current_sales(purchases)).select("transaction", "month")
+    paid = _dated(paid_current_sales(purchases, ["purchase.order_date"])).select("transaction", "month")
     entries = commission_entries(commission_lists).filter(
         (F.col("source") == "AFFILIATE") & (F.col("currency_code") == "BRL") & F.col("ucode").isNotNull())
     per = (entries.join(paid, "transaction").groupBy("month", "ucode")
@@ -185,7 +187,7 @@ def affiliate_monthly_leaderboard(purchases: DataFrame, commission_lists: DataFr
 
 def transactions_missing_details(purchases: DataFrame, commission_lists: DataFrame,
                                  participant_lists: DataFrame, price_details: DataFrame) -> DataFrame:
-    cur = current_sales(purchases).select("transaction", F.col("request_status").alias("purchase_status"))
+    cur = current_sales(purchases, keep=[]).select("transaction", F.col("request_status").alias("purchase_status"))
 
     def flag(df: DataFrame, name: str) -> DataFrame:
         return df.select("transaction").filter(F.col("transaction").isNotNull()).distinct() \
@@ -235,7 +237,8 @@ def late_status_changes(purchases: DataFrame, days: int = 30) -> DataFrame:
              | (F.struct("fetched_at", "request_status") > F.col("last_other")))
     per = (rows.groupBy("transaction", "first_status", "current_status")
            .agg(F.min(F.when(after, F.col("fetched_at"))).alias("changed_at")))
-    cur = current_sales(purchases).select("transaction", F.col("purchase.order_date").alias("order_ms"))
+    cur = current_sales(purchases, keep=["purchase.order_date"]).select(
+        "transaction", F.col("purchase.order_date").alias("order_ms"))
     j = per.join(cur, "transaction").filter((F.col("order_ms") != 0) & F.col("order_ms").isNotNull())
     j = j.select("transaction", "first_status", "current_status",
                  C.from_epoch_ms("order_ms").alias("order_time"), C.utc_ntz("changed_at").alias("changed_at"))
@@ -250,9 +253,9 @@ def classify_history_changes(purchases: DataFrame, cutoff: str = "2026-07-01 00:
     """Split the extracts fetched from ``cutoff`` on into updates of transactions already in the history
     as of ``cutoff`` and inserts of new ones."""
     cut = F.lit(cutoff).cast("timestamp")
-    target = current_sales(purchases.filter(F.col("fetched_at") < cut)).select(
+    target = current_sales(purchases.filter(F.col("fetched_at") < cut), keep=[]).select(
         "transaction", F.col("request_status").alias("status_before"))
-    batch = current_sales(purchases.filter(F.col("fetched_at") >= cut)).select(
+    batch = current_sales(purchases.filter(F.col("fetched_at") >= cut), keep=[]).select(
         "transaction", F.col("request_status").alias("status_after"))
     j = batch.join(target, "transaction", "left")
     return j.select("transaction",

@@ -80,9 +80,19 @@ def social_content(items: DataFrame, details: DataFrame) -> DataFrame:
     return content_rows(items, details).select(*CONTENT_COLUMNS)
 
 
+REPORT_ITEM_COLUMNS = ("account_id", "id", "content_type", "media_type", "timestamp", "thumbnail_url", "media_url",
+                       "permalink", "caption", "fetched_at")
+
+
+def report_items(items: DataFrame) -> DataFrame:
+    """Listings without their caption and links (not needed by the reports, and the largest fields)."""
+    return items.select(*[F.col(c) if c in ("account_id", "id", "content_type", "media_type", "timestamp", "fetched_at")
+                          else F.lit(None).cast("string").alias(c) for c in REPORT_ITEM_COLUMNS])
+
+
 def posts(items: DataFrame, details: DataFrame) -> DataFrame:
     """Content rows per account and media id, posts only, with engagement and month."""
-    rows = content_rows(items, details, key="id").filter(F.col("content_type") == "POST")
+    rows = content_rows(report_items(items), details, key="id").filter(F.col("content_type") == "POST")
     return rows.withColumns({
         "engagement": sum((F.coalesce(F.col(m), F.lit(0)) for m in ("likes", "comments", "shares", "saved")),
                           F.lit(0)).cast("bigint"),
@@ -104,7 +114,7 @@ def engagement_rate_by_media_type(items: DataFrame, details: DataFrame) -> DataF
 
 
 def post_vs_story_performance(items: DataFrame, details: DataFrame) -> DataFrame:
-    rows = content_rows(items, details, key="id").withColumn("month", F.trunc(F.to_date("date"), "month"))
+    rows = content_rows(report_items(items), details, key="id").withColumn("month", F.trunc(F.to_date("date"), "month"))
     return (rows.groupBy("account_id", "month", "content_type")
             .agg(F.count(F.lit(1)).alias("items"), F.count("reach").alias("with_metrics"),
                  F.avg(F.col("reach").cast("double")).alias("avg_reach"),

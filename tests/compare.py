@@ -55,8 +55,10 @@ def normalized(rows):
 
 
 TIE_SQL = """
-SELECT count(*) FROM (SELECT purchase.transaction, fetched_at, request_status FROM purchases
-  WHERE purchase.transaction IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (purchase, buyer, producer, product)) > 1)
+SELECT (SELECT count(*) FROM (SELECT purchase.transaction, fetched_at, request_status FROM purchases
+  WHERE purchase.transaction IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (purchase, buyer, producer, product)) > 1))
+ + (SELECT count(*) FROM (SELECT transaction, fetched_at, request_status FROM participant_lists
+  WHERE transaction IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (product, users)) > 1))
 """
 
 

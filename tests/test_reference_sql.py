@@ -9,7 +9,8 @@ from tests.jobs import JOBS
 SQL = reference_sql()
 # Reports over current sales, where a fully tied extract (same fetched_at and request_status, different
 # content) may be settled either way; each such tie can change one output row.
-TIE_SENSITIVE = {"sales_history_table", "installment_profile", "payment_labels"}
+TIE_SENSITIVE = {"sales_history_table", "installment_profile", "payment_labels", "buyer_country_codes",
+                 "country_revenue"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
