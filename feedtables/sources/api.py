@@ -163,12 +163,16 @@ def paged_scan(spark: SparkSession, slices: list[str], paging: str, **transport_
             .options(**transport_options).load())
 
 
+JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
+
 def unwrap_pages(pages: DataFrame, records_field: str, record_schema: T.StructType,
-                 on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
+                 on_error: str = "fail", json_options: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """(records, rejects): one row per record of each page's ``records_field`` list, with slice, page and
-    1-based position; pages without that list are rejects. With ``on_error="fail"`` any reject raises."""
+    1-based position; pages without that list are rejects. With ``on_error="fail"`` any reject raises.
+    Timestamps are ISO-8601 with an offset and up to microseconds unless ``json_options`` say otherwise."""
     envelope = T.StructType([T.StructField(records_field, T.ArrayType(record_schema))])
-    parsed = pages.withColumn("__env", F.from_json("body", envelope))
+    parsed = pages.withColumn("__env", F.from_json("body", envelope, json_options or JSON_TIME))
     bad = parsed.filter(F.col(f"__env.{records_field}").isNull()).select("slice", "page", "body")
     if on_error == "fail" and bad.limit(1).count() > 0:
         raise RuntimeError("a page has no records list")
