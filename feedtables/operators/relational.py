@@ -97,10 +97,15 @@ def sum_to_parent(df: DataFrame, parent: str | Column, value: str, by: Sequence[
 
 def key_slice(df: DataFrame, order_by: Sequence[str | Column], offset: int, limit: int,
               position_col: str = "position") -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` of a total order, numbered by their place in it."""
+    """Rows ``offset+1 .. offset+limit`` of a total order, numbered by their place in it.
+
+    The first ``offset + limit`` rows are taken with a top-k (each partition keeps its own best rows, then
+    they are merged), so only that many rows ever meet in the one task that numbers them.
+    """
+    head = df.orderBy(*order_by).limit(offset + limit)
     w = Window.orderBy(*order_by)
-    return (df.withColumn(position_col, F.row_number().over(w))
-            .filter((F.col(position_col) > offset) & (F.col(position_col) <= offset + limit)))
+    return (head.withColumn(position_col, F.row_number().over(w))
+            .filter(F.col(position_col) > offset))
 
 
 def union_aligned(*dfs: DataFrame) -> DataFrame:

@@ -221,8 +221,8 @@ def status_transition_matrix(purchases: DataFrame) -> DataFrame:
 
 
 def late_status_changes(purchases: DataFrame, days: int = 30) -> DataFrame:
-    rows = (with_transaction(purchases).filter(F.col("transaction").isNotNull())
-            .select("transaction", "fetched_at", "request_status"))
+    # copies of an extract row are dropped first (map-side), so the window sees each extract once
+    rows = _status_rows(purchases)
     w = Window.partitionBy("transaction").orderBy("fetched_at", "request_status")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns({
@@ -267,18 +267,25 @@ def classify_history_changes(purchases: DataFrame, cutoff: str = "2026-07-01 00:
 
 
 def sales_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, exact repeats, NULL keys, distinct keys and the last fetch per sales extract table."""
+    """Rows, exact repeats, NULL keys, distinct keys and the last fetch per sales extract table.
+
+    Each table is grouped by all of its columns once (copies of a row are combined map-side, so a row
+    repeated a great many times never lands whole in one task); every figure is then one aggregate over
+    those distinct rows and their multiplicities.
+    """
     parts = []
     for name, df in tables.items():
-        key = F.col("purchase.transaction") if name == "purchases" else F.col("transaction")
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        repeats = per_row.agg(F.sum(F.col("__n") - 1).alias("repeat_rows"))
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(key.isNull(), 1)).alias("null_transactions"),
-                       F.count_distinct(key).alias("transactions"),
-                       C.utc_ntz(F.max("fetched_at")).alias("last_fetched_at"))
-        parts.append(stats.crossJoin(repeats).select(
-            F.lit(name).alias("table_name"), "rows", F.coalesce("repeat_rows", F.lit(0)).cast("bigint")
-            .alias("repeat_rows"), "null_transactions", "transactions", "last_fetched_at"))
+        key = "purchase.transaction" if name == "purchases" else "transaction"
+        distinct_rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+                         .select(F.col(key).alias("__key"), "fetched_at", "__n"))
+        rows = F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint")
+        parts.append(distinct_rows.agg(
+            F.lit(name).alias("table_name"), rows.alias("rows"),
+            (rows - F.count(F.lit(1))).alias("repeat_rows"),
+            F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__n"))), F.lit(0)).cast("bigint")
+            .alias("null_transactions"),
+            F.count_distinct("__key").alias("transactions"),
+            C.utc_ntz(F.max("fetched_at")).alias("last_fetched_at")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
