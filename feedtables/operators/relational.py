@@ -30,14 +30,25 @@ def lookup_code(df: DataFrame, name_col: str | Column, dimension: DataFrame, out
     return joined.withColumn(out, F.coalesce(F.col("__code"), F.lit(default))).drop("__name", "__code")
 
 
-def join_chain(base: DataFrame, others: Mapping[str, DataFrame], key: str, how: str = "inner") -> DataFrame:
+def join_chain(base: DataFrame, others: Mapping[str, DataFrame], key: str, how: str = "inner",
+               right_key: str | None = None) -> DataFrame:
     """Join several inputs to ``base`` on one key. A right column whose name is already taken is renamed
-    ``<col>_<NAME>_DUPLICATE``, so no value is silently lost."""
+    ``<col>_<NAME>_DUPLICATE``, so no value is silently lost.
+
+    With ``right_key`` each input is matched on ``base[key] == other[right_key]`` and keeps its own key
+    column (renamed like any other when its name is taken); otherwise both sides share ``key`` and it
+    appears once.
+    """
     out = base
     for name, other in others.items():
-        renamed = [F.col(c).alias(f"{c}_{name.upper()}_DUPLICATE") if (c in out.columns and c != key)
-                   else F.col(c) for c in other.columns]
-        out = out.join(other.select(*renamed), key, how)
+        def renamed_as(c: str) -> str:
+            taken = c in out.columns and (right_key is not None or c != key)
+            return f"{c}_{name.upper()}_DUPLICATE" if taken else c
+        right = other.select(*[F.col(f"`{c}`").alias(renamed_as(c)) for c in other.columns])
+        if right_key is None:
+            out = out.join(right, key, how)
+        else:
+            out = out.join(right, F.col(f"`{key}`") == F.col(f"`{renamed_as(right_key)}`"), how)
     return out
 
 

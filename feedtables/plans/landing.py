@@ -60,24 +60,37 @@ def ads_landing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_landing(purchases: DataFrame, commission_lists: DataFrame, participant_lists: DataFrame,
                   price_details: DataFrame) -> dict[str, DataFrame]:
-    """The five flat sales datasets (newest extract per transaction) and their inner join on the
-    transaction, clashing column names suffixed ``_<DATASET>_DUPLICATE``."""
-    cur = sales.current_sales(purchases)
-    history = flatten_wide(cur.drop("transaction").withColumnRenamed("request_status", "purchase_status_request"),
-                           ["purchase", "buyer", "producer", "product"], keep=["purchase_status_request", "fetched_at"])
+    """The four flat sales datasets, each the newest extract per transaction with the status of the
+    request that returned it as ``purchase_status``: history (30 columns), participants (``users``, 204),
+    commissions (65) and price details (15)."""
+    cur = sales.current_sales(purchases).drop("transaction", "fetched_at")
+    history = flatten_wide(cur.withColumnRenamed("request_status", "purchase_status_request"),
+                           ["purchase", "buyer", "producer", "product"], keep=["purchase_status_request"])
     history = history.withColumn("purchase_status", F.col("purchase_status_request")).drop("purchase_status_request")
-    summary = (cur.groupBy(F.col("request_status").alias("purchase_status"),
-                           F.col("purchase.price.currency_code").alias("total_value_currency_code"))
-               .agg(F.sum("purchase.price.value").alias("total_value_value"), F.count(F.lit(1)).alias("total_items")))
-    commissions = sales_reports.sales_commissions_flat(commission_lists)
-    users = sales_reports.sales_participants_flat(participant_lists)
-    prices = flatten_wide(newest_by_transaction(price_details).drop("fetched_at", "request_status"),
+    commissions = sales_reports.sales_commissions_flat(commission_lists, with_status=True)
+    users = sales_reports.sales_participants_flat(participant_lists, with_status=True)
+    prices = flatten_wide(newest_by_transaction(price_details).drop("fetched_at"),
                           ["product", "real_conversion_rate", "coupon", "base", "total", "fee", "vat"],
-                          keep=["transaction"])
-    joined = join_chain(history.withColumnRenamed("purchase_transaction", "transaction"),
-                        {"users": users, "commissions": commissions, "price_details": prices}, "transaction")
-    return {"history": history, "summary": summary, "commissions": commissions, "users": users,
-            "price_details": prices, "joined": joined}
+                          keep=["transaction", "request_status"])
+    prices = prices.select(*[c for c in prices.columns if c != "request_status"],
+                           F.col("request_status").alias("purchase_status"))
+    return {"history": history, "users": users, "commissions": commissions, "price_details": prices}
+
+
+def sales_landing_derived(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The two datasets derived from the landed ones (as read back, all text): the summary per status and
+    price currency, and the inner join of history with participants, commissions and price details on
+    the transaction. The join keeps every column of every dataset (314 in all), the right-hand
+    ``transaction`` keys included; a name already taken is suffixed ``_<DATASET>_DUPLICATE``. Built from
+    the landing, so no extract table is aggregated twice."""
+    history = landed["history"]
+    summary = (history.groupBy(F.col("purchase_status"),
+                               F.col("purchase_price_currency_code").alias("total_value_currency_code"))
+               .agg(F.sum(F.col("purchase_price_value").cast("decimal(18,4)")).alias("total_value_value"),
+                    F.count(F.lit(1)).alias("total_items")))
+    joined = join_chain(history, {name: landed[name] for name in ("users", "commissions", "price_details")},
+                        "purchase_transaction", right_key="transaction")
+    return {"summary": summary, "joined": joined}
 
 
 def sales_landing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,6 +99,8 @@ def sales_landing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     datasets = sales_landing(*[read_table(spark, base_dir, n) for n in names])
     root = run_dir(spark, "landing/sales")
     paths = {name: csv_snapshot(df, f"{root}/{name}") for name, df in datasets.items()}
+    derived = sales_landing_derived({name: csv_scan(spark, path) for name, path in paths.items()})
+    paths.update({name: csv_snapshot(df, f"{root}/{name}") for name, df in derived.items()})
     return landing_manifest(spark, paths)
 
 

@@ -294,23 +294,36 @@ def sales_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --- E3, E4 and their inverse --------------------------------------------------------------------------
 
-def sales_commissions_flat(commission_lists: DataFrame, slots: int = 10) -> DataFrame:
-    """The wide commission table: newest list per transaction in ``slots`` numbered slots of six fields."""
+def _with_status(flat: DataFrame, with_status: bool) -> DataFrame:
+    """Move the newest extract's request status to the end as ``purchase_status``, or drop it."""
+    if not with_status:
+        return flat.drop("request_status")
+    return flat.select(*[c for c in flat.columns if c != "request_status"],
+                       F.col("request_status").alias("purchase_status"))
+
+
+def sales_commissions_flat(commission_lists: DataFrame, slots: int = 10, with_status: bool = False) -> DataFrame:
+    """The wide commission table: newest list per transaction in ``slots`` numbered slots of six fields.
+    With ``with_status`` the request status of that extract follows as ``purchase_status``."""
     newest = newest_by_transaction(commission_lists)
-    items = newest.select("transaction", "product", "exchange_rate_currency_payout", F.transform(
+    items = newest.select("transaction", "request_status", "product", "exchange_rate_currency_payout", F.transform(
         "commissions", lambda e: F.struct(e["source"].alias("source"), e["commission"]["value"].alias("value"),
                                           e["commission"]["currency_code"].alias("currency_code"),
                                           e["user"]["ucode"].alias("ucode"), e["user"]["email"].alias("email"),
                                           e["user"]["name"].alias("name"))).alias("commissions"))
-    return flatten_wide(items, ["product", "exchange_rate_currency_payout", "commissions"],
-                        caps={"commissions": slots}, keep=["transaction"])
-
-
-def sales_participants_flat(participant_lists: DataFrame, slots: int = 10, documents: int = 2) -> DataFrame:
-    """The wide participant table: newest list per transaction, ``slots`` users of 20 fields each."""
-    newest = newest_by_transaction(participant_lists).select("transaction", "product", "users")
-    return flatten_wide(newest, ["product", "users"], caps={"users": slots, "users.user.documents": documents},
-                        keep=["transaction"])
+    flat = flatten_wide(items, ["product", "exchange_rate_currency_payout", "commissions"],
+                        caps={"commissions": slots}, keep=["transaction", "request_status"])
+    return _with_status(flat, with_status)
+
+
+def sales_participants_flat(participant_lists: DataFrame, slots: int = 10, documents: int = 2,
+                            with_status: bool = False) -> DataFrame:
+    """The wide participant table: newest list per transaction, ``slots`` users of 20 fields each.
+    With ``with_status`` the request status of that extract follows as ``purchase_status``."""
+    newest = newest_by_transaction(participant_lists).select("transaction", "request_status", "product", "users")
+    flat = flatten_wide(newest, ["product", "users"], caps={"users": slots, "users.user.documents": documents},
+                        keep=["transaction", "request_status"])
+    return _with_status(flat, with_status)
 
 
 def nest_commission_slots(commission_lists: DataFrame, slots: int = 10) -> DataFrame:

@@ -51,3 +51,22 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     path = csv_snapshot(df, f"{run_dir(spark, 'test/csv')}/d")
     back = {r["id"]: r["caption"] for r in csv_scan(spark, path).collect()}
     assert back["1"] == caption
+
+
+def test_sales_landing_keeps_every_column_of_the_join(spark, odd):
+    """The joined landing holds all 30 + 204 + 65 + 15 columns, right-hand keys included, and one row per
+    transaction present in all four extracts (counted here independently with DuckDB)."""
+    import duckdb
+
+    from feedtables.plans import landing
+
+    manifest = {r["dataset"]: (r["columns"], r["rows"]) for r in landing.sales_landing_snapshot_job(spark, odd).collect()}
+    assert {k: v[0] for k, v in manifest.items()} == {
+        "history": 30, "users": 204, "commissions": 65, "price_details": 15, "summary": 4, "joined": 314}
+    con = duckdb.connect()
+    both = con.execute(f"""
+        SELECT count(*) FROM (SELECT DISTINCT purchase.transaction AS t FROM read_parquet('{odd}/purchases.parquet'))
+        WHERE t IN (SELECT transaction FROM read_parquet('{odd}/participant_lists.parquet'))
+          AND t IN (SELECT transaction FROM read_parquet('{odd}/commission_lists.parquet'))
+          AND t IN (SELECT transaction FROM read_parquet('{odd}/price_details.parquet'))""").fetchone()[0]
+    assert manifest["joined"][1] == both
