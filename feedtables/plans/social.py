@@ -21,11 +21,14 @@ MEDIA_METRICS = ("impressions", "reach", "shares", "saved", "comments", "video_v
 ACCOUNT_METRICS = ("impressions", "profile_views", "reach")
 DIMENSIONS = ("country", "state", "city", "gender", "age")
 
-# Schema of a metrics answer: {"data": [{"name", "period", "values": [{"value"}], "id"}]}
-DETAIL_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StructType([
+# One element of a metrics answer's data list: {"name", "period", "values": [{"value"}], "id"}
+DETAIL_ELEMENT = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("period", T.StringType()),
     T.StructField("values", T.ArrayType(T.StructType([T.StructField("value", T.LongType())]))),
-    T.StructField("id", T.StringType())])))])
+    T.StructField("id", T.StringType())])
+# The answer's envelope with each data element kept as its JSON text, so that one element of another shape
+# (a number, a string) cannot turn the whole list NULL; elements are parsed one by one afterwards.
+DETAIL_ENVELOPE = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 CONTENT_COLUMNS = ["account_id", "unique_identifier", "id", "content_type", "media_type", "permalink",
                    "image_url", "thumbnail_url", "media_url", "caption", "date", *MEDIA_METRICS]
@@ -38,9 +41,9 @@ DEMOGRAPHIC_COLUMNS = ["account_id", "unique_identifier", "date", *DIMENSIONS, *
 def parse_detail(body: str | Column = "body") -> Column:
     """The answer's ``data`` list, or NULL when the body is not a JSON object holding a data array."""
     b = C.col_of(body)
-    parsed = F.from_json(b, DETAIL_SCHEMA)
+    items = F.from_json(b, DETAIL_ENVELOPE)["data"]
     is_object = F.ltrim(b).startswith("{")
-    return F.when(is_object, parsed["data"])
+    return F.when(is_object, F.transform(items, lambda e: F.from_json(e, DETAIL_ELEMENT)))
 
 
 def detail_pages(details: DataFrame) -> DataFrame:

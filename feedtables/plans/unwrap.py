@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtables.operators.nested import flatten_paths
-from feedtables.plans.social import DETAIL_SCHEMA
+from feedtables.plans.social import parse_detail
 from feedtables.session import run_dir, use_utc
 from feedtables.sources.tables import read_table
 
@@ -16,9 +16,8 @@ def unwrap_pages(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects). A good page is a JSON object holding a ``data`` array; it gives one row per element
     with its 1-based position. Every other answer goes to the rejects with a reason."""
     body = F.col("body")
-    parsed = F.from_json(body, DETAIL_SCHEMA)
     staged = details.select("media_id", "fetched_at", "error", body.alias("body"),
-                            F.ltrim(body).startswith("{").alias("is_object"), parsed["data"].alias("data"))
+                            F.ltrim(body).startswith("{").alias("is_object"), parse_detail(body).alias("data"))
     reason = (F.when(F.col("error").isNotNull(), F.lit("request failed"))
               .when(F.col("body").isNull(), F.lit("empty body"))
               .when(~F.col("is_object"), F.lit("not a JSON object"))

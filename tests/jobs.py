@@ -1,6 +1,6 @@
 """Query name -> library job, for the tests that run jobs by name."""
 
-from feedtables.plans import ads, sales, sales_reports, social
+from feedtables.plans import ads, sales, sales_reports, social, unwrap
 
 JOBS = {
     "sales_history_table": sales.sales_history_job,
@@ -50,4 +50,5 @@ JOBS = {
     "engagement_rate_by_media_type": social.engagement_rate_by_media_type_job,
     "post_vs_story_performance": social.post_vs_story_performance_job,
     "content_engagement_ranking": social.content_engagement_ranking_job,
+    "unwrap_detail_pages": unwrap.unwrap_detail_pages_job,
 }

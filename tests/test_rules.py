@@ -140,3 +140,25 @@ def test_cursor_paging_ends_without_next():
     assert next_token({"paging": {"cursors": {"after": "x"}, "next": "u"}}, "cursor") == "x"
     assert next_token({"page_info": {"next_page_token": "t"}}, "token") == "t"
     assert next_token({"page_info": {}}, "token") is None
+
+
+def test_unwrap_pages_keeps_odd_elements_and_rejects_bad_pages(spark):
+    """Made-up metric answers: a float or string value is NULL on a good page; a data list holding a bare
+    number is still a good page (that element gives NULL fields); everything else is a reject."""
+    from feedtables.plans import unwrap
+
+    t = dt.datetime(2026, 1, 1)
+    rows = [("a", t, '{"data":[{"name":"reach","period":"day","values":[{"value":1.5}]},'
+                     '{"name":"likes","period":"day","values":[{"value":7}]}]}', None),
+            ("b", t, '{"data":[{"name":"reach","values":[{"value":"12"}]}]}', None),
+            ("c", t, '{"data":[1, {"name":"saved","values":[]}]}', None),
+            ("d", t, '{"data":{}}', None), ("e", t, "[1]", None), ("f", t, "not json", None),
+            ("g", t, None, "request failed: 500"), ("h", t, '{"error":{"message":"too recent"}}', None)]
+    df = spark.createDataFrame(rows, "media_id string, fetched_at timestamp, body string, error string")
+    good, bad = unwrap.unwrap_pages(df)
+    assert sorted(tuple(r) for r in good.select("media_id", "position", "name", "value").collect()) == [
+        ("a", 1, "reach", None), ("a", 2, "likes", 7), ("b", 1, "reach", None),
+        ("c", 1, None, None), ("c", 2, "saved", None)]
+    assert dict(bad.select("media_id", "reason").collect()) == {
+        "d": "no data array", "e": "not a JSON object", "f": "not a JSON object", "g": "request failed",
+        "h": "no data array"}
