@@ -58,8 +58,10 @@ def sales_status_counts_result(spark: SparkSession, state: str) -> DataFrame:
 def start_ad_performance(spark: SparkSession, landing: str, schema: StructType, state: str, checkpoint: str,
                          max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     rows = ads.ad_performance_rows(file_stream(spark, landing, schema, max_files))
+    # the identifier ends with both day texts, so its 20th to 14th last characters are the start month
+    month = F.substring("unique_identifier", -20, 7)
     return stream_upsert(rows, state, checkpoint, merge_newest(["unique_identifier"], ["fetched_at"]),
-                         trigger=trigger)
+                         trigger=trigger, part=month)
 
 
 def ad_performance_result(spark: SparkSession, state: str) -> DataFrame:
@@ -73,7 +75,7 @@ def start_ad_spend(spark: SparkSession, landing: str, schema: StructType, state:
                       F.col("spend").try_cast("decimal(18,4)").alias("spend"),
                       ads.action_count("actions", "lead").alias("leads"))
     return stream_upsert(rows, state, checkpoint, merge_newest(["ad_id", "date_start"], ["fetched_at"]),
-                         trigger=trigger)
+                         trigger=trigger, part=F.substring("date_start", 1, 7))
 
 
 def ad_spend_running_totals_result(spark: SparkSession, state: str) -> DataFrame:
@@ -96,7 +98,7 @@ def start_social_account(spark: SparkSession, metrics_landing: str, metrics_sche
     staged = rows.select("account_id", "date", *ACCOUNT_VALUES,
                          *[F.when(F.col(c).isNotNull(), F.col("fetched_at")).alias(f"{c}__at") for c in ACCOUNT_VALUES])
     return stream_upsert(staged, state, checkpoint, merge_columns(["account_id", "date"], ACCOUNT_VALUES),
-                         trigger=trigger)
+                         trigger=trigger, part=F.date_format("date", "yyyy-MM"))
 
 
 def social_account_result(spark: SparkSession, state: str) -> DataFrame:

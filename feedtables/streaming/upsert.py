@@ -9,6 +9,11 @@ or newest non-NULL value per key and column, by the stored ordering columns). He
 
 The state is a versioned Parquet table: every batch writes a new folder and then appends a commit marker;
 the newest marker names the current version. Nothing is written over a folder being read.
+
+A table may be stored in parts, by an expression that is a function of the key (the month of an ad day,
+say). A batch then reads and rewrites only the parts its rows fall in; every other part stays in the
+folder of the batch that last wrote it. Feeds whose new fetches touch recent days only thus cost in
+proportion to those days, not to the whole history kept in the table.
 """
 
 from __future__ import annotations
@@ -17,36 +22,63 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtables.operators.latest import latest_per_key, merge_non_null
+from feedtables.sources.api import escape_path_name
 
 
 class VersionedTable:
-    """A table stored as immutable version folders under ``root`` plus append-only commit markers."""
+    """A table stored as immutable version folders under ``root`` plus append-only commit markers.
+
+    Each marker line is ``<part>\t<folder>``; the current table is, per part, the folder of the newest
+    marker naming it (a table without parts has the single part ``*``).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    WHOLE = "*"
+
+    def __init__(self, spark: SparkSession, root: str, part: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
 
-    def current_path(self) -> str | None:
+    def current_paths(self, parts: Sequence[str] | None = None) -> list[str]:
+        """Folders of the current version of every part (or of ``parts``). At most one per part, so the
+        list stays as small as the number of parts."""
         try:
             marks = self.spark.read.text(f"{self.root}/_commits")
         except AnalysisException:
+            return []
+        cols = F.split(F.col("value"), "\t", 2)
+        marks = marks.select(F.col("batch"), cols[0].alias("part"), cols[1].alias("folder"))
+        if parts is not None:
+            marks = marks.filter(F.col("part").isin(list(parts)))
+        newest = marks.groupBy("part").agg(F.max_by("folder", F.struct("batch", "folder")).alias("folder"))
+        return sorted(f"{self.root}/{r[0]}" for r in newest.select("folder").collect())
+
+    def current(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        paths = self.current_paths(parts)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def batch_parts(self, rows: DataFrame) -> list[str] | None:
+        """The parts a batch of rows falls in (None for a table without parts)."""
+        if self.part is None:
             return None
-        last = marks.orderBy(F.col("batch").desc(), F.col("value").desc()).select("value").limit(1).collect()
-        return f"{self.root}/{last[0][0]}" if last else None
-
-    def current(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+        return [r[0] for r in rows.select(self.part.alias("p")).distinct().collect()]
 
-    def commit(self, df: DataFrame, batch_id: int) -> str:
+    def commit(self, df: DataFrame, batch_id: int, parts: Sequence[str] | None = None) -> str:
+        """Write ``df`` as a new version: the whole table, or, for a table with parts, the listed ``parts``
+        (every row of ``df`` must fall in one of them)."""
         folder = f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(f"{self.root}/{folder}")
-        marker = self.spark.createDataFrame([(folder,)], "value string").coalesce(1)
+        if self.part is None:
+            df.write.parquet(f"{self.root}/{folder}")
+            lines = [f"{self.WHOLE}\t{folder}"]
+        else:
+            df.withColumn("__part", self.part).write.partitionBy("__part").parquet(f"{self.root}/{folder}")
+            lines = [f"{p}\t{folder}/__part={escape_path_name(p)}" for p in parts or []]
+        marker = self.spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
         marker.write.mode("append").text(f"{self.root}/_commits/batch={batch_id:012d}")
         return folder
 
@@ -70,19 +102,23 @@ def merge_columns(keys: Sequence[str], columns: Sequence[str]) -> Callable[[Data
 def stream_upsert(rows: DataFrame, state_root: str, checkpoint: str,
                   merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                   split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, part: Column | None = None) -> StreamingQuery:
     """Start a query that merges each micro-batch of the streaming DataFrame ``rows`` into the versioned
     state table at ``state_root``. ``split`` may divide a batch into (good rows, rejected rows); rejected
     rows are written under ``state_root/_quarantine`` per batch. Progress is checkpointed at ``checkpoint``
-    so a restart resumes where the last committed batch ended."""
+    so a restart resumes where the last committed batch ended. With ``part`` (a function of the key) the
+    state is kept in parts and a batch rewrites only the parts it touches."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, state_root)
+        table = VersionedTable(spark, state_root, part)
         good = batch
         if split is not None:
             good, bad = split(batch)
             bad.write.mode("overwrite").parquet(f"{state_root}/_quarantine/batch={batch_id:012d}")
-        table.commit(merge(table.current(), good), batch_id)
+        parts = table.batch_parts(good)
+        if parts == []:
+            return
+        table.commit(merge(table.current(parts), good), batch_id, parts)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
