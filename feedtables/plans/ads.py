@@ -149,8 +149,10 @@ def ad_restatement_audit(insights: DataFrame) -> DataFrame:
                                     action_count("actions", "lead").alias("leads")).alias("v"))
     out = (rows.groupBy("ad_id", "date_start")
            .agg(F.count_distinct("fetched_at").alias("fetches"), F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"), F.min_by("v", "fetched_at").alias("first"),
-                F.max_by("v", "fetched_at").alias("last"))
+                F.max("fetched_at").alias("last_at"),
+                # copies fetched at the same instant: the least row is first, the greatest last (NULL lowest)
+                F.min(F.struct("fetched_at", "v"))["v"].alias("first"),
+                F.max(F.struct("fetched_at", "v"))["v"].alias("last"))
            .filter(F.col("fetches") >= 2))
     return out.select("ad_id", F.to_date("date_start").alias("day"), "fetches",
                       C.utc_ntz("first_at").alias("first_fetched_at"), C.utc_ntz("last_at").alias("last_fetched_at"),

@@ -3,7 +3,8 @@ price details and the joined sales report.
 
 Every input is an append-only extract table: the whole year is extracted again and again, so a transaction
 recurs with newer statuses. "Current" always means the newest extract of a transaction (greatest
-``fetched_at``, ties to the greatest ``request_status``), computed with a partially aggregated ``max_by``.
+``fetched_at``, ties to the greatest ``request_status``, then to the greatest row), computed with a partially
+aggregated ``max``.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ def current_sales(purchases: DataFrame, with_ever_paid: bool = False, keep: list
         purchases = prune_nested(purchases, ["fetched_at", "request_status", "purchase.transaction", *keep])
     rows = with_transaction(purchases).filter(F.col("transaction").isNotNull())
     payload = [c for c in rows.columns if c != "transaction"]
-    aggs = [F.max_by(F.struct(*payload), F.struct(*ORDER)).alias("_cur")]
+    # extracts tied on the ordering: the greatest row of the fields read wins (NULL lowest), as in
+    # latest_per_key, so the choice never depends on the order rows arrive in
+    newest = F.max(F.struct(F.struct(*ORDER).alias("o"), F.struct(*payload).alias("r")))["r"]
+    aggs = [newest.alias("_cur")]
     if with_ever_paid:
         aggs.append(F.max(F.col("request_status").isin(*L.PAID_STATUSES)).alias("ever_paid"))
     out = rows.groupBy("transaction").agg(*aggs)

@@ -1,7 +1,7 @@
 WITH cur AS (
   SELECT purchase.transaction AS transaction,
     arg_max(request_status, (fetched_at, request_status)) AS status,
-    arg_max(purchase.order_date, (fetched_at, request_status)) AS order_ms
+    arg_max_null(purchase.order_date, (fetched_at, request_status)) AS order_ms
   FROM purchases WHERE purchase.transaction IS NOT NULL GROUP BY 1),
 paid AS (
   SELECT transaction, CAST(date_trunc('month', make_timestamp((order_ms - 10800000) * 1000)) AS DATE) AS month

@@ -1,8 +1,8 @@
 WITH cur AS (
   SELECT purchase.transaction AS transaction,
     arg_max(request_status, (fetched_at, request_status)) AS status,
-    arg_max(purchase.order_date, (fetched_at, request_status)) AS order_ms,
-    arg_max(buyer.ucode, (fetched_at, request_status)) AS ucode
+    arg_max_null(purchase.order_date, (fetched_at, request_status)) AS order_ms,
+    arg_max_null(buyer.ucode, (fetched_at, request_status)) AS ucode
   FROM purchases WHERE purchase.transaction IS NOT NULL GROUP BY 1),
 paid AS (
   SELECT DISTINCT ucode, CAST(date_trunc('month', make_timestamp((order_ms - 10800000) * 1000)) AS DATE) AS month

@@ -1,4 +1,10 @@
-WITH np AS (SELECT * FROM (SELECT t.*, row_number() OVER (PARTITION BY transaction ORDER BY fetched_at DESC, request_status DESC, product DESC, users DESC) AS rn FROM participant_lists t WHERE transaction IS NOT NULL) WHERE rn = 1),
+-- the newest participant list; lists tied in full are settled like the job: the greatest list of countries
+-- wins, NULL lowest at every level
+WITH np AS (
+  SELECT * FROM (SELECT t.*, row_number() OVER (PARTITION BY transaction ORDER BY fetched_at DESC, request_status DESC,
+      users IS NOT NULL DESC,
+      list_transform(users, lambda u: {'n': u.user.address.country IS NOT NULL, 'v': u.user.address.country}) DESC) AS rn
+    FROM participant_lists t WHERE transaction IS NOT NULL) WHERE rn = 1),
 codes AS (SELECT name, min(code) AS code FROM country_codes GROUP BY name),
 c AS (SELECT transaction, users[2].user.address.country AS country FROM np)
 SELECT c.transaction, c.country AS users_2_user_address_country, coalesce(codes.code, '00') AS country_code

@@ -5,7 +5,7 @@ WITH r AS (
 cur AS (
   SELECT transaction, arg_max(request_status, (fetched_at, request_status)) AS current_status,
     arg_min(request_status, (fetched_at, request_status)) AS first_status,
-    arg_max(purchase.order_date, (fetched_at, request_status)) AS order_ms
+    arg_max_null(purchase.order_date, (fetched_at, request_status)) AS order_ms
   FROM (SELECT purchase.transaction AS transaction, * FROM purchases WHERE purchase.transaction IS NOT NULL) GROUP BY 1),
 other AS (
   SELECT r.transaction, max(r.i) AS last_other FROM r JOIN cur USING (transaction)

@@ -1,25 +1,42 @@
-WITH cur AS (
-  SELECT * FROM (SELECT p.*, p.purchase.transaction AS tx,
-      row_number() OVER (PARTITION BY p.purchase.transaction ORDER BY fetched_at DESC, request_status DESC, purchase, buyer, producer, product) AS rn
-    FROM purchases p WHERE p.purchase.transaction IS NOT NULL) WHERE rn = 1)
-SELECT tx AS purchase_transaction, request_status AS purchase_status,
-  c.purchase.commission_as AS purchase_commission_as,
-  coalesce(c.purchase.is_subscription, false) AS purchase_is_subscription,
-  c.purchase.recurrency_number AS purchase_recurrency_number,
-  CASE WHEN c.purchase.order_date <> 0 THEN make_timestamp((c.purchase.order_date - 10800000) * 1000) END AS purchase_order_date,
-  CASE WHEN c.purchase.approved_date <> 0 THEN make_timestamp((c.purchase.approved_date - 10800000) * 1000) END AS purchase_approved_date,
-  CASE WHEN c.purchase.warranty_expire_date <> 0 THEN make_timestamp(c.purchase.warranty_expire_date * 1000) END AS purchase_warranty_expire_date,
-  c.purchase.payment.method AS purchase_payment_method, c.purchase.payment.type AS purchase_payment_type,
-  c.purchase.payment.installments_number AS purchase_payment_installments_number,
-  c.purchase.price.value AS purchase_price_value, c.purchase.price.currency_code AS purchase_price_currency_code,
-  c.purchase.platform_fee.currency_code AS purchase_platform_fee_currency_code,
-  c.purchase.platform_fee.base AS purchase_platform_fee_base, c.purchase.platform_fee.total AS purchase_platform_fee_total,
-  CAST(round(c.purchase.platform_fee.percentage / 100, 8) AS DECIMAL(18,8)) AS purchase_platform_fee_percentage,
-  c.purchase.platform_fee.fixed AS purchase_platform_fee_fixed,
-  c.purchase.tracking.source AS purchase_tracking_source, c.purchase.tracking.source_sck AS purchase_tracking_source_sck,
-  c.purchase.tracking.external_code AS purchase_tracking_external_code,
-  c.purchase.offer.code AS purchase_offer_code, c.purchase.offer.payment_mode AS purchase_offer_payment_mode,
-  c.buyer.name AS buyer_name, c.buyer.email AS buyer_email, c.buyer.ucode AS buyer_ucode,
-  c.producer.name AS producer_name, c.producer.ucode AS producer_ucode,
-  c.product.id AS product_id, c.product.name AS product_name
-FROM cur c
+-- each extract typed as a history row; the newest per transaction wins, and extracts tied in full are
+-- settled like the job: the greatest typed row, column by column in table order, NULL lowest
+WITH typed AS (
+  SELECT c.purchase.transaction AS purchase_transaction, request_status AS purchase_status,
+    c.purchase.commission_as AS purchase_commission_as,
+    coalesce(c.purchase.is_subscription, false) AS purchase_is_subscription,
+    c.purchase.recurrency_number AS purchase_recurrency_number,
+    CASE WHEN c.purchase.order_date <> 0 THEN make_timestamp((c.purchase.order_date - 10800000) * 1000) END AS purchase_order_date,
+    CASE WHEN c.purchase.approved_date <> 0 THEN make_timestamp((c.purchase.approved_date - 10800000) * 1000) END AS purchase_approved_date,
+    CASE WHEN c.purchase.warranty_expire_date <> 0 THEN make_timestamp(c.purchase.warranty_expire_date * 1000) END AS purchase_warranty_expire_date,
+    c.purchase.payment.method AS purchase_payment_method, c.purchase.payment.type AS purchase_payment_type,
+    c.purchase.payment.installments_number AS purchase_payment_installments_number,
+    c.purchase.price.value AS purchase_price_value, c.purchase.price.currency_code AS purchase_price_currency_code,
+    c.purchase.platform_fee.currency_code AS purchase_platform_fee_currency_code,
+    c.purchase.platform_fee.base AS purchase_platform_fee_base, c.purchase.platform_fee.total AS purchase_platform_fee_total,
+    CAST(round(c.purchase.platform_fee.percentage / 100, 8) AS DECIMAL(18,8)) AS purchase_platform_fee_percentage,
+    c.purchase.platform_fee.fixed AS purchase_platform_fee_fixed,
+    c.purchase.tracking.source AS purchase_tracking_source, c.purchase.tracking.source_sck AS purchase_tracking_source_sck,
+    c.purchase.tracking.external_code AS purchase_tracking_external_code,
+    c.purchase.offer.code AS purchase_offer_code, c.purchase.offer.payment_mode AS purchase_offer_payment_mode,
+    c.buyer.name AS buyer_name, c.buyer.email AS buyer_email, c.buyer.ucode AS buyer_ucode,
+    c.producer.name AS producer_name, c.producer.ucode AS producer_ucode,
+    c.product.id AS product_id, c.product.name AS product_name, fetched_at
+  FROM purchases c WHERE c.purchase.transaction IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY purchase_transaction ORDER BY fetched_at DESC,
+      purchase_status DESC NULLS LAST, purchase_commission_as DESC NULLS LAST,
+      purchase_is_subscription DESC NULLS LAST, purchase_recurrency_number DESC NULLS LAST,
+      purchase_order_date DESC NULLS LAST, purchase_approved_date DESC NULLS LAST,
+      purchase_warranty_expire_date DESC NULLS LAST, purchase_payment_method DESC NULLS LAST,
+      purchase_payment_type DESC NULLS LAST, purchase_payment_installments_number DESC NULLS LAST,
+      purchase_price_value DESC NULLS LAST, purchase_price_currency_code DESC NULLS LAST,
+      purchase_platform_fee_currency_code DESC NULLS LAST, purchase_platform_fee_base DESC NULLS LAST,
+      purchase_platform_fee_total DESC NULLS LAST, purchase_platform_fee_percentage DESC NULLS LAST,
+      purchase_platform_fee_fixed DESC NULLS LAST, purchase_tracking_source DESC NULLS LAST,
+      purchase_tracking_source_sck DESC NULLS LAST, purchase_tracking_external_code DESC NULLS LAST,
+      purchase_offer_code DESC NULLS LAST, purchase_offer_payment_mode DESC NULLS LAST,
+      buyer_name DESC NULLS LAST, buyer_email DESC NULLS LAST, buyer_ucode DESC NULLS LAST,
+      producer_name DESC NULLS LAST, producer_ucode DESC NULLS LAST, product_id DESC NULLS LAST,
+      product_name DESC NULLS LAST) AS rn
+  FROM typed)
+SELECT * EXCLUDE (fetched_at, rn) FROM ranked WHERE rn = 1

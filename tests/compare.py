@@ -54,29 +54,12 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-TIE_SQL = """
-SELECT (SELECT count(*) FROM (SELECT purchase.transaction, fetched_at, request_status FROM purchases
-  WHERE purchase.transaction IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (purchase, buyer, producer, product)) > 1))
- + (SELECT count(*) FROM (SELECT transaction, fetched_at, request_status FROM participant_lists
-  WHERE transaction IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (product, users)) > 1))
-"""
-
-
-def full_ties(base_dir: str) -> int:
-    """Extract rows of one transaction tied on fetched_at and request_status yet different: any may win."""
-    return duckdb_rows(base_dir, TIE_SQL)[1][0][0]
-
-
-def assert_same(spark_df, base_dir: str, sql: str, float_tol: float = 1e-6, allowed_differences: int = 0):
+def assert_same(spark_df, base_dir: str, sql: str, float_tol: float = 1e-6):
     cols, expected = duckdb_rows(base_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = normalized(spark_df.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
-    if allowed_differences:
-        extra = [r for r in got if r not in want]
-        assert len(extra) <= allowed_differences, extra[:3]
-        return
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):

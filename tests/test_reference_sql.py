@@ -1,16 +1,15 @@
-"""Every query with reference SQL returns the same rows as that SQL run by DuckDB on the same tables."""
+"""Every query with reference SQL returns the same rows as that SQL run by DuckDB on the same tables.
+
+Extracts tied on their ordering but different in content are settled the same way on both sides (the
+greatest row of the fields a query reads wins, NULL lowest), so the comparison is exact."""
 
 import pytest
 
 from feedtables.plans.sql import reference_sql
-from tests.compare import assert_same, full_ties
+from tests.compare import assert_same
 from tests.jobs import JOBS
 
 SQL = reference_sql()
-# Reports over current sales, where a fully tied extract (same fetched_at and request_status, different
-# content) may be settled either way; each such tie can change one output row.
-TIE_SENSITIVE = {"sales_history_table", "installment_profile", "payment_labels", "buyer_country_codes",
-                 "country_revenue"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -18,5 +17,4 @@ TIE_SENSITIVE = {"sales_history_table", "installment_profile", "payment_labels",
 def test_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_root
     base = f"{data_root()}/{scale}"
-    allowed = full_ties(base) if name in TIE_SENSITIVE else 0
-    assert_same(JOBS[name](spark, base), base, SQL[name], allowed_differences=allowed)
+    assert_same(JOBS[name](spark, base), base, SQL[name])
