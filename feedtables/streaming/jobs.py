@@ -133,15 +133,18 @@ def start_social_content(spark: SparkSession, items_landing: str, items_schema:
     merge_listings = merge_newest(["account_id", "unique_identifier"], ["fetched_at"])
     merge_metrics = merge_newest(["media_id"], ["fetched_at"])
 
+    tables: dict[str, VersionedTable] = {}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        listings, metrics = VersionedTable(s, f"{state}/listings"), VersionedTable(s, f"{state}/metrics")
+        if not tables:
+            tables.update({name: VersionedTable(s, f"{state}/{name}") for name in ("listings", "metrics", "content")})
+        listings, metrics = tables["listings"], tables["metrics"]
         lst = merge_listings(listings.current(), batch.filter(F.col("__kind") == "listing").select(*item_cols))
         met = merge_metrics(metrics.current(), batch.filter(F.col("__kind") == "metrics").select(*metric_cols))
         listings.commit(lst, batch_id)
         metrics.commit(met, batch_id)
-        VersionedTable(s, f"{state}/content").commit(
-            content_table(listings.current(), metrics.current()), batch_id)
+        tables["content"].commit(content_table(listings.current(), metrics.current()), batch_id)
 
     writer = tagged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

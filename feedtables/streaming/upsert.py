@@ -43,20 +43,29 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        self._folders: dict[str, str] | None = None
+
+    def _load(self) -> dict[str, str]:
+        """Part -> folder of its newest commit, read from the markers once; later commits made through this
+        object update it in place (one writer per table: the streaming query that owns it)."""
+        if self._folders is None:
+            try:
+                marks = self.spark.read.text(f"{self.root}/_commits")
+            except AnalysisException:
+                self._folders = {}
+                return self._folders
+            cols = F.split(F.col("value"), "\t", 2)
+            marks = marks.select(F.col("batch"), cols[0].alias("part"), cols[1].alias("folder"))
+            newest = marks.groupBy("part").agg(F.max_by("folder", F.struct("batch", "folder")).alias("folder"))
+            self._folders = {r[0]: r[1] for r in newest.collect()}
+        return self._folders
 
     def current_paths(self, parts: Sequence[str] | None = None) -> list[str]:
         """Folders of the current version of every part (or of ``parts``). At most one per part, so the
         list stays as small as the number of parts."""
-        try:
-            marks = self.spark.read.text(f"{self.root}/_commits")
-        except AnalysisException:
-            return []
-        cols = F.split(F.col("value"), "\t", 2)
-        marks = marks.select(F.col("batch"), cols[0].alias("part"), cols[1].alias("folder"))
-        if parts is not None:
-            marks = marks.filter(F.col("part").isin(list(parts)))
-        newest = marks.groupBy("part").agg(F.max_by("folder", F.struct("batch", "folder")).alias("folder"))
-        return sorted(f"{self.root}/{r[0]}" for r in newest.select("folder").collect())
+        folders = self._load()
+        chosen = folders if parts is None else {p: folders[p] for p in parts if p in folders}
+        return sorted(f"{self.root}/{f}" for f in chosen.values())
 
     def current(self, parts: Sequence[str] | None = None) -> DataFrame | None:
         paths = self.current_paths(parts)
@@ -74,12 +83,14 @@ class VersionedTable:
         folder = f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         if self.part is None:
             df.write.parquet(f"{self.root}/{folder}")
-            lines = [f"{self.WHOLE}\t{folder}"]
+            written = {self.WHOLE: folder}
         else:
             df.withColumn("__part", self.part).write.partitionBy("__part").parquet(f"{self.root}/{folder}")
-            lines = [f"{p}\t{folder}/__part={escape_path_name(p)}" for p in parts or []]
-        marker = self.spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
-        marker.write.mode("append").text(f"{self.root}/_commits/batch={batch_id:012d}")
+            written = {p: f"{folder}/__part={escape_path_name(p)}" for p in parts or []}
+        folders = self._load()
+        marker = self.spark.createDataFrame([(f"{p}\t{f}",) for p, f in written.items()], "value string")
+        marker.coalesce(1).write.mode("append").text(f"{self.root}/_commits/batch={batch_id:012d}")
+        folders.update(written)
         return folder
 
 
@@ -108,9 +119,11 @@ def stream_upsert(rows: DataFrame, state_root: str, checkpoint: str,
     rows are written under ``state_root/_quarantine`` per batch. Progress is checkpointed at ``checkpoint``
     so a restart resumes where the last committed batch ended. With ``part`` (a function of the key) the
     state is kept in parts and a batch rewrites only the parts it touches."""
+    tables: dict[str, VersionedTable] = {}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, state_root, part)
+        table = tables.setdefault("state", VersionedTable(spark, state_root, part))
         good = batch
         if split is not None:
             good, bad = split(batch)
