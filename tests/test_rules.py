@@ -162,3 +162,32 @@ def test_unwrap_pages_keeps_odd_elements_and_rejects_bad_pages(spark):
     assert dict(bad.select("media_id", "reason").collect()) == {
         "d": "no data array", "e": "not a JSON object", "f": "not a JSON object", "g": "request failed",
         "h": "no data array"}
+
+
+def test_current_sales_settles_full_ties_the_same_way_in_any_order(spark):
+    """Two made-up extracts of one sale tied on fetched_at and request_status: the greatest row of the fields
+    read wins (a NULL instalment count is below any count), whatever order the rows arrive in."""
+    schema = ("fetched_at timestamp, request_status string, purchase struct<transaction:string, "
+              "payment:struct<installments_number:int>>, product struct<id:string>")
+    t = dt.datetime(2026, 5, 1, 12, 0)
+    rows = [(t, "APPROVED", ("TX1", (None,)), ("p",)), (t, "APPROVED", ("TX1", (3,)), ("p",)),
+            (t - dt.timedelta(days=1), "COMPLETE", ("TX1", (9,)), ("p",))]
+    for ordered in (rows, rows[::-1]):
+        df = spark.createDataFrame(ordered, schema).repartition(3)
+        got = sales.current_sales(df, keep=["purchase.payment.installments_number"]).collect()
+        assert [(r["transaction"], r["request_status"], r["purchase"]["payment"]["installments_number"])
+                for r in got] == [("TX1", "APPROVED", 3)]
+
+
+def test_join_chain_keeps_right_keys_when_asked(spark):
+    from feedtables.operators.relational import join_chain
+
+    base = spark.createDataFrame([("t1", "a")], "purchase_transaction string, purchase_status string")
+    users = spark.createDataFrame([("t1", "u", "a")], "transaction string, name string, purchase_status string")
+    prices = spark.createDataFrame([("t1", 5)], "transaction string, value int")
+    out = join_chain(base, {"users": users, "price_details": prices}, "purchase_transaction", right_key="transaction")
+    assert out.columns == ["purchase_transaction", "purchase_status", "transaction", "name",
+                           "purchase_status_USERS_DUPLICATE", "transaction_PRICE_DETAILS_DUPLICATE", "value"]
+    assert out.count() == 1
+    shared = join_chain(base.withColumnRenamed("purchase_transaction", "transaction"), {"users": users}, "transaction")
+    assert shared.columns == ["transaction", "purchase_status", "name", "purchase_status_USERS_DUPLICATE"]
