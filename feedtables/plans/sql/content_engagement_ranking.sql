@@ -1,9 +1,13 @@
 WITH u AS (SELECT media_id, fetched_at, CAST(json_extract(body, '$.data') AS JSON[]) AS data FROM media_details
   WHERE error IS NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
 m AS (
-  SELECT media_id, arg_max((SELECT {'impressions': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'impressions')[1], '$.values[0].value') AS BIGINT), 'reach': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'reach')[1], '$.values[0].value') AS BIGINT),
-    'shares': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'shares')[1], '$.values[0].value') AS BIGINT), 'saved': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'saved')[1], '$.values[0].value') AS BIGINT), 'comments': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'comments')[1], '$.values[0].value') AS BIGINT),
-    'likes': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'likes')[1], '$.values[0].value') AS BIGINT)}), fetched_at) AS v
+  SELECT media_id, arg_max({
+    'impressions': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'impressions')[1], '$.values[0].value') AS BIGINT),
+    'reach': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'reach')[1], '$.values[0].value') AS BIGINT),
+    'shares': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'shares')[1], '$.values[0].value') AS BIGINT),
+    'saved': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'saved')[1], '$.values[0].value') AS BIGINT),
+    'comments': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'comments')[1], '$.values[0].value') AS BIGINT),
+    'likes': TRY_CAST(json_extract(list_filter(data, lambda x: json_extract_string(x, '$.name') = 'likes')[1], '$.values[0].value') AS BIGINT)}, fetched_at) AS v
   FROM u GROUP BY 1),
 items AS (
   SELECT account_id, id, arg_max(content_type, fetched_at) AS content_type, arg_max(media_type, fetched_at) AS media_type,
