@@ -67,6 +67,7 @@ def copy_groups(rows: DataFrame, block_bytes: int = BLOCK_BYTES, hash_block=_has
     key stays, and of equal keys the one with the largest row number. A null key is the smallest."""
     named = identities(rows.select("row", "text"), block_bytes, hash_block).join(rows.select("row", "key"), "row")
     groups = named.groupBy("level", "name").agg(F.max(F.struct("key", "row")).alias("keep"), F.count("*").alias("group_size"))
+    groups = stored(rows.sparkSession, groups, "groups")     # a large group's rows can then be split in the join
     return named.join(groups, ["level", "name"]).select(
         "row", F.col("keep.row").alias("keep_row"), F.col("keep.key").alias("keep_key"), "group_size")
 

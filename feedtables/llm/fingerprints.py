@@ -2,15 +2,15 @@
 
 A fingerprint is a list of digests. Each is taken over the sorted distinct terms of a text that belong to one
 lexicon: the first over all terms of a band of inverse document frequency, the others over random subsets of
-that band, from an eighth of it down to a thousandth. A change of the text leaves those digests alone whose
-lexicon misses it, so the share of equal digests tells how much of two texts agrees. No text is shuffled.
+that band, from an eighth of it down to a few thousandths. A change of the text leaves those digests alone whose
+lexicon misses it. Where a lexicon holds about one term of a text, the share of equal digests is the share of terms
+that two texts have in common. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +24,7 @@ from feedtables.llm.frequencies import document_frequencies, place, words_of
 #: Band of the inverse document frequency, as a share of its greatest possible value.
 BAND = (0.1, 0.95)
 #: Shares of the band's terms in each random lexicon; there are ``REPEATS`` lexicons of each.
-SHARES, REPEATS = [2.0**-n for n in range(3, 11)], 4
+SHARES, REPEATS = [2.0**-n for n in range(3, 13)], 12
 
 
 class Lexicons:
@@ -34,6 +34,7 @@ class Lexicons:
         n = max(int(frequencies[-1]), 2)
         idf = np.log(n / np.maximum(frequencies[:-1], 1)) / math.log(n)
         self.in_band = (idf >= BAND[0]) & (idf <= BAND[1])
+        self.limits = np.repeat(np.array(SHARES) * 2**16, REPEATS)
         self.known: dict[str, tuple[bool, list[int]]] = {}
 
     def of(self, word: str) -> tuple[bool, list[int]]:
@@ -42,9 +43,8 @@ class Lexicons:
         if found is None:
             if len(self.known) > 500_000:
                 self.known.clear()
-            raw = word.encode()
-            members = [i * REPEATS + k for k in range(REPEATS) for i, share in enumerate(SHARES)
-                       if zlib.crc32(b"%d %d " % (i, k) + raw) < share * 2**32]
+            draws = np.frombuffer(hashlib.shake_128(word.encode()).digest(2 * len(self.limits)), np.uint16)
+            members = np.flatnonzero(draws < self.limits).tolist()
             found = self.known[word] = (bool(self.in_band[place(word)]), members)
         return found
 
@@ -59,9 +59,8 @@ class Lexicons:
         for term, members in chosen:
             for k in members:
                 lists[k].append(term)
-        digest = [hashlib.blake2b(" ".join(x).encode(), digest_size=4).hexdigest() if x else ""
-                  for x in ([term for term, _ in chosen], *lists)]
-        return "-".join(digest)
+        whole = hashlib.blake2b(" ".join(term for term, _ in chosen).encode(), digest_size=8).hexdigest()
+        return "-".join([whole, *(hashlib.blake2b(" ".join(x).encode(), digest_size=2).hexdigest() if x else "" for x in lists)])
 
 
 def fingerprint(docs: DataFrame, columns: dict[str, str], frequencies: np.ndarray | None = None, text: str = "text") -> DataFrame:
@@ -84,8 +83,22 @@ def fingerprint(docs: DataFrame, columns: dict[str, str], frequencies: np.ndarra
 
 
 def likeness(one: str, other: str) -> Column:
-    """Share of equal digests of two fingerprints (0 to 1), among those for which either text has terms."""
-    pairs = F.arrays_zip(F.split(one, "-").alias("a"), F.split(other, "-").alias("b"))
-    either = F.filter(pairs, lambda p: (F.coalesce(p["a"], F.lit("")) != "") | (F.coalesce(p["b"], F.lit("")) != ""))
-    equal = F.size(F.filter(either, lambda p: F.coalesce(p["a"] == p["b"], F.lit(False))))
-    return F.when(F.col(one) == F.col(other), 1.0).otherwise(equal / F.size(either))
+    """Estimated share of terms that two fingerprinted texts have in common (0 to 1).
+
+    It is the share of equal digests among the lexicons that hold terms of either text, at those lexicon sizes
+    where half of the lexicons or fewer do (at the smallest size for texts with very many terms).
+    """
+    pairs = F.arrays_zip(F.slice(F.split(one, "-"), 2, len(SHARES) * REPEATS).alias("a"),
+                         F.slice(F.split(other, "-"), 2, len(SHARES) * REPEATS).alias("b"))
+
+    def counts(i: Column) -> Column:
+        held = F.filter(F.slice(pairs, i * REPEATS + 1, F.lit(REPEATS)), lambda p: F.concat(
+            F.coalesce(p["a"], F.lit("")), F.coalesce(p["b"], F.lit(""))) != "")
+        return F.struct(F.size(held).alias("held"), F.size(F.filter(held, lambda p: F.coalesce(p["a"] == p["b"], F.lit(False)))).alias("equal"))
+
+    sizes = F.transform(F.sequence(F.lit(0), F.lit(len(SHARES) - 1)), counts)
+    sparse = F.filter(sizes, lambda s, i: (s["held"] <= REPEATS // 2) | (i == len(SHARES) - 1))
+    total = F.aggregate(sparse, F.struct(F.lit(0).alias("held"), F.lit(0).alias("equal")), lambda acc, s: F.struct(
+        (acc["held"] + s["held"]).alias("held"), (acc["equal"] + s["equal"]).alias("equal")),
+        lambda acc: F.when(acc["held"] > 0, acc["equal"] / acc["held"]).otherwise(0.0))
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(total)

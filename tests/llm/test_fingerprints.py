@@ -20,8 +20,8 @@ def test_likeness_follows_shared_text(spark):
             for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "fingerprint long, text string, light string, heavy string, other string")
     columns = {"text": "f", "light": "g", "heavy": "h", "other": "o"}
-    near = fingerprints.fingerprint(docs, columns).select(*(fingerprints.likeness("f", x).alias(x) for x in "fgho")).toPandas().mean()
-    assert near.f == 1 and 1 > near.g > near.h + 0.1 and near.h > near.o + 0.1
+    near = fingerprints.fingerprint(docs, columns).select(*(fingerprints.likeness("f", x).alias(f"near_{x}") for x in "fgho")).toPandas().mean()
+    assert near.near_f == 1 and 1 > near.near_g > near.near_h + 0.2 and near.near_h > near.near_o + 0.2
 
 
 def test_odd_rows(spark):
