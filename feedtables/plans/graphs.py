@@ -26,12 +26,17 @@ def buyer_identity_resolution(purchases: DataFrame) -> DataFrame:
 
 
 def affiliate_network_components(commission_lists: DataFrame) -> DataFrame:
-    """Partners (producers, co-producers, affiliates, add-ons) linked by appearing on one sale's newest list."""
+    """Partners (producers, co-producers, affiliates, add-ons) linked by appearing on one sale's newest list.
+
+    Sales with the same partners link them in the same way, so each distinct set of partners is one hub. A partner
+    on nearly every sale is then on few hubs."""
     newest = newest_by_transaction(commission_lists)
     links = (newest.select("transaction", F.explode("commissions").alias("e"))
              .select(F.col("e.user.ucode").alias("node"), F.col("transaction").alias("hub"))
              .filter(F.col("node").isNotNull()).distinct())
-    comp = connected_components(links.select("node"), links)
+    partners = F.array_sort(F.array_distinct(F.filter("commissions.user.ucode", lambda u: u.isNotNull())))
+    sets = newest.select(partners.alias("hub")).distinct().select(F.explode("hub").alias("node"), "hub")
+    comp = connected_components(links.select("node"), sets)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     counts = links.groupBy("node").agg(F.count(F.lit(1)).alias("transactions"))
     return (comp.join(sizes, "component").join(counts, "node")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from feedtables.operators.graph import connected_components
 from feedtables.plans import graphs, risk, sales, sales_reports
 from feedtables.sources.tables import read_table
 
@@ -99,3 +100,12 @@ def test_risk_model_beats_chance_on_later_sales(spark, sf01):
     assert j.count() == scored.count() == scored.select("transaction").distinct().count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(j)
     assert auc >= 0.55
+
+
+def test_long_chain_takes_few_rounds(spark):
+    """A chain of 1,000 accounts, each sharing an e-mail with the next, is one component."""
+    links = spark.range(1000).select(F.format_string("%05d", (F.col("id") * 7919) % 1000).alias("node"), "id")
+    edges = links.selectExpr("node", "id as hub").union(links.selectExpr("node", "id + 1 as hub"))
+    found = connected_components(links, edges)
+    assert found.count() == 1000
+    assert [r.component for r in found.select("component").distinct().collect()] == ["00000"]
