@@ -25,3 +25,9 @@ def numbered(spark: SparkSession, df: DataFrame, number: str, name: str) -> Data
     """``df`` stored with a unique long per row in column ``number``. Keys in the data may repeat or be null;
     this number does neither, so decisions on single rows can be joined back to them."""
     return stored(spark, df.withColumn(number, F.monotonically_increasing_id()), name)
+
+
+def picked(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with the row numbers in ``chosen`` on column ``row``. How many are chosen depends on the data, so
+    they aren't broadcast: the plan is the same for tables of any size."""
+    return rows.join(chosen.hint("merge"), "row", how)

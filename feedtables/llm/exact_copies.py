@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtables.llm.common import filled, numbered, stored
+from feedtables.llm.common import filled, numbered, picked, stored
 from feedtables.sources.tables import read_table
 
 BLOCK_BYTES = 8192
@@ -81,7 +81,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rows = numbered(docs.sparkSession, docs.select(F.struct("*").alias("doc")), "row", "documents")
     groups = copy_groups(rows.select("row", F.col("doc")[key].alias("key"), filled(F.col("doc")[text]).alias("text")))
     gone = groups.filter("row <> keep_row").select("row")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    return picked(rows, gone, "left_anti").select("doc.*")
 
 
 def copy_report(docs: DataFrame) -> DataFrame:

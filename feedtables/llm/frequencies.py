@@ -6,12 +6,12 @@ task; a place that several rare words share overstates their number a little, an
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from feedtables.llm.common import filled
 #: Places of the table (2 MB of longs).
 PLACES = 2**18
 
-words_of = regex.compile(r"\w+").findall
+words_of = re.compile(r"\w+").findall
 
 
 def place(word: str) -> int:

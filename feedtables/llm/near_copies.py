@@ -3,8 +3,9 @@
 A shingle weighs its number of occurrences times the mean inverse document frequency of its words. Improved
 consistent weighted sampling draws shingles from each text so that two texts draw the same one with a probability
 equal to their weighted Jaccard similarity. The samples are cut into bands; texts that share a band are compared
-sample by sample in their bucket, and the pairs that are likely and that join something new are verified with the
-exact similarity of the whole texts. Connected texts form a class.
+sample by sample in their bucket, and likely pairs are verified with the exact similarity of the whole texts. At first
+each text is paired with the most similar one of each bucket only; then all likely pairs follow that these links have
+not connected. Connected texts form a class.
 
 Exact copies are merged first, so a text that very many documents share is one text from there on. Texts that share
 no band with another are never moved again. Buckets with very many texts are divided by further samples, several
@@ -22,32 +23,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtables.llm.common import filled, numbered, stored
+from feedtables.llm.common import filled, numbered, picked, stored
 from feedtables.llm.frequencies import document_frequencies, place, words_of
 from feedtables.operators.graph import connected_components
 from feedtables.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: Two texts with a similarity of 0.8 share one of 16 bands of 4 samples with a probability of 0.9998.
-BANDS, BAND_SAMPLES = 16, 4
+#: Two texts with a similarity of 0.8 share one of 24 bands of 4 samples with a probability of 0.999997.
+BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
-#: Pairs that agree in fewer of the 64 samples are less similar than 0.8: four standard deviations below it.
-LIKELY = 0.6
-#: A pair that agrees in so many samples is taken as a link between the texts around it, subject to verification.
-STRONG = 0.9
-#: A bucket with more texts is divided by the samples of each of so many other bands in turn.
+#: Pairs that agree in a smaller share of the 96 samples are hardly 0.8 similar: 2.7 standard deviations below it.
+LIKELY = 0.69
+#: A bucket with more texts is divided by the keys of each of so many bands in turn.
 LARGE_BUCKET, DIVISIONS = 5_000, 8
 #: Random draws for the sampling; a shingle and a sample choose one of these rows by a hash.
-DRAWS = 2**16
+DRAWS = 2**14
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For consistent weighted sampling: r and ln c with r, c ~ Gamma(2, 1), beta ~ U(0, 1), and a multiplier per sample."""
+def _draws() -> tuple[np.ndarray, ...]:
+    """For consistent weighted sampling with r, c ~ Gamma(2, 1) and beta ~ U(0, 1): r, 1/r, beta, ln c - r + r*beta, and
+    an odd multiplier per sample."""
     rng = np.random.default_rng(20_240_229)
     r, c, beta = rng.gamma(2, 1, DRAWS) + 1e-6, rng.gamma(2, 1, DRAWS), rng.random(DRAWS)
-    multipliers = rng.integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
-    return r.astype(np.float32), (np.log(c) - r + r * beta).astype(np.float32), beta.astype(np.float32), multipliers
+    multipliers = rng.integers(0, 2**63, (SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    return *(x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c) - r + r * beta)), multipliers
 
 
 def _digest(raw: bytes) -> bytes:
@@ -95,14 +95,19 @@ class Shingles:
     def samples(self, text: str) -> np.ndarray:
         """For each sample, a hash of the shingle and quantised weight that it draws."""
         hashes, weights = self.of(text)
-        r, offset, beta, multipliers = _draws()
-        logs, out = np.log(weights), np.empty(SAMPLES, np.uint64)
-        for k, multiplier in enumerate(multipliers):
-            row = ((hashes * multiplier) >> np.uint64(48)).astype(np.intp)
-            rk = r[row]
-            t = np.floor(logs / rk + beta[row])
-            best = np.argmin(offset[row] - rk * t)
-            out[k] = hashes[best] + np.uint64(int(t[best]) & 0xFFFF) * np.uint64(0xD6E8FEB86659FD93)
+        r, inverse, beta, offset, multipliers = _draws()
+        logs, every = np.log(weights), np.arange(SAMPLES)
+        least, out = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+        for start in range(0, len(hashes), 1024):
+            part = hashes[start:start + 1024]
+            row = ((part * multipliers) >> np.uint64(50)).astype(np.intp)
+            t = np.floor(logs[start:start + 1024] * inverse[row] + beta[row])
+            value = offset[row] - r[row] * t
+            best = value.argmin(axis=1)
+            found, steps = value[every, best], t[every, best].astype(np.int64).view(np.uint64)
+            better = found < least
+            least[better] = found[better]
+            out[better] = (part[best] + steps * np.uint64(0xD6E8FEB86659FD93))[better]
         return out
 
     def similarity(self, one: str, other: str) -> float:
@@ -113,77 +118,85 @@ class Shingles:
         return shared / (float(x.sum(dtype=np.float64)) + float(y.sum(dtype=np.float64)) - shared)
 
 
-def _signatures(texts: DataFrame, frequencies) -> DataFrame:
-    """``texts(row, text)`` -> ``row``, a key per band, and the samples, cut to two bytes each."""
+def _signatures(rows: DataFrame, frequencies) -> DataFrame:
+    """``rows(row, text)`` -> ``row``, a digest of the text, a key per band, and the samples, cut to two bytes each."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(frequencies.value)
         for batch in batches:
-            samples = np.array([shingles.samples(text.as_py()) for text in batch.column(1)], np.uint64).reshape(-1, SAMPLES)
+            samples = np.array([shingles.samples(text.as_py()) for text in batch.column(2)], np.uint64).reshape(-1, SAMPLES)
             keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.zeros((len(samples), 1), np.uint64)
             for i in range(BAND_SAMPLES):
                 keys = (keys ^ samples[:, i::BAND_SAMPLES]) * np.uint64(0xD6E8FEB86659FD93)
                 keys ^= keys >> np.uint64(32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0),
+                batch.column(0), batch.column(1),
                 pa.ListArray.from_arrays(np.arange(len(samples) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel()),
-                pa.array([row.tobytes() for row in (samples >> np.uint64(20)).astype(np.uint16)], pa.binary())], ["row", "keys", "samples"])
-
-    return texts.select("row", "text").mapInArrow(sign, "row long, keys array<long>, samples binary")
-
-
-def _likely_pairs(samples: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs in one bucket that may be near copies, as many as are needed to connect what is connected.
-
-    Texts come one after the other. A text is linked to the most similar one before it if the two agree strongly, and
-    to every likely one outside that text's cluster. In large buckets, texts with a strong link are represented by it.
-    """
-    n = len(samples)
-    cluster, kept = np.arange(n), np.zeros(n, bool)
-    for i in range(n):
-        before = np.flatnonzero(kept[:i])
-        kept[i] = True
-        if not len(before):
-            continue
-        agree = np.concatenate([(samples[part] == samples[i]).mean(axis=1) for part in np.array_split(before, len(before) // 20_000 + 1)])
-        best = int(np.argmax(agree))
-        if agree[best] >= STRONG:
-            cluster[i] = cluster[before[best]]
-            kept[i] = i < LARGE_BUCKET
-            yield int(before[best]), i
-        for j in before[(agree >= LIKELY) & (cluster[before] != cluster[i])]:
+                pa.array([row.tobytes() for row in (samples >> np.uint64(20)).astype(np.uint16)], pa.binary())],
+                ["row", "digest", "keys", "samples"])
+
+    return rows.select("row", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"), "text").mapInArrow(
+        sign, "row long, digest binary, keys array<long>, samples binary")
+
+
+def _best_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each text of a bucket with the most similar one before it, if that is likely a near copy. In a large bucket, texts
+    are compared with those only that have no such partner, or are among the first."""
+    kept = np.zeros(len(samples), np.int64)
+    n = 0
+    for i in range(len(samples)):
+        found = False
+        if n:
+            agree = (samples[kept[:n]] == samples[i]).mean(axis=1)
+            best = int(agree.argmax())
+            found = agree[best] >= LIKELY
+            if found:
+                yield int(kept[best]), i
+        if not found or n < LARGE_BUCKET:
+            kept[n] = i
+            n += 1
+
+
+def _open_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All likely pairs of a bucket whose texts aren't in one class yet."""
+    for i in range(1, len(samples)):
+        other = np.flatnonzero(classes[:i] != classes[i])
+        for j in other[(samples[other] == samples[i]).mean(axis=1) >= LIKELY]:
             yield int(j), i
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of rows that share a band and are likely near copies."""
-    banded = signed.select("row", F.explode("keys").alias("key"))
-    sizes = banded.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
-    members = banded.join(sizes, "key").join(signed, "row")
+def _candidates(signed: DataFrame, choose) -> DataFrame:
+    """``signed(row, keys, samples, class)`` -> distinct pairs (a, b) that ``choose`` picks among the texts that share a
+    band and aren't all in one class."""
+    banded = signed.select("row", "class", F.explode("keys").alias("key"))
+    sizes = banded.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
+    members = banded.select("row", "key").join(sizes.filter("low <> high").select("key", "texts"), "key").join(signed, "row")
     others = F.transform(F.slice("keys", 1, DIVISIONS), lambda other: F.xxhash64("key", other))
-    placed = members.select("row", "samples", F.explode(F.when(F.col("texts") > LARGE_BUCKET, others).otherwise(F.array("key"))).alias("bucket"))
+    placed = members.select("row", "samples", "class", F.explode(
+        F.when(F.col("texts") > LARGE_BUCKET, others).otherwise(F.array("key"))).alias("bucket"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, rows, samples = None, [], []
+        bucket, rows, samples, classes = None, [], [], []
 
         def pairs() -> Iterator[pa.RecordBatch]:
             if len(rows) > 1:
                 table = np.frombuffer(b"".join(samples), np.uint16).reshape(-1, SAMPLES)
-                found = [(rows[i], rows[j]) for i, j in _likely_pairs(table)]
+                found = [(rows[i], rows[j]) for i, j in choose(table, np.array(classes))]
                 if found:
                     a, b = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            for key, row, sample in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for key, row, sample, group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if key != bucket:
                     yield from pairs()
-                    bucket, rows, samples = key, [], []
+                    bucket, rows, samples, classes = key, [], [], []
                 rows.append(row)
                 samples.append(sample)
+                classes.append(group)
         yield from pairs()
 
-    ordered = placed.select("bucket", "row", "samples").repartition("bucket").sortWithinPartitions("bucket", "row")
+    ordered = placed.select("bucket", "row", "samples", "class").repartition("bucket").sortWithinPartitions("bucket", "row")
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -197,7 +210,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, frequencies, similarity: float
             yield pa.array([shingles.similarity(a.as_py(), b.as_py()) for a, b in zip(one, other, strict=True)])
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    known = stored(texts.sparkSession, texts.join(needed, "row", "left_semi"), "candidates")
+    known = stored(texts.sparkSession, picked(texts, needed, "left_semi"), "candidates")
     both = pairs.join(known.select(F.col("row").alias("a"), F.col("text").alias("one")), "a").join(
         known.select(F.col("row").alias("b"), F.col("text").alias("other")), "b")
     return both.withColumn("similarity", similar("one", "other")).filter(F.col("similarity") >= similarity).select("a", "b", "similarity")
@@ -207,22 +220,32 @@ def near_copy_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """``rows(row, text)``, a stored table with unique rows -> ``(row, class_row, links)``.
 
     ``class_row`` is the least row of the class, and ``links`` the number of verified links of the row's text to
-    different texts. Equal texts are in one class whatever they hold.
+    different texts (links within a class that others already connect aren't all verified). Equal texts are in one class whatever they hold.
     """
     spark = rows.sparkSession
     frequencies = spark.sparkContext.broadcast(document_frequencies(rows))
-    named = rows.select("row", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
-    firsts = stored(spark, named.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
-    copies = stored(spark, named.join(firsts, "digest").select("row", "first"), "copies")
-    texts = rows.join(copies.filter("row = first").select("row"), "row", "left_semi")
-    signed = stored(spark, _signatures(texts, frequencies), "signatures")
-    links = stored(spark, _verified(rows, stored(spark, _candidates(signed), "pairs"), frequencies, similarity), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("first"), F.col("a").alias("hub"))
-    classes = connected_components(ends, ends, "first", "hub")
-    degrees = ends.groupBy("first").agg(F.count("*").alias("links"))
-    linked = stored(spark, classes.join(degrees, "first"), "classes")
+    signed = stored(spark, _signatures(rows, frequencies), "signatures")
+    firsts = stored(spark, signed.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
+    copies = signed.select("row", "digest").join(firsts, "digest").select("row", "first")
+    texts = signed.select("row", "keys", "samples").join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
+
+    links = _verified(rows, stored(spark, _candidates(texts.withColumn("class", F.col("row")), _best_pairs), "pairs"), frequencies, similarity)
+    links = stored(spark, links, "links")
+    classes = _classes(links)
+    open_pairs = _candidates(texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), _open_pairs)
+    more = _verified(rows, stored(spark, open_pairs, "open-pairs"), frequencies, similarity)
+    links = links.unionByName(stored(spark, more, "more-links")).dropDuplicates(["a", "b"])
+
+    degrees = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").agg(F.count("*").alias("links"))
+    linked = stored(spark, _classes(links).join(degrees, "row").withColumnRenamed("row", "first"), "classes")
     return copies.join(linked, "first", "left").select(
-        "row", F.coalesce("component", "first").alias("class_row"), F.coalesce("links", F.lit(0)).alias("links"))
+        "row", F.coalesce("class", "first").alias("class_row"), F.coalesce("links", F.lit(0)).alias("links"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """``(row, class)`` of all linked rows; the class is its least row."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("row"), F.col("a").alias("hub"))
+    return connected_components(ends, ends, "row", "hub").withColumnRenamed("component", "class")
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -234,7 +257,7 @@ def drop_near_copies(docs: DataFrame, text: str = "text", similarity: float = SI
     rows = numbered(docs.sparkSession, docs.select(F.struct("*").alias("doc")), "row", "documents")
     classes = near_copy_classes(rows.select("row", filled(F.col("doc")[text]).alias("text")), similarity)
     gone = classes.filter("row <> class_row").select("row")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    return picked(rows, gone, "left_anti").select("doc.*")
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:

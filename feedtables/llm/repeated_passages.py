@@ -1,8 +1,8 @@
 """Remove every byte that belongs to a passage of a given width which also starts somewhere else in the corpus.
 
-Equal windows of 200 bytes contain the same 56-byte grams, so the gram with the least hash, their anchor, is the same
+Equal windows of 200 bytes contain the same 32-byte grams, so the gram with the least hash, their anchor, is the same
 and at the same place. Grams that are anchors only once in the corpus can't belong to a repeated window, which leaves
-most text out. Around each other anchor, a document hands out its context: the bytes of all windows that contain it.
+most text out. For each other anchor, a document hands out its context: the bytes of all windows with that anchor.
 Contexts with equal anchors meet in one shard. A shard sorts its suffixes with numpy by Larsson and Sadakane's
 refinement: ranks for a number of bytes give ranks for twice as many, and suffixes that stand alone are left out of
 the next sort. Suffixes whose ranks for the full width agree, and that start at different places, are repeated.
@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from feedtables.llm.common import filled, numbered, stored
+from feedtables.llm.common import filled, numbered, picked, stored
 from feedtables.sources.tables import read_table
 
-WIDTH, GRAM = 200, 56
+WIDTH, GRAM = 200, 32
 #: Bytes of a document that are hashed at a time, and bytes of contexts whose suffixes are sorted at a time.
-PIECE, SHARD = 1_000_000, 1_500_000
-#: Contexts of one anchor that a shard takes (7 MB); the windows of more frequent anchors are spread.
+PIECE, SHARD = 1_000_000, 200_000
+#: Documents with one anchor that a shard takes (6 MB of contexts); the windows of more frequent anchors are spread.
 FREQUENT = 20_000
 
 _SPANS_TYPE = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -57,106 +57,110 @@ def _hashes(raw: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
-    """The least (or greatest) of each ``width`` neighbouring values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = least(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the grams that have the least hash in some window of the text."""
-    places, found, grams = [], [], WIDTH - GRAM + 1
+def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: its hash, and the first and last place where these windows start."""
+    parts, grams = [], WIDTH - GRAM + 1
     for start in range(0, max(len(raw) - WIDTH + 1, 0), PIECE):
         hashes = _hashes(raw[start:start + PIECE + WIDTH - 1], GRAM)
-        least = _sliding(hashes, grams, np.minimum)
-        padded = np.concatenate([np.zeros(grams - 1, np.uint64), least, np.zeros(grams - 1, np.uint64)])
-        chosen = np.flatnonzero(_sliding(padded, grams, np.maximum) == hashes)
-        places.append(chosen + start)
-        found.append(hashes[chosen])
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    unique, first = np.unique(np.concatenate(places), return_index=True)
-    return unique, np.concatenate(found)[first].view(np.int64)
-
-
-def _context(place: int, size: int) -> tuple[int, int]:
-    """Start and end of the windows that contain the gram at ``place``."""
-    return max(0, place - (WIDTH - GRAM)), min(size, place + WIDTH)
+        # the place in the low bits settles ties and tells which gram is the least
+        least = (hashes & ~np.uint64(2**21 - 1)) | np.arange(len(hashes), dtype=np.uint64)
+        done = 1
+        while done < grams:
+            step = min(done, grams - done)
+            least = np.minimum(least[:-step], least[step:])
+            done += step
+        place = least & np.uint64(2**21 - 1)
+        last = np.flatnonzero(np.append(place[1:] != place[:-1], True))
+        parts.append((hashes[place[last]].view(np.int64), np.append(0, last[:-1] + 1) + start, last + start))
+    if not parts:
+        return (np.zeros(0, np.int64),) * 3
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _by_names(group: np.ndarray, following: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order by (group, following), and for each place in it whether the pair differs from the one before."""
+    if 3 * bits <= 63:                           # a plain sort of packed numbers is the fastest
+        packed = (group << 2 * bits) | (following << bits) | np.arange(len(group))
+        packed.sort()
+        order, pairs = packed & (2**bits - 1), packed >> bits
+    else:
+        pairs = (group << 32) | following
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+    return order, np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]
 
 
 def window_names(text: np.ndarray) -> np.ndarray:
-    """For each place, a number that is equal for equal ``WIDTH`` bytes from there on (the text is padded with zeros)."""
+    """For each place, a number that is equal for equal ``WIDTH`` bytes from there on (the text is padded with zeros).
+
+    The number is the suffix's rank by these bytes: the first place of its group in the suffix order.
+    """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(WIDTH + 8, np.uint8)])
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i:n + i]
-    order, sorted_bytes = np.argsort(key), 8
-    new = np.empty(n, bool)
-    new[:1], new[1:] = True, np.diff(key[order]) != 0
-    starts = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    bits = (n + WIDTH).bit_length()
+    padded = np.concatenate([text, np.zeros(WIDTH, np.uint8)]).astype(np.int64)
+    depth = 5
+    high, low = np.zeros(n, np.int64), padded[4:n + 4]
+    for i in range(4):
+        high = (high << 8) | padded[i:n + i]
+    packed = (((high << 8) | low).view(np.uint64) << np.uint64(24)) | np.arange(n, dtype=np.uint64)
+    packed.sort()
+    order, heads = (packed & np.uint64(2**24 - 1)).view(np.int64), packed >> np.uint64(24)
+    new = np.append(True, heads[1:] != heads[:-1])[:n]
     rank = np.zeros(n + WIDTH, np.int64)
-    rank[order] = starts + 1                     # a suffix's rank is the first place of its group in the order
-    while sorted_bytes < WIDTH:
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
+    while depth < WIDTH:
         alone = new & np.append(new[1:], True)
         order = order[~alone]                    # only groups with several suffixes are sorted again
-        step = min(sorted_bytes, WIDTH - sorted_bytes)
-        key = (rank[order] << 32) | rank[order + step]
-        by_key = np.argsort(key)
-        order, key = order[by_key], key[by_key]
-        new = np.empty(len(key), bool)
-        new[:1], new[1:] = True, np.diff(key) != 0
-        first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-        group = key >> 32
-        opens = np.empty(len(key), bool)
-        opens[:1], opens[1:] = True, np.diff(group) != 0
-        rank[order] = group + first - np.maximum.accumulate(np.where(opens, np.arange(len(key)), 0))
-        sorted_bytes += step
+        step = min(depth, WIDTH - depth)
+        group = rank[order]
+        by_name, new = _by_names(group, rank[order + step], bits)
+        order, group, places = order[by_name], group[by_name], np.arange(len(order))
+        opens = np.append(True, group[1:] != group[:-1])[:len(group)]
+        rank[order] = group + np.maximum.accumulate(np.where(new, places, 0)) - np.maximum.accumulate(np.where(opens, places, 0))
+        depth += step
     return rank[:n]
 
 
-def _merge(starts: np.ndarray) -> list[dict]:
-    """Spans of the windows that start at the (sorted) places."""
-    if not len(starts):
-        return []
-    gaps = np.flatnonzero(np.diff(starts) > WIDTH)
-    return [{"start": int(a), "end": int(b) + WIDTH} for a, b in zip(starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)], strict=True)]
-
-
-def _repeated(contexts: dict[bytes, list[tuple[int, int]]]) -> Iterator[tuple[int, list[dict]]]:
-    """``contexts`` -> places (row, start) where they stand. Yields row and spans of the repeated windows."""
-    pieces = [np.frombuffer(context, np.uint8) for context in contexts]
-    sizes = np.array([len(piece) for piece in pieces])
-    begins = np.cumsum(sizes) - sizes
-    names = window_names(np.concatenate(pieces))
-    owner = np.repeat(np.arange(len(pieces)), sizes - WIDTH + 1)
-    windows = np.arange(len(owner)) + owner * (WIDTH - 1)          # only whole windows inside a context
-    several = np.array([len(places) > 1 for places in contexts.values()])
-    rows = np.unique([places[0][0] for places in contexts.values()], return_inverse=True)[1]
-    begun = np.array([places[0][1] for places in contexts.values()])
-    place = (rows[owner] << 32) + begun[owner] + windows - begins[owner]
-    _, name = np.unique(names[windows], return_inverse=True)
-    low, high, sure = np.full(name.max() + 1, 2**62), np.full(name.max() + 1, -1), np.zeros(name.max() + 1, bool)
-    np.minimum.at(low, name, place)
-    np.maximum.at(high, name, place)
-    sure[name[several[owner]]] = True
-    hit = sure[name] | (low[name] != high[name])
-    cuts = np.searchsorted(owner, np.arange(len(pieces) + 1))
-    for k, places in enumerate(contexts.values()):
-        found = np.flatnonzero(hit[cuts[k]:cuts[k + 1]])
-        if len(found):
-            for row, start in places:
-                yield row, _merge(found + start)
-
-
-def _spans_batch(found: list[tuple[int, list[dict]]]) -> pa.RecordBatch:
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-    return pa.RecordBatch.from_arrays([pa.array([row for row, _ in found], pa.int64()),
-                                       pa.array([spans for _, spans in found], pa.list_(span))], ["row", "spans"])
+class Shard:
+    """Contexts of whole anchors, and where they stand. Each place of the corpus starts a window of one context only."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self.contexts: list[bytes] = []
+        self.sources: list[list[tuple[int, int]]] = []
+        self.found: list[np.ndarray] = []        # columns row, start, end
+
+    def add(self, group: dict[bytes, list[tuple[int, int]]]) -> None:
+        """The contexts of one anchor. One context is repeated as a whole or not at all."""
+        if len(group) == 1:
+            (context, places), = group.items()
+            if len(places) > 1:
+                self.found.append(np.array([(row, start, start + len(context)) for row, start in places]))
+            return
+        self.contexts += group
+        self.sources += group.values()
+        self.size += sum(map(len, group))
+
+    def spans(self) -> pa.RecordBatch:
+        """Rows (row, start, end) of the repeated windows, as runs within their contexts."""
+        if self.contexts:
+            sizes = np.array([len(context) for context in self.contexts])
+            names = window_names(np.frombuffer(b"".join(self.contexts), np.uint8))
+            owner = np.repeat(np.arange(len(sizes)), sizes - WIDTH + 1)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - WIDTH + 1) - (sizes - WIDTH + 1), sizes - WIDTH + 1)
+            window = names[np.repeat(np.cumsum(sizes) - sizes, sizes - WIDTH + 1) + offset]
+            copies = np.array([len(places) for places in self.sources])
+            hit = np.flatnonzero((np.bincount(window)[window] > 1) | (copies[owner] > 1))
+            cut = np.append(True, (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]]))[:len(hit)]
+            first, last = hit[cut], hit[np.append(cut[1:], True)[:len(hit)]]
+            places = np.array([place for places in self.sources for place in places])
+            begins, many = (np.cumsum(copies) - copies)[owner[first]], copies[owner[first]]
+            run = np.repeat(np.arange(len(first)), many)
+            source = places[begins[run] + np.arange(len(run)) - (np.cumsum(many) - many)[run]]
+            self.found.append(np.column_stack([source[:, 0], source[:, 1] + offset[first][run], source[:, 1] + offset[last][run] + WIDTH]))
+        rows = np.concatenate([np.zeros((0, 3), np.int64), *self.found])
+        return pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1].astype(np.int32)), pa.array(rows[:, 2].astype(np.int32))],
+                                          ["row", "start", "end"])
 
 
 def _anchor_table(texts: DataFrame) -> DataFrame:
@@ -165,7 +169,7 @@ def _anchor_table(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found, times = np.unique(anchors(np.frombuffer(text.as_py(), np.uint8))[1], return_counts=True)
+                found, times = np.unique(anchors(np.frombuffer(text.as_py(), np.uint8))[0], return_counts=True)
                 if len(found):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row)), pa.array(found), pa.array(times)], ["row", "anchor", "times"])
 
@@ -178,11 +182,11 @@ def _in_shards(candidates: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, some in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                places, found = anchors(np.frombuffer(text, np.uint8))
+                found, first, last = anchors(np.frombuffer(text, np.uint8))
+                shared = np.isin(found, some)
                 contexts: dict[tuple[int, bytes], list[int]] = {}
-                for i in np.flatnonzero(np.isin(found, some)):
-                    start, end = _context(int(places[i]), len(text))
-                    contexts.setdefault((int(found[i]), text[start:end]), []).append(start)
+                for anchor, start, end in zip(found[shared].tolist(), first[shared].tolist(), last[shared].tolist(), strict=True):
+                    contexts.setdefault((anchor, text[start:end + WIDTH]), []).append(start)
                 if contexts:
                     yield pa.RecordBatch.from_arrays([
                         pa.array([a for a, _ in contexts], pa.int64()), pa.array([row] * len(contexts), pa.int64()),
@@ -190,22 +194,24 @@ def _in_shards(candidates: DataFrame) -> DataFrame:
                         ["anchor", "row", "starts", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, size, last = {}, 0, None
+        shard, group, last = Shard(), {}, None
         for batch in batches:
             for anchor, row, starts, context in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if anchor != last and size > SHARD:
-                    yield _spans_batch(list(_repeated(contexts)))
-                    contexts, size = {}, 0
+                if anchor != last and group:
+                    shard.add(group)
+                    group = {}
+                    if shard.size > SHARD:
+                        yield shard.spans()
+                        shard = Shard()
                 last = anchor
-                if context not in contexts:
-                    size += len(context)
-                contexts.setdefault(context, []).extend((row, start) for start in starts)
-        if contexts:
-            yield _spans_batch(list(_repeated(contexts)))
+                group.setdefault(context, []).extend((row, start) for start in starts)
+        if group:
+            shard.add(group)
+        yield shard.spans()
 
     handed = candidates.filter(F.size("some") > 0).select("row", F.col("text").cast("binary"), "some").mapInArrow(
         cut, "anchor long, row long, starts array<int>, context binary")
-    return handed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"row long, spans {_SPANS}")
+    return handed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row long, start int, end int")
 
 
 def _spread(candidates: DataFrame) -> DataFrame:
@@ -215,12 +221,9 @@ def _spread(candidates: DataFrame) -> DataFrame:
         for batch in batches:
             for row, text, many in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 raw = np.frombuffer(text, np.uint8)
-                places, found = anchors(raw)
-                windows = set()
-                for place in places[np.isin(found, many)]:
-                    start, end = _context(int(place), len(raw))
-                    windows.update(range(start, end - WIDTH + 1))
-                starts = np.array(sorted(windows), np.int32)
+                found, first, last = anchors(raw)
+                shared = np.isin(found, many)
+                starts = np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in zip(first[shared], last[shared], strict=True)])
                 for part in np.array_split(starts, len(starts) // PIECE + 1):
                     digests = [_digest(text[i:i + WIDTH]) for i in part]
                     yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array([row] * len(part), pa.int64()), pa.array(part)],
@@ -229,7 +232,7 @@ def _spread(candidates: DataFrame) -> DataFrame:
     windows = candidates.filter(F.size("many") > 0).select("row", F.col("text").cast("binary"), "many").mapInArrow(
         cut, "digest binary, row long, start int")
     twice = windows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    return windows.join(twice, "digest").select("row", F.array(F.struct("start", (F.col("start") + WIDTH).alias("end"))).alias("spans"))
+    return windows.join(twice, "digest").select("row", "start", (F.col("start") + WIDTH).alias("end"))
 
 
 def _digest(window: bytes) -> bytes:
@@ -242,15 +245,15 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     digests = rows.select("row", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), F.octet_length("text").alias("size")).filter(F.col("size") >= WIDTH)
     groups = stored(spark, digests.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "copies")
-    texts = rows.join(groups.select(F.col("first").alias("row")), "row", "left_semi")
+    texts = picked(rows, groups.select(F.col("first").alias("row")), "left_semi")
     found = stored(spark, _anchor_table(texts), "anchors")
-    again = found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1")
-    frequent = F.col("all.times") > FREQUENT
-    wanted = found.join(again.select("anchor", F.struct("times").alias("all")), "anchor").groupBy("row").agg(
+    again = found.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("documents")).filter("all > 1")
+    frequent = F.col("documents") > FREQUENT
+    wanted = found.join(again.select("anchor", "documents"), "anchor").groupBy("row").agg(
         F.collect_list(F.when(~frequent, F.col("anchor"))).alias("some"), F.collect_list(F.when(frequent, F.col("anchor"))).alias("many"))
-    candidates = stored(spark, rows.join(wanted, "row"), "candidates")
+    candidates = stored(spark, picked(rows, wanted, "inner"), "candidates")
     spans = stored(spark, _in_shards(candidates).unionByName(_spread(candidates)), "spans")
-    joined = candidates.select("row", "text").join(spans.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")), "row")
+    joined = candidates.select("row", "text").join(spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "row")
     copied = digests.join(groups.filter("copies > 1").select("digest"), "digest").select("row")
     whole = rows.join(copied, "row").select("row", "text", F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end"))).alias("spans"))
     return joined.join(copied, "row", "left_anti").select("row", "text", _united("spans")).unionByName(whole)
