@@ -40,7 +40,7 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
                 for word in found.difference(known):
                     known[word] = place(word)
                 places = np.fromiter(map(known.__getitem__, found), np.int64, len(found))
-                total[np.unique(places)] += 1
+                total[places] += 1          # once for places that occur twice
                 total[PLACES] += 1
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "documents"])

@@ -42,12 +42,12 @@ DRAWS = 2**14
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, ...]:
-    """For consistent weighted sampling with r, c ~ Gamma(2, 1) and beta ~ U(0, 1): r, 1/r, beta, ln c - r + r*beta, and
-    an odd multiplier per sample."""
+    """For consistent weighted sampling with r, c ~ Gamma(2, 1) and beta ~ U(0, 1): r, beta, ln c - r + r*beta, and an odd
+    multiplier per sample."""
     rng = np.random.default_rng(20_240_229)
     r, c, beta = rng.gamma(2, 1, DRAWS) + 1e-6, rng.gamma(2, 1, DRAWS), rng.random(DRAWS)
     multipliers = rng.integers(0, 2**63, (SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-    return *(x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c) - r + r * beta)), multipliers
+    return *(x.astype(np.float32) for x in (r, beta, np.log(c) - r + r * beta)), multipliers
 
 
 def _digest(raw: bytes) -> bytes:
@@ -79,30 +79,36 @@ class Shingles:
             self.known = {}
         if not words:
             return np.array([int.from_bytes(_digest(b"\n" + text.encode()), "little")], np.uint64), np.ones(1, np.float32)
-        get = self.known.get
-        numbers = np.array([n if (n := get(word)) is not None else self._number(word) for word in words])
+        numbers = list(map(self.known.get, words))
+        if None in numbers:
+            numbers = [self.known[word] if word in self.known else self._number(word) for word in words]
         width = min(SHINGLE_WORDS, len(words))
         count = len(words) - width + 1
-        hashes, weights = self.hashes[numbers], self.weights[numbers]
+        numbers = np.array(numbers)
+        hashes, weights = self.hashes.take(numbers), self.weights.take(numbers)
         mixed, total = np.zeros(count, np.uint64), np.zeros(count, np.float32)
         for i in range(width):
             mixed = (mixed ^ hashes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
             total += weights[i:i + count]
-        found, first, times = np.unique(mixed, return_index=True, return_counts=True)
-        return found, total[first] / width * times
+        order = mixed.argsort()
+        found = mixed[order]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        times = np.diff(first, append=count).astype(np.float32)
+        return found[first], total[order[first]] / np.float32(width) * times
 
     def samples(self, text: str) -> np.ndarray:
         """For each sample, a hash of the shingle and quantised weight that it draws."""
         hashes, weights = self.of(text)
-        r, inverse, beta, offset, multipliers = _draws()
+        r, beta, offset, multipliers = _draws()
         logs, every = np.log(weights), np.arange(SAMPLES)
         least, out = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
-        for start in range(0, len(hashes), 1024):
-            part = hashes[start:start + 1024]
-            row = ((part * multipliers) >> np.uint64(50)).astype(np.intp)
-            t = np.floor(logs[start:start + 1024] * inverse[row] + beta[row])
-            value = offset[row] - r[row] * t
+        for start in range(0, len(hashes), 256):       # so few that the tables of numbers stay in the cache
+            part = hashes[start:start + 256]
+            row = ((part * multipliers) >> np.uint64(50)).view(np.int64)
+            rates = r.take(row)
+            t = np.floor(logs[start:start + 256] / rates + beta.take(row))
+            value = offset.take(row) - rates * t
             best = value.argmin(axis=1)
             found, steps = value[every, best], t[every, best].astype(np.int64).view(np.uint64)
             better = found < least
