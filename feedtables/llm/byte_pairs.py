@@ -26,8 +26,8 @@ from feedtables.sources.tables import read_table
 #: Splits a text into the words that are encoded separately (the pattern published with the rank files).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded words that a Python worker keeps (about 60 MB); beyond it, it starts anew.
-KEPT_WORDS = 400_000
+#: Encoded words that a Python worker keeps (about 120 MB); beyond it, it starts anew.
+KEPT_WORDS = 800_000
 #: Code points of text whose identifiers are handed back at once.
 CHUNK_CHARS = 4_000_000
 
@@ -99,7 +99,9 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = np.full(max(self.ranks.values(), default=-1) + 2, b"", object)     # the last place is no token
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
         self.known: dict[str, np.ndarray] = {}
 
@@ -176,10 +178,14 @@ def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _encoder(ranks.value, WORDS).tokens.get
+        tokens = _encoder(ranks.value, WORDS).tokens
+        none = len(tokens) - 1
         for batch in batches:
-            yield pa.array([b"".join([token(i, b"") for i in row.values.to_pylist()] if row.is_valid else []) for row in batch],
-                           pa.binary())
+            out = []
+            for row in batch:
+                found = row.values.fill_null(none).to_numpy() if row.is_valid else np.zeros(0, np.int32)
+                out.append(b"".join(tokens[np.where((found >= 0) & (found < none), found, none)].tolist()))
+            yield pa.array(out, pa.binary())
 
     return docs.withColumn(decoded, joined(F.col(ids)))
 

@@ -68,6 +68,11 @@ def test_digests(spark, library):
     assert byte_pairs.token_digests(docs.limit(0), RANK_FILE).collect() == []
 
 
+def test_ids_without_a_token_decode_to_nothing(spark):
+    rows = spark.createDataFrame([([39, None, -1, 999_999, 39],), (None,), ([],)], "token_ids array<int>")
+    assert [bytes(r.decoded) for r in byte_pairs.decode(rows, RANK_FILE).collect()] == [b"HH", b"", b""]
+
+
 def test_counts_equal_the_library(spark):
     library = Tokenizer.from_file(VOCABULARY_FILE)
     texts = TEXTS + random_texts(2000)
