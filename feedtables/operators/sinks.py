@@ -14,14 +14,15 @@ CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text, as a CSV landing holds it (timestamps ISO-8601; nested values as JSON)."""
+    """Every column as text, as a CSV landing holds it (timestamps ISO-8601, with microseconds where
+    there are any; nested values as JSON)."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
             c = F.to_json(c)
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            c = F.regexp_replace(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), r"\.000000$", "")
         cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)
 

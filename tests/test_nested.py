@@ -70,3 +70,12 @@ def test_sales_landing_keeps_every_column_of_the_join(spark, odd):
           AND t IN (SELECT transaction FROM read_parquet('{odd}/commission_lists.parquet'))
           AND t IN (SELECT transaction FROM read_parquet('{odd}/price_details.parquet'))""").fetchone()[0]
     assert manifest["joined"][1] == both
+
+
+def test_csv_landing_keeps_microseconds(spark):
+    times = ["2026-03-04 05:06:07.000008", "2026-03-04 05:06:10"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp").alias("t"))
+    path = csv_snapshot(df, f"{run_dir(spark, 'test/csv')}/times")
+    read = spark.read.options(header=True).csv(path)
+    assert sorted(r.t for r in read.collect()) == ["2026-03-04T05:06:07.000008", "2026-03-04T05:06:10"]
+    assert read.select(F.col("t").cast("timestamp")).exceptAll(df).count() == 0
