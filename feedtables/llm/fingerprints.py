@@ -88,17 +88,21 @@ def likeness(one: str, other: str) -> Column:
     It is the share of equal digests among the lexicons that hold terms of either text, at those lexicon sizes
     where half of the lexicons or fewer do (at the smallest size for texts with very many terms).
     """
-    pairs = F.arrays_zip(F.slice(F.split(one, "-"), 2, len(SHARES) * REPEATS).alias("a"),
-                         F.slice(F.split(other, "-"), 2, len(SHARES) * REPEATS).alias("b"))
-
-    def counts(i: Column) -> Column:
-        held = F.filter(F.slice(pairs, i * REPEATS + 1, F.lit(REPEATS)), lambda p: F.concat(
-            F.coalesce(p["a"], F.lit("")), F.coalesce(p["b"], F.lit(""))) != "")
-        return F.struct(F.size(held).alias("held"), F.size(F.filter(held, lambda p: F.coalesce(p["a"] == p["b"], F.lit(False)))).alias("equal"))
-
-    sizes = F.transform(F.sequence(F.lit(0), F.lit(len(SHARES) - 1)), counts)
-    sparse = F.filter(sizes, lambda s, i: (s["held"] <= REPEATS // 2) | (i == len(SHARES) - 1))
-    total = F.aggregate(sparse, F.struct(F.lit(0).alias("held"), F.lit(0).alias("equal")), lambda acc, s: F.struct(
-        (acc["held"] + s["held"]).alias("held"), (acc["equal"] + s["equal"]).alias("equal")),
-        lambda acc: F.when(acc["held"] > 0, acc["equal"] / acc["held"]).otherwise(0.0))
-    return F.when(F.col(one) == F.col(other), 1.0).otherwise(total)
+    def digests(name: str) -> Column:
+        return F.slice(F.split(name, "-"), 2, len(SHARES) * REPEATS)
+
+    def estimate(pairs: Column) -> Column:
+        def counts(i: Column) -> Column:
+            held = F.filter(F.slice(pairs, i * REPEATS + 1, F.lit(REPEATS)), lambda p: F.concat(
+                F.coalesce(p["a"], F.lit("")), F.coalesce(p["b"], F.lit(""))) != "")
+            return F.struct(F.size(held).alias("held"), F.size(F.filter(held, lambda p: F.coalesce(p["a"] == p["b"], F.lit(False)))).alias("equal"))
+
+        sizes = F.transform(F.sequence(F.lit(0), F.lit(len(SHARES) - 1)), counts)
+        sparse = F.filter(sizes, lambda s, i: (s["held"] <= REPEATS // 2) | (i == len(SHARES) - 1))
+        return F.aggregate(sparse, F.struct(F.lit(0).alias("held"), F.lit(0).alias("equal")), lambda acc, s: F.struct(
+            (acc["held"] + s["held"]).alias("held"), (acc["equal"] + s["equal"]).alias("equal")),
+            lambda acc: F.when(acc["held"] > 0, acc["equal"] / acc["held"]).otherwise(0.0))
+
+    # As the element of an array, the pairs are split once and not again for each lexicon size.
+    split = F.array(F.arrays_zip(digests(one).alias("a"), digests(other).alias("b")))
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.element_at(F.transform(split, estimate), 1))
