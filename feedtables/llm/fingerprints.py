@@ -9,9 +9,11 @@ that two texts have in common. No text is shuffled.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.common import filled
-from feedtables.llm.frequencies import document_frequencies, place, words_of
+from feedtables.llm.frequencies import PLACES, document_frequencies, words_of
 
 #: Band of the inverse document frequency, as a share of its greatest possible value.
 BAND = (0.1, 0.95)
@@ -27,40 +29,38 @@ BAND = (0.1, 0.95)
 SHARES, REPEATS = [2.0**-n for n in range(3, 13)], 12
 
 
+@lru_cache(maxsize=1)
+def _memberships() -> list[list[int]]:
+    """The random lexicons of each place of the frequency table, and so of each term. One draw for each repeat tells how far
+    down the sizes a term stays: a smaller lexicon is a random part of the next larger one."""
+    draws = np.random.default_rng(20_250_117).random((PLACES, REPEATS), np.float32)
+    held = np.concatenate([draws < share for share in SHARES], axis=1)
+    ends = np.cumsum(held.sum(axis=1)).tolist()
+    members = np.nonzero(held)[1].tolist()
+    return [members[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class Lexicons:
     """The terms of the band and their random subsets."""
 
     def __init__(self, frequencies: np.ndarray) -> None:
         n = max(int(frequencies[-1]), 2)
         idf = np.log(n / np.maximum(frequencies[:-1], 1)) / math.log(n)
-        self.in_band = (idf >= BAND[0]) & (idf <= BAND[1])
-        self.limits = np.repeat(np.array(SHARES) * 2**16, REPEATS)
-        self.known: dict[str, tuple[bool, list[int]]] = {}
-
-    def of(self, word: str) -> tuple[bool, list[int]]:
-        """Whether the band has the term, and the numbers of its random lexicons."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            draws = np.frombuffer(hashlib.shake_128(word.encode()).digest(2 * len(self.limits)), np.uint16)
-            members = np.flatnonzero(draws < self.limits).tolist()
-            found = self.known[word] = (bool(self.in_band[place(word)]), members)
-        return found
+        self.in_band = ((idf >= BAND[0]) & (idf <= BAND[1])).tobytes()
+        self.members = _memberships()
 
     def fingerprint(self, text: str) -> str:
-        terms = sorted(set(words_of(text.lower())))
+        terms = [word.encode() for word in sorted(set(words_of(text.lower())))]
         if not terms:
             return ""
-        chosen = [(term, members) for term in terms for inside, members in [self.of(term)] if inside]
-        if not chosen:                     # only very common or very rare terms: take all
-            chosen = [(term, self.of(term)[1]) for term in terms]
-        lists: list[list[str]] = [[] for _ in range(len(SHARES) * REPEATS)]
-        for term, members in chosen:
-            for k in members:
-                lists[k].append(term)
-        whole = hashlib.blake2b(" ".join(term for term, _ in chosen).encode(), digest_size=8).hexdigest()
-        return "-".join([whole, *(hashlib.blake2b(" ".join(x).encode(), digest_size=2).hexdigest() if x else "" for x in lists)])
+        placed = [(term, crc32(term) % PLACES) for term in terms]
+        chosen = [x for x in placed if self.in_band[x[1]]] or placed     # all, if they are only very common or very rare
+        sums = [0] * (len(SHARES) * REPEATS)
+        for term, at in chosen:
+            for k in self.members[at]:
+                sums[k] = crc32(term, sums[k])
+        whole = blake2b(b" ".join([term for term, _ in chosen]), digest_size=8).hexdigest()
+        return "-".join([whole, *[f"{x & 0xFFFF:04x}" if x else "" for x in sums]])
 
 
 def fingerprint(docs: DataFrame, columns: dict[str, str], frequencies: np.ndarray | None = None, text: str = "text") -> DataFrame:
