@@ -1,7 +1,6 @@
 """Set-based merges into keyed tables.
 
-The reference behaviour is a row-by-row UPDATE-or-INSERT loop. Here each merge is one DataFrame plan over
-the whole batch: deduplicate the batch by key (the last row wins), then anti-join the target and union.
+Each merge is one DataFrame plan over the whole batch instead of an UPDATE or INSERT per row: deduplicate the batch by key (the last row wins), then anti-join the target and union.
 Targets are plain Parquet folders; a merge always writes a new folder, never over the one it reads.
 """
 
@@ -65,6 +64,13 @@ def upsert_keep_non_null(target: DataFrame, updates: DataFrame, keys: Sequence[s
     return joined.select(*keys, *[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) for c in values])
 
 
+def replace_groups(target: DataFrame, rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace all stored rows of each group named in ``groups`` by its rows in ``rows``. A group that is named but has
+    no rows is left empty; the target's other groups stay."""
+    kept = target.join(groups.select(*keys).distinct(), list(keys), "left_anti")
+    return kept.unionByName(rows.select(*target.columns))
+
+
 def classify_changes(target_keys: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tag each batch row ``update`` when its key is already stored, else ``insert`` (semi/anti join in one)."""
     keys = list(keys)

@@ -62,7 +62,8 @@ def sales_landing(purchases: DataFrame, commission_lists: DataFrame, participant
                   price_details: DataFrame) -> dict[str, DataFrame]:
     """The four flat sales datasets, each the newest extract per transaction with the status of the
     request that returned it as ``purchase_status``: history (30 columns), participants (``users``, 204),
-    commissions (65) and price details (15)."""
+    commissions (65) and price details (15). The commissions have ten numbered slots; ``commission_lines`` has
+    every commission as a row, those past the tenth included."""
     cur = sales.current_sales(purchases).drop("transaction", "fetched_at")
     history = flatten_wide(cur.withColumnRenamed("request_status", "purchase_status_request"),
                            ["purchase", "buyer", "producer", "product"], keep=["purchase_status_request"])
@@ -74,7 +75,8 @@ def sales_landing(purchases: DataFrame, commission_lists: DataFrame, participant
                           keep=["transaction", "request_status"])
     prices = prices.select(*[c for c in prices.columns if c != "request_status"],
                            F.col("request_status").alias("purchase_status"))
-    return {"history": history, "users": users, "commissions": commissions, "price_details": prices}
+    return {"history": history, "users": users, "commissions": commissions, "price_details": prices,
+            "commission_lines": sales_reports.sales_commission_lines(commission_lists)}
 
 
 def sales_landing_derived(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

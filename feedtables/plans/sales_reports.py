@@ -316,6 +316,16 @@ def sales_commissions_flat(commission_lists: DataFrame, slots: int = 10, with_st
     return _with_status(flat, with_status)
 
 
+def sales_commission_lines(commission_lists: DataFrame) -> DataFrame:
+    """Every entry of each transaction's newest commission list as a row of its own, however long the list is."""
+    entries = newest_by_transaction(commission_lists).select(
+        "transaction", F.col("request_status").alias("purchase_status"), F.posexplode("commissions").alias("at", "entry"))
+    return entries.select(
+        "transaction", (F.col("at") + 1).alias("position"), "purchase_status", "entry.source",
+        F.col("entry.commission.value").cast("decimal(18,4)").alias("value"), "entry.commission.currency_code",
+        "entry.user.ucode", "entry.user.email", "entry.user.name")
+
+
 def sales_participants_flat(participant_lists: DataFrame, slots: int = 10, documents: int = 2,
                             with_status: bool = False) -> DataFrame:
     """The wide participant table: newest list per transaction, ``slots`` users of 20 fields each.
@@ -375,16 +385,27 @@ def sales_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_commissions_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep the wide commission table (ten numbered slots of six fields per transaction)."""
+    """Keep the wide commission table: ten numbered slots of six fields per transaction and its status. Longer lists are
+    whole in the table of :func:`sales_commission_lines_job`."""
     from feedtables.plans.tables import publish_keyed
     use_utc(spark)
-    table = sales_commissions_flat(read_table(spark, base_dir, "commission_lists"))
+    table = sales_commissions_flat(read_table(spark, base_dir, "commission_lists"), with_status=True)
     return publish_keyed(spark, "sales_commissions", table, ["transaction"])
 
 
 def sales_participants_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep the wide participant table (ten numbered users of twenty fields per transaction)."""
+    """Keep the wide participant table: ten numbered users of twenty fields per transaction and its status."""
     from feedtables.plans.tables import publish_keyed
     use_utc(spark)
-    table = sales_participants_flat(read_table(spark, base_dir, "participant_lists"))
+    table = sales_participants_flat(read_table(spark, base_dir, "participant_lists"), with_status=True)
     return publish_keyed(spark, "sales_participants", table, ["transaction"])
+
+
+def sales_commission_lines_job(spark: SparkSession, base_dir: str, target_path: str | None = None) -> DataFrame:
+    """Keep the table of commission lines. In the table stored at ``target_path``, a newer list replaces all lines of its
+    transaction, so a shorter list leaves none behind."""
+    from feedtables.plans.tables import publish_groups
+    use_utc(spark)
+    lists = read_table(spark, base_dir, "commission_lists")
+    groups = lists.select("transaction").filter("transaction IS NOT NULL")
+    return publish_groups(spark, "sales_commission_lines", sales_commission_lines(lists), groups, ["transaction"], target_path)

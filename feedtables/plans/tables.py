@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtables.operators.merge import full_refresh, upsert, upsert_keep_non_null
+from feedtables.operators.merge import full_refresh, replace_groups, upsert, upsert_keep_non_null
 from feedtables.session import run_dir
 
 
@@ -35,6 +35,16 @@ def publish_keyed(spark: SparkSession, name: str, batch: DataFrame, keys: Sequen
     return spark.read.parquet(f"{out}/table")
 
 
+def publish_groups(spark: SparkSession, name: str, rows: DataFrame, groups: DataFrame, keys: Sequence[str],
+                   target_path: str | None = None) -> DataFrame:
+    """Replace the rows of the groups named in ``groups`` in the table stored at ``target_path`` (empty when None),
+    write the result to a fresh folder and return the written table."""
+    merged = replace_groups(spark.read.parquet(target_path), rows, groups, keys) if target_path else rows
+    out = run_dir(spark, f"tables/{name}")
+    merged.write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
 def publish_full_refresh(spark: SparkSession, name: str, batch: DataFrame) -> DataFrame:
     """Replace the table's content with ``batch``; an empty batch leaves an empty table."""
     out = run_dir(spark, f"tables/{name}")

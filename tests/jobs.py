@@ -18,6 +18,7 @@ JOBS = {
     "buyer_repeat_purchases": sales_reports.buyer_repeat_purchases_job,
     "coupon_usage": sales_reports.coupon_usage_job,
     "country_revenue": sales_reports.country_revenue_job,
+    "sales_commission_lines": sales_reports.sales_commission_lines_job,
     "owner_income_daily": sales_reports.owner_income_daily_job,
     "commission_earnings_by_user": sales_reports.commission_earnings_by_user_job,
     "transactions_missing_details": sales_reports.transactions_missing_details_job,

@@ -62,7 +62,7 @@ def test_sales_landing_keeps_every_column_of_the_join(spark, odd):
 
     manifest = {r["dataset"]: (r["columns"], r["rows"]) for r in landing.sales_landing_snapshot_job(spark, odd).collect()}
     assert {k: v[0] for k, v in manifest.items()} == {
-        "history": 30, "users": 204, "commissions": 65, "price_details": 15, "summary": 4, "joined": 314}
+        "history": 30, "users": 204, "commissions": 65, "price_details": 15, "commission_lines": 9, "summary": 4, "joined": 314}
     con = duckdb.connect()
     both = con.execute(f"""
         SELECT count(*) FROM (SELECT DISTINCT purchase.transaction AS t FROM read_parquet('{odd}/purchases.parquet'))
