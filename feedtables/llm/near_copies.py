@@ -4,7 +4,7 @@ A shingle weighs its number of occurrences times the mean inverse document frequ
 consistent weighted sampling draws shingles from each text so that two texts draw the same one with a probability
 equal to their weighted Jaccard similarity. The samples are cut into bands; texts that share a band are compared
 sample by sample in their bucket, and likely pairs are verified with the exact similarity of the whole texts. At first
-each text is paired with the most similar one of each bucket only; then all likely pairs follow that these links have
+each text is paired with the central and the most similar one of each bucket only; then all likely pairs follow that these links have
 not connected. Connected texts form a class.
 
 Exact copies are merged first, so a text that very many documents share is one text from there on. Texts that share
@@ -145,14 +145,28 @@ def _signatures(rows: DataFrame, frequencies) -> DataFrame:
         sign, "row long, digest binary, keys array<long>, samples binary")
 
 
+def _central(samples: np.ndarray) -> int:
+    """The text that most others were made from: it agrees most with the bucket's majority. A value that more than half
+    of the texts have is the median."""
+    middle = len(samples) // 2
+    return int((samples == np.partition(samples, middle, axis=0)[middle]).sum(axis=1).argmax())
+
+
 def _best_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each text of a bucket with the most similar one before it, if that is likely a near copy. In a large bucket, texts
-    are compared with those only that have no such partner, or are among the first."""
+    """Each text of a bucket with the central one, and, unless these two are surely near copies, with the most similar
+    one before it, if that is likely a near copy. Copies that were edited in different places are all near their
+    original, but not always near each other. In a large bucket, texts are compared with those only that have no
+    such partner, or are among the first."""
+    center = _central(samples)
+    near = (samples == samples[center]).mean(axis=1)
+    for i in np.flatnonzero(near >= LIKELY).tolist():
+        if i != center:
+            yield min(i, center), max(i, center)
     kept = np.zeros(len(samples), np.int64)
     n = 0
     for i in range(len(samples)):
-        found = False
-        if n:
+        found = bool(near[i] >= SIMILARITY)
+        if n and not found:
             agree = (samples[kept[:n]] == samples[i]).mean(axis=1)
             best = int(agree.argmax())
             found = agree[best] >= LIKELY

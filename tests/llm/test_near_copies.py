@@ -85,3 +85,15 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == 5
     assert near_copies.drop_near_copies(docs.limit(0)).collect() == []
     assert near_copies.near_copy_report(docs.limit(0)).collect() == []
+
+
+def test_copies_of_a_late_original_meet_through_it():
+    """Samples made up for the test: each copy differs from the original in other places, and from other copies in more."""
+    rng = np.random.default_rng(5)
+    original = rng.integers(0, 2**16, near_copies.SAMPLES).astype(np.uint16)
+    copies = np.tile(original, (300, 1))
+    changed = rng.random(copies.shape) < 0.13
+    copies[changed] = rng.integers(0, 2**16, int(changed.sum()))
+    samples = np.vstack([copies, original])
+    pairs = set(near_copies._best_pairs(samples, np.arange(301)))
+    assert {(i, 300) for i in range(300)} <= pairs and len(pairs) <= 600
