@@ -7,8 +7,8 @@ Contexts with equal anchors meet in one shard. A shard sorts its suffixes with n
 refinement: ranks for a number of bytes give ranks for twice as many, and suffixes that stand alone are left out of
 the next sort. Suffixes whose ranks for the full width agree, and that start at different places, are repeated.
 
-An anchor in very many documents would make a shard too large. Its windows are spread over all shards by a digest of
-their bytes instead, and meet there. Exact copies of a document are repeated as a whole and need no contexts.
+An anchor that stands in very many places would make a shard too large, be it in many documents or often in a few. Its
+windows are spread over all shards by a digest of their bytes instead, and meet there. Exact copies of a document are repeated as a whole and need no contexts.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from feedtables.sources.tables import read_table
 WIDTH, GRAM = 200, 32
 #: Bytes of a document that are hashed at a time, and bytes of contexts whose suffixes are sorted at a time.
 PIECE, SHARD = 1_000_000, 200_000
-#: Documents with one anchor that a shard takes (6 MB of contexts); the windows of more frequent anchors are spread.
+#: Occurrences of one anchor that a shard takes (7 MB of contexts); the windows of more frequent anchors are spread.
 FREQUENT = 20_000
+#: Bits for a place in the text whose suffixes are sorted.
+PLACE_BITS = 24
 
 _SPANS_TYPE = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 _SPANS = _SPANS_TYPE.simpleString()
@@ -96,15 +98,17 @@ def window_names(text: np.ndarray) -> np.ndarray:
     The number is the suffix's rank by these bytes: the first place of its group in the suffix order.
     """
     n = len(text)
+    if n >= 2**PLACE_BITS:
+        raise ValueError(f"{n} bytes are too many to sort at once; the limit is {2**PLACE_BITS - 1}")
     bits = (n + WIDTH).bit_length()
     padded = np.concatenate([text, np.zeros(WIDTH, np.uint8)]).astype(np.int64)
     depth = 5
     high, low = np.zeros(n, np.int64), padded[4:n + 4]
     for i in range(4):
         high = (high << 8) | padded[i:n + i]
-    packed = (((high << 8) | low).view(np.uint64) << np.uint64(24)) | np.arange(n, dtype=np.uint64)
+    packed = (((high << 8) | low).view(np.uint64) << np.uint64(PLACE_BITS)) | np.arange(n, dtype=np.uint64)
     packed.sort()
-    order, heads = (packed & np.uint64(2**24 - 1)).view(np.int64), packed >> np.uint64(24)
+    order, heads = (packed & np.uint64(2**PLACE_BITS - 1)).view(np.int64), packed >> np.uint64(PLACE_BITS)
     new = np.append(True, heads[1:] != heads[:-1])[:n]
     rank = np.zeros(n + WIDTH, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
@@ -225,20 +229,31 @@ def _spread(candidates: DataFrame) -> DataFrame:
                 shared = np.isin(found, many)
                 starts = np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in zip(first[shared], last[shared], strict=True)])
                 for part in np.array_split(starts, len(starts) // PIECE + 1):
-                    digests = [_digest(text[i:i + WIDTH]) for i in part]
-                    yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array([row] * len(part), pa.int64()), pa.array(part)],
-                                                     ["digest", "row", "start"])
+                    windows: dict[bytes, list[int]] = {}
+                    for i in part.tolist():
+                        windows.setdefault(_digest(text[i:i + WIDTH]), []).append(i)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(list(windows), pa.binary()), pa.array([row] * len(windows), pa.int64()),
+                        pa.array(list(windows.values()), pa.list_(pa.int32()))], ["digest", "row", "starts"])
 
     windows = candidates.filter(F.size("many") > 0).select("row", F.col("text").cast("binary"), "many").mapInArrow(
-        cut, "digest binary, row long, start int")
-    twice = windows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    return windows.join(twice, "digest").select("row", "start", (F.col("start") + WIDTH).alias("end"))
+        cut, "digest binary, row long, starts array<int>")
+    twice = windows.groupBy("digest").agg(F.sum(F.size("starts")).alias("n")).filter("n > 1").select("digest")
+    return windows.join(twice, "digest").select("row", F.explode("starts").alias("start")).withColumn("end", F.col("start") + WIDTH)
 
 
 def _digest(window: bytes) -> bytes:
     return blake2b(window, digest_size=16).digest()
 
 
+def _shared_anchors(found: DataFrame) -> DataFrame:
+    """``found(row, anchor, times)`` -> per row the anchors that stand elsewhere too: ``some`` for shards, ``many`` to be spread."""
+    again = found.groupBy("anchor").agg(F.sum("times").alias("all")).filter("all > 1")
+    frequent = F.col("all") > FREQUENT
+    return found.join(again, "anchor").groupBy("row").agg(
+        F.collect_list(F.when(~frequent, F.col("anchor"))).alias("some"), F.collect_list(F.when(frequent, F.col("anchor"))).alias("many"))
+
+
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``rows(row, text)``, a stored table with unique rows -> ``(row, text, spans)`` of the texts in which something is
     repeated: the maximal spans of bytes (start, end) that repeated windows cover."""
@@ -247,11 +262,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     groups = stored(spark, digests.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "copies")
     texts = picked(rows, groups.select(F.col("first").alias("row")), "left_semi")
     found = stored(spark, _anchor_table(texts), "anchors")
-    again = found.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("documents")).filter("all > 1")
-    frequent = F.col("documents") > FREQUENT
-    wanted = found.join(again.select("anchor", "documents"), "anchor").groupBy("row").agg(
-        F.collect_list(F.when(~frequent, F.col("anchor"))).alias("some"), F.collect_list(F.when(frequent, F.col("anchor"))).alias("many"))
-    candidates = stored(spark, picked(rows, wanted, "inner"), "candidates")
+    candidates = stored(spark, picked(rows, _shared_anchors(found), "inner"), "candidates")
     spans = stored(spark, _in_shards(candidates).unionByName(_spread(candidates)), "spans")
     joined = candidates.select("row", "text").join(spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "row")
     copied = digests.join(groups.filter("copies > 1").select("digest"), "digest").select("row")

@@ -55,6 +55,17 @@ def test_frequent_passages_and_small_pieces(spark, texts, monkeypatch):
     assert report(spark, texts) == list(expected(texts))
 
 
+def test_anchors_that_are_often_in_few_documents_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 10)
+    found = spark.createDataFrame([(1, 7, 6), (2, 7, 5), (1, 8, 5), (2, 8, 5), (2, 9, 1)], "row long, anchor long, times long")
+    assert sorted((r.row, r.some, r.many) for r in repeats._shared_anchors(found).collect()) == [(1, [8], [7]), (2, [8], [7])]
+
+
+def test_too_many_bytes_to_sort_are_an_error():
+    with pytest.raises(ValueError, match="too many"):
+        repeats.window_names(np.zeros(2**24, np.uint8))
+
+
 def test_names_are_equal_for_equal_windows_only():
     text = np.frombuffer(("abcab" * 200 + "b" * 300 + "abcab" * 90).encode(), np.uint8)
     names = repeats.window_names(text)
