@@ -8,8 +8,9 @@ each text is paired with the central and the most similar one of each bucket onl
 not connected. Connected texts form a class.
 
 Exact copies are merged first, so a text that very many documents share is one text from there on. Texts that share
-no band with another are never moved again. Buckets with very many texts are divided by further samples, several
-times over, so that near copies still meet.
+no band with another are never moved again. Buckets with very many texts are dealt into blocks. The central text of
+the whole bucket joins each block at first; then all blocks meet in pairs, apart from texts in the central text's
+class, which are connected already. So the size of a bucket decides how many tasks compare it, not who meets whom.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
 #: Pairs that agree in a smaller share of the 96 samples are hardly 0.8 similar: 2.7 standard deviations below it.
 LIKELY = 0.69
-#: A bucket with more texts is divided by the keys of each of so many bands in turn.
-LARGE_BUCKET, DIVISIONS = 5_000, 8
+#: A bucket with more texts is dealt into blocks of about this size.
+LARGE_BUCKET = 5_000
 #: Random draws for the sampling; a shingle and a sample choose one of these rows by a hash.
 DRAWS = 2**14
 
@@ -152,7 +153,7 @@ def _central(samples: np.ndarray) -> int:
     return int((samples == np.partition(samples, middle, axis=0)[middle]).sum(axis=1).argmax())
 
 
-def _best_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
+def _best_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """Each text of a bucket with the central one, and, unless these two are surely near copies, with the most similar
     one before it, if that is likely a near copy. Copies that were edited in different places are all near their
     original, but not always near each other. In a large bucket, texts are compared with those only that have no
@@ -177,47 +178,97 @@ def _best_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int,
             n += 1
 
 
-def _open_pairs(samples: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All likely pairs of a bucket whose texts aren't in one class yet."""
+def _open_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All likely pairs of a cell whose texts aren't in one class yet. Where two blocks meet, each has a cell of its own
+    for the pairs within it."""
+    two = blocks.min() != blocks.max()
     for i in range(1, len(samples)):
-        other = np.flatnonzero(classes[:i] != classes[i])
+        apart = classes[:i] != classes[i]
+        other = np.flatnonzero(apart & (blocks[:i] != blocks[i]) if two else apart)
         for j in other[(samples[other] == samples[i]).mean(axis=1) >= LIKELY]:
             yield int(j), i
 
 
-def _candidates(signed: DataFrame, choose) -> DataFrame:
+def _dealt(placed: DataFrame) -> DataFrame:
+    """Texts in order of their cells: the bucket's key and the two blocks that meet."""
+    cell = ["key", "low", "high"]
+    return placed.select(*cell, "row", "samples", "class", "block").repartition(*cell).sortWithinPartitions(*cell, "row")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], np.ndarray, np.ndarray, np.ndarray]]:
+    """For each cell of :func:`_dealt`: the key, and the rows, samples, classes and blocks of its texts."""
+
+    def arrays() -> tuple[int, list[int], np.ndarray, np.ndarray, np.ndarray]:
+        rows, samples, classes, blocks = zip(*texts, strict=True)
+        return cell[0], rows, np.frombuffer(b"".join(samples), np.uint16).reshape(-1, SAMPLES), np.array(classes), np.array(blocks)
+
+    cell, texts = None, []
+    for batch in batches:
+        for key, low, high, *text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if (key, low, high) != cell:
+                if texts:
+                    yield arrays()
+                cell, texts = (key, low, high), []
+            texts.append(text)
+    if texts:
+        yield arrays()
+
+
+def _block(texts: str):
+    """A block for the row, and the number of blocks, in a bucket with so many texts."""
+    count = F.ceil(F.col(texts) / LARGE_BUCKET).cast("int")
+    return F.pmod(F.xxhash64("key", "row"), F.greatest(count, F.lit(1))).cast("int"), count
+
+
+def _large_buckets(signed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(key, center, own, inner, outer)`` of the large buckets: the central text, its class, and how many texts are in
+    that class and outside it. There are few such buckets, so their keys are sent to every task."""
+
+    def central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, rows, samples, classes, _ in _cells(batches):
+            majority = np.partition(samples, len(samples) // 2, axis=0)[len(samples) // 2]
+            i = _central(samples)
+            yield pa.RecordBatch.from_pylist([{"key": key, "score": int((samples[i] == majority).sum()), "center": rows[i], "own": int(classes[i])}])
+
+    large = signed.select("row", "samples", "class", F.explode("keys").alias("key")).join(
+        F.broadcast(sizes.filter(F.col("texts") > LARGE_BUCKET)), "key")
+    block = _block("texts")[0]
+    centers = _dealt(large.select("*", block.alias("block"), block.alias("low"), block.alias("high"))).mapInArrow(
+        central, "key long, score long, center long, own long")
+    best = centers.groupBy("key").agg(F.max(F.struct("score", "center", "own")).alias("best")).select("key", "best.center", "best.own")
+    best = stored(signed.sparkSession, best, "central-texts")
+    inside = F.col("class") == F.col("own")
+    return signed.select("class", F.explode("keys").alias("key")).join(F.broadcast(best), "key").groupBy("key", "center", "own").agg(
+        F.count_if(inside).alias("inner"), F.count_if(~inside).alias("outer"))
+
+
+def _candidates(signed: DataFrame, choose, every: bool) -> DataFrame:
     """``signed(row, keys, samples, class)`` -> distinct pairs (a, b) that ``choose`` picks among the texts that share a
-    band and aren't all in one class."""
+    band and aren't all in one class. In a large bucket, each block outside the central text's class meets that class,
+    and with ``every`` also each other block."""
+    spark = signed.sparkSession
     banded = signed.select("row", "class", F.explode("keys").alias("key"))
     sizes = banded.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
-    members = banded.select("row", "key").join(sizes.filter("low <> high").select("key", "texts"), "key").join(signed, "row")
-    others = F.transform(F.slice("keys", 1, DIVISIONS), lambda other: F.xxhash64("key", other))
-    placed = members.select("row", "samples", "class", F.explode(
-        F.when(F.col("texts") > LARGE_BUCKET, others).otherwise(F.array("key"))).alias("bucket"))
+    sizes = stored(spark, sizes.filter("low <> high").select("key", "texts"), "buckets")
+    large = stored(spark, _large_buckets(signed, sizes), "large-buckets")
+    members = banded.join(sizes.join(F.broadcast(large), "key", "left"), "key")
+
+    (inner, inners), (outer, outers) = _block("inner"), _block("outer")
+    inside = F.col("class") == F.col("own")
+    block = F.when(F.col("own").isNull(), 0).when(inside, inner).otherwise(inners + outer)
+    met = F.when(F.col("own").isNull(), F.array(F.lit(0))).when(inside, F.sequence(inners, inners + outers - 1)).otherwise(
+        F.sequence(F.lit(0), (inners + outers if every else inners) - 1))
+    placed = members.select("row", "key", block.alias("block"), F.explode(met).alias("other")).select(
+        "row", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, rows, samples, classes = None, [], [], []
-
-        def pairs() -> Iterator[pa.RecordBatch]:
-            if len(rows) > 1:
-                table = np.frombuffer(b"".join(samples), np.uint16).reshape(-1, SAMPLES)
-                found = [(rows[i], rows[j]) for i, j in choose(table, np.array(classes))]
-                if found:
-                    a, b = zip(*found, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-        for batch in batches:
-            for key, row, sample, group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if key != bucket:
-                    yield from pairs()
-                    bucket, rows, samples, classes = key, [], [], []
-                rows.append(row)
-                samples.append(sample)
-                classes.append(group)
-        yield from pairs()
+        for _, rows, samples, classes, blocks in _cells(batches):
+            found = [(rows[i], rows[j]) for i, j in choose(samples, classes, blocks)] if len(rows) > 1 else []
+            if found:
+                a, b = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    ordered = placed.select("bucket", "row", "samples", "class").repartition("bucket").sortWithinPartitions("bucket", "row")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
+    return _dealt(placed.join(signed.select("row", "samples", "class"), "row")).mapInArrow(compare, "a long, b long").distinct()
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, frequencies, similarity: float) -> DataFrame:
@@ -249,10 +300,10 @@ def near_copy_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
     copies = signed.select("row", "digest").join(firsts, "digest").select("row", "first")
     texts = signed.select("row", "keys", "samples").join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
 
-    links = _verified(rows, stored(spark, _candidates(texts.withColumn("class", F.col("row")), _best_pairs), "pairs"), frequencies, similarity)
+    links = _verified(rows, stored(spark, _candidates(texts.withColumn("class", F.col("row")), _best_pairs, False), "pairs"), frequencies, similarity)
     links = stored(spark, links, "links")
     classes = _classes(links)
-    open_pairs = _candidates(texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), _open_pairs)
+    open_pairs = _candidates(texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), _open_pairs, True)
     more = _verified(rows, stored(spark, open_pairs, "open-pairs"), frequencies, similarity)
     links = links.unionByName(stored(spark, more, "more-links")).dropDuplicates(["a", "b"])
 

@@ -78,6 +78,34 @@ def test_large_buckets_are_divided(spark, texts, monkeypatch):
     assert near_copies.drop_near_copies(docs).count() == want
 
 
+def one_bucket(spark, shared):
+    """Signatures made up for the test: 60 texts that share the keys of some bands; the texts 3 and 41 are near copies."""
+    rng = np.random.default_rng(6)
+    samples = rng.integers(0, 2**16, (60, near_copies.SAMPLES)).astype(np.uint16)
+    samples[41] = samples[3]
+    rows = [(i, [band if band in shared else 1000 * (i + 1) + band for band in range(near_copies.BANDS)], bytearray(samples[i].tobytes()), i)
+            for i in range(60)]
+    return spark.createDataFrame(rows, "row long, keys array<long>, samples binary, class long")
+
+
+@pytest.mark.parametrize("band", [0, 12, 23])
+def test_texts_of_a_large_bucket_meet_by_any_band(spark, monkeypatch, band):
+    monkeypatch.setattr(near_copies, "LARGE_BUCKET", 5)
+    pairs = near_copies._candidates(one_bucket(spark, {band}), near_copies._open_pairs, True).collect()
+    assert [tuple(pair) for pair in pairs] == [(3, 41)]
+
+
+@pytest.mark.parametrize("every", [False, True])
+def test_no_task_compares_a_whole_large_bucket(spark, monkeypatch, every):
+    monkeypatch.setattr(near_copies, "LARGE_BUCKET", 5)
+
+    def sizes(samples, classes, blocks):
+        assert len(samples) < 40
+        yield 0, 1
+
+    assert near_copies._candidates(one_bucket(spark, set(range(near_copies.BANDS))), sizes, every).count() > 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (2, "...", 3), (3, "!!!", 4), (4, "two words", 5), (5, "Two words!", 6),
                                   (6, "w " * 200_000, 7), (6, "w " * 200_000, 7)], "doc_id long, text string, row int")
