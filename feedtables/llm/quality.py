@@ -65,6 +65,8 @@ class Discriminant:
     centre: np.ndarray
     scale: np.ndarray
     classes: list[tuple[np.ndarray, np.ndarray, float]]
+    #: Labelled rows that it was learned from.
+    learned: int
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Probability of the good class for each row of statistics."""
@@ -101,7 +103,7 @@ def fit(measured: DataFrame, label: str, statistics: str = "statistics", shrinka
     for k in (0, 1):
         covariance = (1 - shrinkage) * own[k] + shrinkage * common + RIDGE * np.eye(p)
         classes.append(((means[k] - centre) / scale, np.linalg.cholesky(covariance), float(np.log((count[k] + 0.5) / (n + 1)))))
-    return Discriminant(centre, scale, classes)
+    return Discriminant(centre, scale, classes, int(count.sum()))
 
 
 def score(measured: DataFrame, model: Discriminant, statistics: str = "statistics", name: str = "score") -> DataFrame:
@@ -141,11 +143,13 @@ def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_report(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
     """The rows of ``docs``, unchanged, whose score is ``least`` or more. Learns from all labels outside the
-    held-out quarter; without labels every document scores the same and stays."""
+    held-out quarter; without labels nothing is known to be poor, and every document stays."""
     columns = docs.columns
     measured = measure(docs, statistics="_statistics")
     known = measure(docs.select("doc_id", "text"), statistics="_statistics").drop("text")
     model = fit(known.filter(~held_out("doc_id")).join(one_label(labels), "doc_id"), "quality", "_statistics")
+    if not model.learned:
+        return docs
     return score(measured, model, "_statistics", "_score").filter(F.col("_score") >= least).select(*columns)

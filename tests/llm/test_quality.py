@@ -47,3 +47,11 @@ def test_odd_rows(spark):
     kept = quality.keep_good(docs, none)
     assert kept.columns == docs.columns and kept.count() == 4
     assert quality.quality_report(docs.limit(0), one).collect() == []
+
+
+def test_documents_that_count_as_poor_are_dropped(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one text"), (2, "another text"), (4, "a third text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)], "doc_id long, quality int")
+    assert quality.keep_good(docs, labels.limit(0)).count() == 3
+    monkeypatch.setattr(quality, "score", lambda measured, model, statistics, name: measured.withColumn(name, F.lit(0.6)))
+    assert quality.keep_good(docs, labels).count() == 0
