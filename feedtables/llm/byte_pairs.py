@@ -16,20 +16,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtables.llm.common import filled
+from feedtables.llm.letters import splitter
 from feedtables.sources.tables import read_table
 
 #: Splits a text into the words that are encoded separately (the pattern published with the rank files).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded words that a Python worker keeps (about 120 MB); beyond it, it starts anew.
-KEPT_WORDS = 800_000
-#: Code points of text whose identifiers are handed back at once.
-CHUNK_CHARS = 4_000_000
+#: Encoded words that a task keeps (about 80 MB); beyond it, it starts anew.
+KEPT_WORDS = 250_000
+#: Code points of text whose identifiers are handed back at once. New words of a chunk take about 40 MB at this size.
+CHUNK_CHARS = 1_000_000
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
@@ -102,7 +102,7 @@ class Encoder:
         self.tokens = np.full(max(self.ranks.values(), default=-1) + 2, b"", object)     # the last place is no token
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -164,6 +164,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
                 found = encoder.encode(chunk)
                 starts = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
                 yield pa.ListArray.from_arrays(starts, np.concatenate(found))
+        encoder.known = {}                     # the worker lives on and would hold them while it waits
 
     return docs.withColumn(ids, encoded(filled(text)))
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import normalizers
 
 from feedtables.llm.common import filled
+from feedtables.llm.letters import splitter
 from feedtables.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Counted words that a Python worker keeps (about 80 MB); beyond it, it starts anew.
-KEPT_WORDS = 800_000
+#: Counted words that a task keeps (about 50 MB); beyond it, it starts anew.
+KEPT_WORDS = 400_000
 
 
 def count_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -68,7 +69,7 @@ class Counter:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.end = model["end_of_word_suffix"]
         self.letters = byte_letters()
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.words = splitter(split["pattern"]["Regex"])
         # whole strings that are one token wherever they stand in a text
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]))
         self.normalize = normalizers.Sequence([
@@ -114,6 +115,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, text: str = "text", coun
         counter = _counter(vocabulary.value)
         for batch in batches:
             yield pa.array([counter.count(text.as_py() or "") for text in batch], pa.int64())
+        counter.known = {}                     # the worker lives on and would hold them while it waits
 
     return docs.withColumn(count, counted(filled(text)))
 

@@ -20,6 +20,7 @@ VOCABULARY_FILE = os.path.join(FOLDER, token_counts.VOCABULARY_FILE)
 TEXTS = [
     None, "", " ", "   \n\n  x", "Hello world, it's 2024!", "aaaaaaaaaaaaaaaaaaaaaaaaaaa", "ΑΣ ΟΔΟΣ İstanbul ẞ", "é é ﬁ",
     "<|endoftext|> and <|startoftext|>x<|endoftext|>", "<|ENDOFTEXT|>", "日本語のテキスト 🙂🙂👩‍👩‍👧", "\x00\x01\t\r\n", "tab\tand nbsp em",
+    "letters of a newer Unicode version \u0558a \ua7ceb 1\U00011de0",
     "l'été n'est we'll I'D", "x" * 3000, "word " * 2000, "Hello world, it's 2024!"]
 
 
