@@ -26,8 +26,8 @@ from feedtables.sources.tables import read_table
 #: Splits a text into the words that are encoded separately (the pattern published with the rank files).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded words that a task keeps (about 80 MB); beyond it, it starts anew.
-KEPT_WORDS = 250_000
+#: Encoded words that a task keeps (about 150 MB); beyond it, it starts anew.
+KEPT_WORDS = 500_000
 #: Code points of text whose identifiers are handed back at once. New words of a chunk take about 40 MB at this size.
 CHUNK_CHARS = 1_000_000
 
