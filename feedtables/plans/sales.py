@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedtables.functions import columns as C
 from feedtables.functions import labels as L
-from feedtables.operators.latest import latest_per_key, newest_by_transaction
+from feedtables.operators.latest import newest_by_transaction
 from feedtables.operators.merge import reject_null_keys
 from feedtables.operators.nested import flatten_wide, prune_nested
 from feedtables.operators.relational import lookup_code
@@ -99,10 +99,10 @@ def history_rows(purchases: DataFrame) -> DataFrame:
 def sales_history(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(history, quarantine): the newest extract of each transaction typed as the history table, and the
     extract rows whose transaction is NULL, which never enter the table."""
-    rows = history_rows(purchases)
-    good, bad = reject_null_keys(rows, ["purchase_transaction"])
-    table = latest_per_key(good, ["purchase_transaction"], ORDER).select(*HISTORY_COLUMNS)
-    return table, bad
+    good, bad = reject_null_keys(with_transaction(purchases), ["transaction"])
+    # extracts tied on the ordering: the greatest row as stored wins, so it is chosen before anything is typed
+    newest = newest_by_transaction(good).select(*purchases.columns)
+    return history_rows(newest).select(*HISTORY_COLUMNS), history_rows(bad)
 
 
 # --- E2: yearly summary ------------------------------------------------------------------------------
@@ -143,10 +143,8 @@ def payment_labels(purchases: DataFrame) -> DataFrame:
 def second_participant_country(participant_lists: DataFrame) -> DataFrame:
     """Newest participant list per transaction and the address country of its second entry (by position,
     whatever the role)."""
-    lists = participant_lists.select("transaction", "fetched_at", "request_status",
-                                     F.col("users.user.address.country").alias("countries"))
-    newest = newest_by_transaction(lists)
-    return newest.select("transaction", F.get("countries", 1).alias("users_2_user_address_country"))
+    newest = newest_by_transaction(participant_lists)
+    return newest.select("transaction", F.get("users", 1)["user"]["address"]["country"].alias("users_2_user_address_country"))
 
 
 def buyer_country_codes(participant_lists: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -157,9 +155,14 @@ def buyer_country_codes(participant_lists: DataFrame, country_codes: DataFrame)
 # --- E5: price details -------------------------------------------------------------------------------
 
 def sales_price_details(price_details: DataFrame, commission_lists: DataFrame) -> DataFrame:
-    """Newest price details full-outer-joined to the newest commission list on transaction and product
+    """The price table from the newest price details and the newest commission list of each transaction."""
+    return price_table(newest_by_transaction(price_details), newest_by_transaction(commission_lists))
+
+
+def price_table(price_details: DataFrame, commission_lists: DataFrame) -> DataFrame:
+    """Price details full-outer-joined to commission lists (one row per transaction each) on transaction and product
     (NULLs never match), with base and total converted at the commission list's payout rate."""
-    prices = newest_by_transaction(price_details).select(
+    prices = price_details.select(
         F.lit(True).alias("p_present"),
         F.col("transaction").alias("p_transaction"), F.col("product.id").alias("p_product_id"),
         F.col("product.name").alias("p_product_name"), F.col("request_status").alias("p_status"),
@@ -167,7 +170,7 @@ def sales_price_details(price_details: DataFrame, commission_lists: DataFrame) -
         "real_conversion_rate",
         *[F.col(f"{part}.{f}").alias(f"{part}_{f}") for part in ("base", "total", "fee", "vat")
           for f in ("value", "currency_code")])
-    comms = newest_by_transaction(commission_lists).select(
+    comms = commission_lists.select(
         F.col("transaction").alias("c_transaction"), F.col("product.id").alias("c_product_id"),
         F.col("product.name").alias("c_product_name"), F.col("request_status").alias("c_status"),
         "exchange_rate_currency_payout",
@@ -224,24 +227,15 @@ def sales_report(purchases: DataFrame, participant_lists: DataFrame, commission_
         "purchase_tracking_source", "buyer_email", "product_name", "purchase_payment_installments_number",
         "purchase_recurrency_number", "purchase_order_date", "purchase_warranty_expire_date",
         "purchase_platform_fee_percentage", "purchase_platform_fee_total")
-    people = participant_lists.select(
-        "transaction", "fetched_at", "request_status",
-        F.transform("users", lambda u: F.struct(u["user"]["name"].alias("name"),
-                                                u["user"]["address"]["city"].alias("city"),
-                                                u["user"]["address"]["state"].alias("state"),
-                                                u["user"]["address"]["country"].alias("country"))).alias("users"))
-    users = newest_by_transaction(people).select(
+    users = newest_by_transaction(participant_lists).select(
         "transaction",
-        F.get("users", 0)["name"].alias("users_1_user_name"),
-        F.get("users", 1)["name"].alias("users_2_user_name"),
-        F.get("users", 1)["city"].alias("users_2_user_address_city"),
-        F.get("users", 1)["state"].alias("users_2_user_address_state"),
-        F.get("users", 1)["country"].alias("users_2_user_address_country"))
+        F.get("users", 0)["user"]["name"].alias("users_1_user_name"),
+        F.get("users", 1)["user"]["name"].alias("users_2_user_name"),
+        *[F.get("users", 1)["user"]["address"][f].alias(f"users_2_user_address_{f}") for f in ("city", "state", "country")])
     split = C.commission_split("commissions", main_email)
     comms = newest_by_transaction(commission_lists).select(
         "transaction", "exchange_rate_currency_payout", *[v.alias(k) for k, v in split.items()])
-    prices = newest_by_transaction(price_details.select("transaction", "fetched_at", "request_status", "base",
-                                                        "total")).select(
+    prices = newest_by_transaction(price_details).select(
         "transaction", F.col("base.currency_code").alias("base_currency_code"),
         F.col("base.value").alias("base_value"), F.col("total.value").alias("total_value"))
     j = hist.join(users, "transaction").join(comms, "transaction").join(prices, "transaction")

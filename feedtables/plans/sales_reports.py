@@ -15,7 +15,8 @@ from feedtables.functions import labels as L
 from feedtables.operators.latest import newest_by_transaction
 from feedtables.operators.nested import flatten_wide, nest_slots
 from feedtables.operators.relational import lookup_code, top_k_per_group
-from feedtables.plans.sales import current_sales, is_paid, paid_current_sales, with_transaction
+from feedtables.plans.sales import (current_sales, is_paid, paid_current_sales, second_participant_country,
+                                   with_transaction)
 from feedtables.session import use_utc
 from feedtables.sources.tables import read_table
 
@@ -137,11 +138,8 @@ def coupon_usage(price_details: DataFrame) -> DataFrame:
 
 def country_revenue(purchases: DataFrame, participant_lists: DataFrame, country_codes: DataFrame) -> DataFrame:
     paid = paid_current_sales(purchases, ["purchase.price"])
-    lists = participant_lists.select("transaction", "fetched_at", "request_status",
-                                     F.col("users.user.address.country").alias("countries"))
-    countries = newest_by_transaction(lists).select("transaction", F.get("countries", 1).alias("country"))
-    j = paid.join(countries, "transaction", "left")
-    j = lookup_code(j, "country", country_codes, "country_code")
+    j = paid.join(second_participant_country(participant_lists), "transaction", "left")
+    j = lookup_code(j, "users_2_user_address_country", country_codes, "country_code")
     return (j.groupBy("country_code", F.col("purchase.price.currency_code").alias("currency_code"))
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("purchase.price.value").alias("gross")))
 

@@ -71,8 +71,12 @@ def content_rows(items: DataFrame, details: DataFrame, key: str = "unique_identi
     """Newest listing per account and ``key`` with its newest metrics, image URL and parsed time."""
     listed = items.withColumn("unique_identifier", C.composite_key("timestamp", "id"))
     newest = latest_per_key(listed, ["account_id", key], ["fetched_at"])
-    metrics = latest_media_metrics(details).drop("fetched_at")
-    j = newest.join(metrics, newest["id"] == metrics["media_id"], "left")
+    return content_table(newest, latest_media_metrics(details))
+
+
+def content_table(listings: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Listings (one row per item) with the metrics of their media, image URL and parsed time."""
+    j = listings.join(metrics.drop("fetched_at"), listings["id"] == metrics["media_id"], "left")
     return j.select(
         "account_id", "unique_identifier", "id", "content_type", "media_type", "permalink",
         C.first_non_empty("thumbnail_url", "media_url").alias("image_url"), "thumbnail_url", "media_url",
@@ -234,7 +238,11 @@ def audience_rows(breakdowns: DataFrame, hour: int = 7) -> DataFrame:
 
 
 def social_demographics(breakdowns: DataFrame, hour: int = 7) -> DataFrame:
-    rows = audience_rows(breakdowns, hour)
+    return audience_table(audience_rows(breakdowns, hour))
+
+
+def audience_table(rows: DataFrame) -> DataFrame:
+    """One row per label, which fills the column of its dimension."""
     uid = C.composite_key(C.iso_text("date"), "dimension", "label")
     return rows.select(
         "account_id", uid.alias("unique_identifier"), "date",

@@ -1,7 +1,26 @@
--- each extract typed as a history row; the newest per transaction wins, and extracts tied in full are
--- settled like the job: the greatest typed row, column by column in table order, NULL lowest
-WITH typed AS (
-  SELECT c.purchase.transaction AS purchase_transaction, request_status AS purchase_status,
+-- the newest extract of each transaction, typed as a history row; of extracts tied in full the greatest row as
+-- stored wins: field by field in stored order, NULL lowest
+WITH newest AS (
+  SELECT * FROM (SELECT c.*, row_number() OVER (PARTITION BY c.purchase.transaction ORDER BY fetched_at DESC,
+      request_status DESC NULLS LAST, c.purchase.status DESC NULLS LAST, c.purchase.commission_as DESC NULLS LAST,
+      c.purchase.is_subscription DESC NULLS LAST, c.purchase.recurrency_number DESC NULLS LAST,
+      c.purchase.order_date DESC NULLS LAST, c.purchase.approved_date DESC NULLS LAST,
+      c.purchase.warranty_expire_date DESC NULLS LAST,
+      c.purchase.payment IS NOT NULL DESC, c.purchase.payment.method DESC NULLS LAST, c.purchase.payment.type DESC NULLS LAST,
+      c.purchase.payment.installments_number DESC NULLS LAST,
+      c.purchase.price IS NOT NULL DESC, c.purchase.price.value DESC NULLS LAST, c.purchase.price.currency_code DESC NULLS LAST,
+      c.purchase.platform_fee IS NOT NULL DESC, c.purchase.platform_fee.currency_code DESC NULLS LAST,
+      c.purchase.platform_fee.base DESC NULLS LAST, c.purchase.platform_fee.total DESC NULLS LAST,
+      c.purchase.platform_fee.percentage DESC NULLS LAST, c.purchase.platform_fee.fixed DESC NULLS LAST,
+      c.purchase.tracking IS NOT NULL DESC, c.purchase.tracking.source DESC NULLS LAST,
+      c.purchase.tracking.source_sck DESC NULLS LAST, c.purchase.tracking.external_code DESC NULLS LAST,
+      c.purchase.offer IS NOT NULL DESC, c.purchase.offer.code DESC NULLS LAST, c.purchase.offer.payment_mode DESC NULLS LAST,
+      c.buyer.name DESC NULLS LAST, c.buyer.email DESC NULLS LAST, c.buyer.ucode DESC NULLS LAST,
+      c.producer.name DESC NULLS LAST, c.producer.ucode DESC NULLS LAST, c.product.id DESC NULLS LAST,
+      c.product.name DESC NULLS LAST) AS rn
+    FROM purchases c WHERE c.purchase.transaction IS NOT NULL) WHERE rn = 1)
+
+SELECT c.purchase.transaction AS purchase_transaction, request_status AS purchase_status,
     c.purchase.commission_as AS purchase_commission_as,
     coalesce(c.purchase.is_subscription, false) AS purchase_is_subscription,
     c.purchase.recurrency_number AS purchase_recurrency_number,
@@ -20,23 +39,5 @@ WITH typed AS (
     c.purchase.offer.code AS purchase_offer_code, c.purchase.offer.payment_mode AS purchase_offer_payment_mode,
     c.buyer.name AS buyer_name, c.buyer.email AS buyer_email, c.buyer.ucode AS buyer_ucode,
     c.producer.name AS producer_name, c.producer.ucode AS producer_ucode,
-    c.product.id AS product_id, c.product.name AS product_name, fetched_at
-  FROM purchases c WHERE c.purchase.transaction IS NOT NULL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY purchase_transaction ORDER BY fetched_at DESC,
-      purchase_status DESC NULLS LAST, purchase_commission_as DESC NULLS LAST,
-      purchase_is_subscription DESC NULLS LAST, purchase_recurrency_number DESC NULLS LAST,
-      purchase_order_date DESC NULLS LAST, purchase_approved_date DESC NULLS LAST,
-      purchase_warranty_expire_date DESC NULLS LAST, purchase_payment_method DESC NULLS LAST,
-      purchase_payment_type DESC NULLS LAST, purchase_payment_installments_number DESC NULLS LAST,
-      purchase_price_value DESC NULLS LAST, purchase_price_currency_code DESC NULLS LAST,
-      purchase_platform_fee_currency_code DESC NULLS LAST, purchase_platform_fee_base DESC NULLS LAST,
-      purchase_platform_fee_total DESC NULLS LAST, purchase_platform_fee_percentage DESC NULLS LAST,
-      purchase_platform_fee_fixed DESC NULLS LAST, purchase_tracking_source DESC NULLS LAST,
-      purchase_tracking_source_sck DESC NULLS LAST, purchase_tracking_external_code DESC NULLS LAST,
-      purchase_offer_code DESC NULLS LAST, purchase_offer_payment_mode DESC NULLS LAST,
-      buyer_name DESC NULLS LAST, buyer_email DESC NULLS LAST, buyer_ucode DESC NULLS LAST,
-      producer_name DESC NULLS LAST, producer_ucode DESC NULLS LAST, product_id DESC NULLS LAST,
-      product_name DESC NULLS LAST) AS rn
-  FROM typed)
-SELECT * EXCLUDE (fetched_at, rn) FROM ranked WHERE rn = 1
+    c.product.id AS product_id, c.product.name AS product_name
+FROM newest c

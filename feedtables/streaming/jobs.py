@@ -107,14 +107,6 @@ def social_account_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- social content ------------------------------------------------------------------------------------
 
-def content_table(listings: DataFrame, metrics: DataFrame) -> DataFrame:
-    j = listings.join(metrics.drop("fetched_at"), listings["id"] == metrics["media_id"], "left")
-    return j.select(
-        "account_id", "unique_identifier", "id", "content_type", "media_type", "permalink",
-        social.C.first_non_empty("thumbnail_url", "media_url").alias("image_url"), "thumbnail_url", "media_url",
-        "caption", social.C.iso_instant("timestamp").alias("date"), *social.MEDIA_METRICS)
-
-
 def start_social_content(spark: SparkSession, items_landing: str, items_schema: StructType,
                          details_landing: str, details_schema: StructType, state: str,
                          checkpoint: str, max_files: int | None = None,
@@ -144,7 +136,7 @@ def start_social_content(spark: SparkSession, items_landing: str, items_schema:
         met = merge_metrics(metrics.current(), batch.filter(F.col("__kind") == "metrics").select(*metric_cols))
         listings.commit(lst, batch_id)
         metrics.commit(met, batch_id)
-        tables["content"].commit(content_table(listings.current(), metrics.current()), batch_id)
+        tables["content"].commit(social.content_table(listings.current(), metrics.current()), batch_id)
 
     writer = tagged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
