@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -109,15 +109,19 @@ def next_token(doc: dict, paging: str) -> str | None:
     return None
 
 
-def follow_pages(transport, key: str, paging: str) -> Iterator[tuple[int, str]]:
-    """Every page of one slice, in order. A page chain is sequential; a token seen twice is an error."""
+def follow_pages(transport, key: str, paging: str, within: str = "", records_field: str | None = None) -> Iterator[tuple[int, str]]:
+    """Every page of one slice, in order. A page chain is sequential; a token seen twice is an error, and so is a page
+    without a list of records where ``records_field`` names it. ``within`` precedes the page in each request."""
     token, page, seen = None, 0, set()
     while True:
-        resp = transport.get(key, f"page-{token or 'start'}")
+        resp = transport.get(key, f"{within}page-{token or 'start'}")
         if not resp.ok:
             raise RuntimeError(f"page {page} of {key!r} failed: {resp.error or resp.status}")
+        doc = json.loads(resp.body)
+        if records_field is not None and not isinstance(doc.get(records_field), list):
+            raise RuntimeError(f"page {page} of {key!r} has no list {records_field!r}")
         yield page, resp.body
-        token = next_token(json.loads(resp.body), paging)
+        token = next_token(doc, paging)
         if not token:
             return
         if token in seen:
@@ -163,6 +167,66 @@ def paged_scan(spark: SparkSession, slices: list[str], paging: str, **transport_
             .options(**transport_options).load())
 
 
+def land_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Request the pages once, store them in the new folder ``path`` and read them from there. A scan that fails leaves no
+    finished folder, so earlier extracts stay in use."""
+    pages.write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
+
+
+# --- time windows ----------------------------------------------------------------------------------------
+
+def month_windows(slices: DataFrame, since: str, until: str) -> DataFrame:
+    """``slices(slice)`` times the calendar months from ``since`` up to, not including, ``until`` (UTC days):
+    ``(slice, window_start, window_end)``."""
+    first, end = (F.lit(f"{day} 00:00:00+00:00").cast("timestamp") for day in (since, until))
+    months = F.sequence(first, end - F.expr("INTERVAL 1 MICROSECOND"), F.expr("INTERVAL 1 MONTH"))
+    starts = slices.select("slice", F.explode(months).alias("window_start"))
+    return starts.withColumn("window_end", F.least(F.col("window_start") + F.expr("INTERVAL 1 MONTH"), end))
+
+
+def window_request(start: Column, end: Column) -> Column:
+    """The part of a request that limits it to a window, in epoch milliseconds. The last one named lies before ``end``,
+    so a record on the edge of two windows belongs to the later one only. Without ``end`` the window is open."""
+    last = F.coalesce((F.unix_millis(end) - 1).cast("string"), F.lit(""))
+    return F.concat(F.lit("from="), F.unix_millis(start).cast("string"), F.lit("&to="), last, F.lit("&"))
+
+
+class Paced:
+    """A transport that waits so that its requests start at least ``pause`` seconds apart."""
+
+    def __init__(self, transport, pause: float):
+        self.transport, self.pause, self.free = transport, pause, 0.0
+
+    def get(self, key: str, request: str) -> Response:
+        time.sleep(max(0.0, self.free - time.monotonic()))
+        self.free = time.monotonic() + self.pause
+        return self.transport.get(key, request)
+
+
+WINDOW_PAGE_SCHEMA = "slice string, window_start timestamp, page int, body string"
+
+
+def window_scan(windows: DataFrame, transport, paging: str, records_field: str, readers: int, per_second: float) -> DataFrame:
+    """All pages of every window: ``(slice, window_start, page, body)``.
+
+    ``windows(slice, window_start, window_end)`` may hold any number of slices; a large slice is read by many tasks, one
+    for each window. ``readers`` tasks share ``per_second`` requests a second. Any failed page, or one without a list in
+    ``records_field``, fails the scan. Store the result with :func:`land_pages`, so that each page is requested once.
+    """
+    def read(batches):
+        import pandas as pd
+
+        paced = Paced(transport, readers / per_second)
+        for batch in batches:
+            for key, start, within in zip(batch["slice"], batch["window_start"], batch["within"]):
+                for page, body in follow_pages(paced, key, paging, within, records_field):
+                    yield pd.DataFrame({"slice": [key], "window_start": [start], "page": [page], "body": [body]})
+
+    asked = windows.select("slice", "window_start", window_request(F.col("window_start"), F.col("window_end")).alias("within"))
+    return asked.repartition(readers, "slice", "window_start").mapInPandas(read, WINDOW_PAGE_SCHEMA)
+
+
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
@@ -186,32 +250,78 @@ def unwrap_pages(pages: DataFrame, records_field: str, record_schema: T.StructTy
 REPORT_DONE, REPORT_FAILED = "Job Completed", ("Job Failed", "Job Skipped")
 
 
-def report_scan(keys: DataFrame, key_col: str, concurrency: int, poll_seconds: float = 0.1,
-                **transport_options) -> DataFrame:
-    """For each key: submit a report, poll until it completes, then read its pages (cursor paging).
-    A failed or skipped report fails the whole scan. ``concurrency`` partitions bound the reports in
-    flight. Rows: ``(slice, page, body)`` with the key as slice."""
-    options = dict(transport_options)
+class ReportIds:
+    """Ids of submitted reports, one small file for each key in a folder that all tasks reach."""
 
+    def __init__(self, folder: str):
+        from pyarrow import fs as pafs
+
+        self.filesystem, self.folder = pafs.FileSystem.from_uri(folder)
+        self.filesystem.create_dir(self.folder)
+
+    def _path(self, key: str) -> str:
+        return f"{self.folder}/{escape_path_name(key)}"
+
+    def get(self, key: str) -> str | None:
+        try:
+            with self.filesystem.open_input_stream(self._path(key)) as f:
+                return f.read().decode() or None
+        except FileNotFoundError:
+            return None
+
+    def put(self, key: str, report_id: str) -> None:
+        with self.filesystem.open_output_stream(self._path(key)) as f:
+            f.write(report_id.encode())
+
+
+def wait_for_reports(keys: list[str], transport, ids: ReportIds, poll_seconds: float, deadline_seconds: float) -> Iterator[str]:
+    """Submit the report of each key that has none yet, then yield the keys as their reports end. Raises when a report
+    isn't accepted, fails, is skipped or hasn't ended by the deadline, and when its status can't be read."""
+    waiting = []
+    for key in keys:
+        if ids.get(key) is None:
+            submitted = transport.get(key, "submit")
+            if not submitted.ok:
+                raise RuntimeError(f"report for {key!r} was not accepted: {submitted.error or submitted.status}")
+            ids.put(key, json.loads(submitted.body)["report_run_id"])
+        waiting.append(key)
+    deadline = time.monotonic() + deadline_seconds
+    while waiting:
+        still = []
+        for key in waiting:
+            answer = transport.get(key, "status")
+            if not answer.ok:
+                raise RuntimeError(f"status of the report for {key!r} can't be read: {answer.error or answer.status}")
+            status = json.loads(answer.body).get("async_status")
+            if status in REPORT_FAILED:
+                raise RuntimeError(f"report for {key!r} ended with {status}")
+            if status == REPORT_DONE:
+                yield key
+            else:
+                still.append(key)
+        waiting = still
+        if waiting:
+            if time.monotonic() > deadline:
+                raise RuntimeError(f"{len(waiting)} reports haven't ended in time, among them {waiting[0]!r}")
+            time.sleep(poll_seconds)
+
+
+def report_scan(keys: DataFrame, key_col: str, concurrency: int, transport, ids_folder: str, poll_seconds: float = 0.1,
+                deadline_seconds: float = 3600.0) -> DataFrame:
+    """For each distinct key: submit a report, wait until it has ended, then read its pages (cursor paging).
+
+    Each id is stored in ``ids_folder`` as soon as its report is submitted, so a repeated task, or a new run with the same
+    folder, goes on with that report instead of submitting another. A failed, skipped or unanswered report fails the
+    scan. ``concurrency`` tasks wait at a time. Rows: ``(slice, page, body)`` with the key as slice.
+    """
     def run(batches):
         import pandas as pd
 
-        transport = transport_from(options)
-        for pdf in batches:
-            out = []
-            for key in pdf[key_col]:
-                submitted = transport.get(key, "submit")
-                if not submitted.ok:
-                    raise RuntimeError(f"report for {key!r} was not accepted: {submitted.error}")
-                while True:
-                    st = json.loads(transport.get(key, "status").body or "{}").get("async_status")
-                    if st == REPORT_DONE:
-                        break
-                    if st in REPORT_FAILED:
-                        raise RuntimeError(f"report for {key!r} ended with {st}")
-                    time.sleep(poll_seconds)
-                out.extend((key, page, body) for page, body in follow_pages(transport, key, "cursor"))
-            yield pd.DataFrame(out, columns=["slice", "page", "body"])
+        ids = ReportIds(ids_folder)
+        for batch in batches:
+            for key in wait_for_reports(list(batch[key_col]), transport, ids, poll_seconds, deadline_seconds):
+                for page, body in follow_pages(transport, key, "cursor"):
+                    yield pd.DataFrame({"slice": [key], "page": [page], "body": [body]})
 
     distinct = keys.select(F.col(key_col)).filter(F.col(key_col).isNotNull()).distinct()
     return distinct.repartition(concurrency).mapInPandas(run, PAGE_SCHEMA)
@@ -219,32 +329,43 @@ def report_scan(keys: DataFrame, key_col: str, concurrency: int, poll_seconds: f
 
 # --- per-key details ------------------------------------------------------------------------------------
 
-DETAIL_SCHEMA = "key string, attempt int, body string, error string"
+def fetch_per_key(keys: DataFrame, key_cols: Sequence[str], fatal: Column, transport, attempts: int = 5, open_requests: int = 8) -> DataFrame:
+    """One detail answer per distinct key, requested up to ``attempts`` times: ``(*key_cols, attempt, body, error)``.
 
+    The first of ``key_cols`` is the key that is asked for. A key whose requests all fail gets a row with ``error`` and no
+    body, unless ``fatal`` holds for it, which fails the scan. Each task keeps ``open_requests`` requests open at a time
+    and hands answers on as they come, so its memory doesn't grow with the number of keys.
+    """
+    names = list(key_cols)
 
-def fetch_per_key(keys: DataFrame, key_col: str, fatal_col: str, attempts: int = 5,
-                  **transport_options) -> DataFrame:
-    """One detail answer per distinct key, retried up to ``attempts`` times. A key that never succeeds is
-    skipped, unless its ``fatal_col`` is true, which fails the job. Rows: ``(key, attempt, body, error)``."""
-    options = dict(transport_options)
+    def ask(key: str, is_fatal: bool) -> tuple[int, str | None, str | None]:
+        for attempt in range(attempts):
+            answer = transport.get(key, f"attempt-{attempt}")
+            if answer.ok:
+                return attempt, answer.body, None
+        if is_fatal:
+            raise RuntimeError(f"details of {key!r} failed: {answer.error or answer.status}")
+        return attempts - 1, None, answer.error or str(answer.status)
 
     def run(batches):
+        from collections import deque
+        from concurrent.futures import ThreadPoolExecutor
+
         import pandas as pd
 
-        transport = transport_from(options)
-        for pdf in batches:
-            out = []
-            for key, fatal in zip(pdf[key_col], pdf[fatal_col]):
-                last = None
-                for attempt in range(attempts):
-                    last = transport.get(key, f"attempt-{attempt}")
-                    if last.ok:
-                        out.append((key, attempt, last.body, None))
-                        break
-                else:
-                    if fatal:
-                        raise RuntimeError(f"details of {key!r} failed: {last.error if last else 'no answer'}")
-            yield pd.DataFrame(out, columns=["key", "attempt", "body", "error"])
-
-    distinct = keys.groupBy(key_col).agg(F.max(F.col(fatal_col)).alias(fatal_col))
-    return distinct.mapInPandas(run, DETAIL_SCHEMA)
+        def row(values, answer):
+            return pd.DataFrame([[*values, *answer.result()]], columns=[*names, "attempt", "body", "error"])
+
+        with ThreadPoolExecutor(open_requests) as pool:
+            waiting = deque()
+            for batch in batches:
+                for *values, is_fatal in batch.itertuples(index=False, name=None):
+                    if len(waiting) >= open_requests:
+                        yield row(*waiting.popleft())
+                    waiting.append((values, pool.submit(ask, values[0], is_fatal)))
+            while waiting:
+                yield row(*waiting.popleft())
+
+    distinct = keys.groupBy(*names).agg(F.max(fatal).alias("fatal"))
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return distinct.mapInPandas(run, f"{schema}, attempt int, body string, error string")

@@ -1,8 +1,8 @@
 """The streaming jobs: each reads a landing folder of extract files as a stream and keeps its table current.
 
-Every ``start_*`` function returns the running query; ``*_result`` functions read the table (or the
-aggregate over it) as it stands after the last committed micro-batch. The table rules are the batch ones
-(``plans.sales``, ``plans.ads``, ``plans.social``); the streams reuse their row builders and merges.
+Every ``start_*`` function returns the running query; ``*_result`` functions read the table (or the aggregate over it)
+as it stands after the last micro-batch. The table rules are the batch ones (``plans.sales``, ``plans.ads``,
+``plans.social``); the streams keep records and type them when the table is read.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedtables.operators.merge import reject_null_keys
 from feedtables.plans import ads, sales, social
-from feedtables.streaming.upsert import (VersionedTable, merge_columns, merge_newest, read_state,
-                                         stream_upsert)
+from feedtables.streaming.upsert import keep_newest, keep_newest_values, read_newest, read_newest_values
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -28,58 +26,65 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 
 # --- sales history -----------------------------------------------------------------------------------
 
-def start_sales_history(spark: SparkSession, landing: str, schema: StructType, state: str, checkpoint: str,
+HISTORY_KEYS = ["transaction", "rejected"]
+
+
+def start_sales_history(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                         max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    rows = sales.history_rows(file_stream(spark, landing, schema, max_files))
-    return stream_upsert(rows, state, checkpoint, merge_newest(["purchase_transaction"], sales.ORDER),
-                         split=lambda b: reject_null_keys(b, ["purchase_transaction"]), trigger=trigger)
+    """Keeps the newest extract of each transaction. Extracts without a transaction are each kept under a key of
+    their own, apart from the history."""
+    rows = sales.with_transaction(file_stream(spark, landing, schema, max_files))
+    rejected = F.when(F.col("transaction").isNull(), F.xxhash64(*schema.names))
+    return keep_newest(rows.withColumn("rejected", rejected), HISTORY_KEYS, sales.ORDER, table, checkpoint, trigger)
+
 
+def sales_history_result(spark: SparkSession, table: str) -> DataFrame:
+    newest = read_newest(spark, table, HISTORY_KEYS, sales.ORDER).filter(F.col("transaction").isNotNull())
+    return sales.history_rows(newest).select(*sales.HISTORY_COLUMNS)
 
-def sales_history_result(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, state).select(*sales.HISTORY_COLUMNS)
+
+def rejected_sales(spark: SparkSession, table: str) -> DataFrame:
+    """The different extracts without a transaction that a history stream has met."""
+    return read_newest(spark, table, HISTORY_KEYS, sales.ORDER).filter(F.col("transaction").isNull()).drop(*HISTORY_KEYS)
 
 
 # --- sales status counts -----------------------------------------------------------------------------
 
-def start_sales_status(spark: SparkSession, landing: str, schema: StructType, state: str, checkpoint: str,
+def start_sales_status(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                        max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     rows = (sales.with_transaction(file_stream(spark, landing, schema, max_files))
-            .filter(F.col("transaction").isNotNull()).select("transaction", "fetched_at", "request_status"))
-    return stream_upsert(rows, state, checkpoint, merge_newest(["transaction"], sales.ORDER), trigger=trigger)
+            .filter(F.col("transaction").isNotNull()).select("transaction", *sales.ORDER))
+    return keep_newest(rows, ["transaction"], sales.ORDER, table, checkpoint, trigger)
 
 
-def sales_status_counts_result(spark: SparkSession, state: str) -> DataFrame:
-    return (read_state(spark, state).groupBy(F.col("request_status").alias("purchase_status"))
+def sales_status_counts_result(spark: SparkSession, table: str) -> DataFrame:
+    return (read_newest(spark, table, ["transaction"], sales.ORDER).groupBy(F.col("request_status").alias("purchase_status"))
             .agg(F.count(F.lit(1)).alias("sales")))
 
 
 # --- ads -----------------------------------------------------------------------------------------------
 
-def start_ad_performance(spark: SparkSession, landing: str, schema: StructType, state: str, checkpoint: str,
+def start_ad_performance(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                          max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     rows = ads.ad_performance_rows(file_stream(spark, landing, schema, max_files))
-    # the identifier ends with both day texts, so its 20th to 14th last characters are the start month
-    month = F.substring("unique_identifier", -20, 7)
-    return stream_upsert(rows, state, checkpoint, merge_newest(["unique_identifier"], ["fetched_at"]),
-                         trigger=trigger, part=month)
+    return keep_newest(rows, ["unique_identifier"], ["fetched_at"], table, checkpoint, trigger)
 
 
-def ad_performance_result(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, state).select(*ads.PERFORMANCE_COLUMNS)
+def ad_performance_result(spark: SparkSession, table: str) -> DataFrame:
+    return read_newest(spark, table, ["unique_identifier"], ["fetched_at"]).select(*ads.PERFORMANCE_COLUMNS)
 
 
-def start_ad_spend(spark: SparkSession, landing: str, schema: StructType, state: str, checkpoint: str,
+def start_ad_spend(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                    max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     raw = file_stream(spark, landing, schema, max_files)
     rows = raw.select("ad_id", "date_start", "fetched_at", "campaign_id",
                       F.col("spend").try_cast("decimal(18,4)").alias("spend"),
                       ads.action_count("actions", "lead").alias("leads"))
-    return stream_upsert(rows, state, checkpoint, merge_newest(["ad_id", "date_start"], ["fetched_at"]),
-                         trigger=trigger, part=F.substring("date_start", 1, 7))
+    return keep_newest(rows, ["ad_id", "date_start"], ["fetched_at"], table, checkpoint, trigger)
 
 
-def ad_spend_running_totals_result(spark: SparkSession, state: str) -> DataFrame:
-    return (read_state(spark, state).groupBy("campaign_id")
+def ad_spend_running_totals_result(spark: SparkSession, table: str) -> DataFrame:
+    return (read_newest(spark, table, ["ad_id", "date_start"], ["fetched_at"]).groupBy("campaign_id")
             .agg(F.sum("spend").alias("spend"), F.sum("leads").alias("leads"),
                  F.count(F.lit(1)).alias("ad_days")))
 
@@ -90,57 +95,38 @@ ACCOUNT_VALUES = [*social.ACCOUNT_METRICS, "followers_count"]
 
 
 def start_social_account(spark: SparkSession, metrics_landing: str, metrics_schema: StructType,
-                         followers_landing: str, followers_schema: StructType, state: str, checkpoint: str,
+                         followers_landing: str, followers_schema: StructType, table: str, checkpoint: str,
                          max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     metric_rows = social.account_metric_rows(file_stream(spark, metrics_landing, metrics_schema, max_files))
     follower_rows = social.follower_rows(file_stream(spark, followers_landing, followers_schema, max_files))
     rows = metric_rows.unionByName(follower_rows, allowMissingColumns=True)
     staged = rows.select("account_id", "date", *ACCOUNT_VALUES,
                          *[F.when(F.col(c).isNotNull(), F.col("fetched_at")).alias(f"{c}__at") for c in ACCOUNT_VALUES])
-    return stream_upsert(staged, state, checkpoint, merge_columns(["account_id", "date"], ACCOUNT_VALUES),
-                         trigger=trigger, part=F.date_format("date", "yyyy-MM"))
+    return keep_newest_values(staged, ["account_id", "date"], ACCOUNT_VALUES, table, checkpoint, trigger)
 
 
-def social_account_result(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, state).select(*social.ACCOUNT_COLUMNS)
+def social_account_result(spark: SparkSession, table: str) -> DataFrame:
+    return read_newest_values(spark, table, ["account_id", "date"], ACCOUNT_VALUES).select(*social.ACCOUNT_COLUMNS)
 
 
 # --- social content ------------------------------------------------------------------------------------
 
+CONTENT_KEYS = ["account_id", "unique_identifier", "media_id"]
+
+
 def start_social_content(spark: SparkSession, items_landing: str, items_schema: StructType,
-                         details_landing: str, details_schema: StructType, state: str,
-                         checkpoint: str, max_files: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """One query over listings and metric answers together. Each batch merges listings into the listing
-    state and usable answers into the metric state, then rebuilds the content table from both states: metrics
-    that land after their listing still reach the row, and a failed answer (never merged) cannot erase
-    stored metrics."""
+                         details_landing: str, details_schema: StructType, table: str, checkpoint: str,
+                         max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """One query over listings and metric answers: the newest listing of each item, and the newest usable answer of
+    each media (which has no account). They meet when the table is read, so metrics may land after their listing."""
     items = file_stream(spark, items_landing, items_schema, max_files).withColumn(
         "unique_identifier", social.C.composite_key("timestamp", "id"))
     answers = social.detail_metrics(file_stream(spark, details_landing, details_schema, max_files))
-    tagged = (items.withColumn("__kind", F.lit("listing"))
-              .unionByName(answers.withColumn("__kind", F.lit("metrics")), allowMissingColumns=True))
-    item_cols = [*items.columns]
-    metric_cols = [*answers.columns]
-    merge_listings = merge_newest(["account_id", "unique_identifier"], ["fetched_at"])
-    merge_metrics = merge_newest(["media_id"], ["fetched_at"])
-
-    tables: dict[str, VersionedTable] = {}
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if not tables:
-            tables.update({name: VersionedTable(s, f"{state}/{name}") for name in ("listings", "metrics", "content")})
-        listings, metrics = tables["listings"], tables["metrics"]
-        lst = merge_listings(listings.current(), batch.filter(F.col("__kind") == "listing").select(*item_cols))
-        met = merge_metrics(metrics.current(), batch.filter(F.col("__kind") == "metrics").select(*metric_cols))
-        listings.commit(lst, batch_id)
-        metrics.commit(met, batch_id)
-        tables["content"].commit(social.content_table(listings.current(), metrics.current()), batch_id)
-
-    writer = tagged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def social_content_result(spark: SparkSession, state: str) -> DataFrame:
-    return read_state(spark, f"{state}/content").select(*social.CONTENT_COLUMNS)
+    return keep_newest(items.unionByName(answers, allowMissingColumns=True), CONTENT_KEYS, ["fetched_at"], table, checkpoint, trigger)
+
+
+def social_content_result(spark: SparkSession, table: str) -> DataFrame:
+    newest = read_newest(spark, table, CONTENT_KEYS, ["fetched_at"])
+    listings = newest.filter(F.col("media_id").isNull()).drop("media_id", *social.MEDIA_METRICS)
+    metrics = newest.filter(F.col("media_id").isNotNull()).select("media_id", "fetched_at", *social.MEDIA_METRICS)
+    return social.content_table(listings, metrics).select(*social.CONTENT_COLUMNS)

@@ -1,142 +1,56 @@
-"""Keep a keyed table current from a stream of landed extract files.
+"""Keep the newest row of each key from a stream of landed extract files.
 
-Each micro-batch is merged into the stored state with an associative, idempotent merge (newest row per key,
-or newest non-NULL value per key and column, by the stored ordering columns). Hence:
+The newest rows are a streaming aggregation, so Spark's state store holds them and the query's checkpoint keeps them over
+restarts. After each micro-batch Spark hands on the keys whose newest row changed, and these rows are added to the
+table's folder. Reading the table takes the newest row of each key among them. The aggregation is associative and
+idempotent, hence:
 
-* a late file carrying older fetches never replaces newer rows;
-* replaying a micro-batch after a failure changes nothing;
-* the final state does not depend on how the feed was cut into micro-batches.
-
-The state is a versioned Parquet table: every batch writes a new folder and then appends a commit marker;
-the newest marker names the current version. Nothing is written over a folder being read.
-
-A table may be stored in parts, by an expression that is a function of the key (the month of an ad day,
-say). A batch then reads and rewrites only the parts its rows fall in; every other part stays in the
-folder of the batch that last wrote it. Feeds whose new fetches touch recent days only thus cost in
-proportion to those days, not to the whole history kept in the table.
+* a late file with older fetches never replaces newer rows;
+* a micro-batch that is repeated after a failure adds rows that change nothing;
+* the table doesn't depend on how the feed was cut into micro-batches.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtables.operators.latest import latest_per_key, merge_non_null
-from feedtables.sources.api import escape_path_name
-
-
-class VersionedTable:
-    """A table stored as immutable version folders under ``root`` plus append-only commit markers.
-
-    Each marker line is ``<part>\t<folder>``; the current table is, per part, the folder of the newest
-    marker naming it (a table without parts has the single part ``*``).
-    """
-
-    WHOLE = "*"
-
-    def __init__(self, spark: SparkSession, root: str, part: Column | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
-        self._folders: dict[str, str] | None = None
-
-    def _load(self) -> dict[str, str]:
-        """Part -> folder of its newest commit, read from the markers once; later commits made through this
-        object update it in place (one writer per table: the streaming query that owns it)."""
-        if self._folders is None:
-            try:
-                marks = self.spark.read.text(f"{self.root}/_commits")
-            except AnalysisException:
-                self._folders = {}
-                return self._folders
-            cols = F.split(F.col("value"), "\t", 2)
-            marks = marks.select(F.col("batch"), cols[0].alias("part"), cols[1].alias("folder"))
-            newest = marks.groupBy("part").agg(F.max_by("folder", F.struct("batch", "folder")).alias("folder"))
-            self._folders = {r[0]: r[1] for r in newest.collect()}
-        return self._folders
-
-    def current_paths(self, parts: Sequence[str] | None = None) -> list[str]:
-        """Folders of the current version of every part (or of ``parts``). At most one per part, so the
-        list stays as small as the number of parts."""
-        folders = self._load()
-        chosen = folders if parts is None else {p: folders[p] for p in parts if p in folders}
-        return sorted(f"{self.root}/{f}" for f in chosen.values())
-
-    def current(self, parts: Sequence[str] | None = None) -> DataFrame | None:
-        paths = self.current_paths(parts)
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def batch_parts(self, rows: DataFrame) -> list[str] | None:
-        """The parts a batch of rows falls in (None for a table without parts)."""
-        if self.part is None:
-            return None
-        return [r[0] for r in rows.select(self.part.alias("p")).distinct().collect()]
-
-    def commit(self, df: DataFrame, batch_id: int, parts: Sequence[str] | None = None) -> str:
-        """Write ``df`` as a new version: the whole table, or, for a table with parts, the listed ``parts``
-        (every row of ``df`` must fall in one of them)."""
-        folder = f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        if self.part is None:
-            df.write.parquet(f"{self.root}/{folder}")
-            written = {self.WHOLE: folder}
-        else:
-            df.withColumn("__part", self.part).write.partitionBy("__part").parquet(f"{self.root}/{folder}")
-            written = {p: f"{folder}/__part={escape_path_name(p)}" for p in parts or []}
-        folders = self._load()
-        marker = self.spark.createDataFrame([(f"{p}\t{f}",) for p, f in written.items()], "value string")
-        marker.coalesce(1).write.mode("append").text(f"{self.root}/_commits/batch={batch_id:012d}")
-        folders.update(written)
-        return folder
-
-
-def merge_newest(keys: Sequence[str], order_by: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """State merge: one row per key, the greatest ``order_by`` wins (see ``latest_per_key``)."""
-    def merge(state: DataFrame | None, rows: DataFrame) -> DataFrame:
-        both = rows if state is None else state.unionByName(rows.select(*state.columns))
-        return latest_per_key(both, keys, order_by)
-    return merge
-
-
-def merge_columns(keys: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """State merge: per key and column, the newest non-NULL value (rows carry ``c`` and ``c__at``)."""
-    def merge(state: DataFrame | None, rows: DataFrame) -> DataFrame:
-        both = rows if state is None else state.unionByName(rows.select(*state.columns))
-        return merge_non_null(both, keys, columns)
-    return merge
-
-
-def stream_upsert(rows: DataFrame, state_root: str, checkpoint: str,
-                  merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                  split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
-                  trigger: dict | None = None, part: Column | None = None) -> StreamingQuery:
-    """Start a query that merges each micro-batch of the streaming DataFrame ``rows`` into the versioned
-    state table at ``state_root``. ``split`` may divide a batch into (good rows, rejected rows); rejected
-    rows are written under ``state_root/_quarantine`` per batch. Progress is checkpointed at ``checkpoint``
-    so a restart resumes where the last committed batch ended. With ``part`` (a function of the key) the
-    state is kept in parts and a batch rewrites only the parts it touches."""
-    tables: dict[str, VersionedTable] = {}
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = tables.setdefault("state", VersionedTable(spark, state_root, part))
-        good = batch
-        if split is not None:
-            good, bad = split(batch)
-            bad.write.mode("overwrite").parquet(f"{state_root}/_quarantine/batch={batch_id:012d}")
-        parts = table.batch_parts(good)
-        if parts == []:
-            return
-        table.commit(merge(table.current(parts), good), batch_id, parts)
-
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
-def read_state(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return VersionedTable(spark, state_root).current()
+
+#: Keeps state on the executors' disks, so that a table may have more keys than fit in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(changed: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Add the rows that each micro-batch changed to the folder ``table``."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(table)
+
+    changed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = changed.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def keep_newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], table: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that keeps the row with the greatest ``order_by`` of each key (see ``latest_per_key``)."""
+    return _start(latest_per_key(rows, keys, order_by), table, checkpoint, trigger)
+
+
+def read_newest(spark: SparkSession, table: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The table of a :func:`keep_newest` query after its last micro-batch."""
+    return latest_per_key(spark.read.parquet(table), keys, order_by)
+
+
+def keep_newest_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that keeps, for each key and column ``c``, the value with the greatest ``c__at`` that isn't null."""
+    return _start(merge_non_null(rows, keys, columns), table, checkpoint, trigger)
+
+
+def read_newest_values(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The table of a :func:`keep_newest_values` query after its last micro-batch."""
+    return merge_non_null(spark.read.parquet(table), keys, columns)

@@ -73,32 +73,3 @@ def test_newest_wins_in_any_split(spark, batch, cut):
     late_first = upsert_newest(upsert_newest(target, spark.createDataFrame(second, SCHEMA), ["k"], ["seq"]),
                                spark.createDataFrame(first, SCHEMA), ["k"], ["seq"])
     assert rows(whole) == rows(late_first)
-
-
-def test_state_in_parts_rewrites_only_touched_parts(spark):
-    """Three batches over two months: each rewrites only its months, later fetches win, older ones lose, and
-    the untouched month keeps the folder of the batch that wrote it."""
-    from pyspark.sql import functions as F
-
-    from feedtables.session import run_dir
-    from feedtables.streaming.upsert import VersionedTable, merge_newest
-
-    root = run_dir(spark, "tests/parts")
-    month = F.substring("day", 1, 7)
-    merge = merge_newest(["ad", "day"], ["fetched"])
-    schema = "ad string, day string, fetched int, spend int"
-    batches = [[("a", "2026-01-05", 1, 10), ("a", "2026-02-01", 1, 20)],
-               [("a", "2026-02-01", 3, 25), ("b", "2026-02-02", 2, 5)],
-               [("a", "2026-02-01", 2, 99)]]
-    for batch_id, rows in enumerate(batches):
-        table = VersionedTable(spark, root, month)
-        df = spark.createDataFrame(rows, schema)
-        parts = table.batch_parts(df)
-        table.commit(merge(table.current(parts), df), batch_id, parts)
-    table = VersionedTable(spark, root, month)
-    got = sorted(tuple(r) for r in table.current().select("ad", "day", "fetched", "spend").collect())
-    assert got == [("a", "2026-01-05", 1, 10), ("a", "2026-02-01", 3, 25), ("b", "2026-02-02", 2, 5)]
-    paths = table.current_paths()
-    assert len(paths) == 2
-    assert [p for p in paths if p.endswith("__part=2026-01")][0].split("/")[-2].startswith("v=000000000000-")
-    assert [p for p in paths if p.endswith("__part=2026-02")][0].split("/")[-2].startswith("v=000000000002-")
