@@ -26,10 +26,10 @@ from feedtables.sources.tables import read_table
 #: Splits a text into the words that are encoded separately (the pattern published with the rank files).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded words that a task keeps (about 150 MB); beyond it, it starts anew.
-KEPT_WORDS = 500_000
-#: Code points of text whose identifiers are handed back at once. New words of a chunk take about 40 MB at this size.
-CHUNK_CHARS = 1_000_000
+#: Encoded words that a task keeps (about 40 MB); beyond it, it starts anew.
+KEPT_WORDS = 150_000
+#: Code points of text whose identifiers are handed back at once. A chunk's words take about 100 MB.
+CHUNK_CHARS = 2_000_000
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
@@ -94,6 +94,77 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return out
 
 
+class Merges:
+    """The same merges with numpy: all places of a rank are merged at once."""
+
+    END = 2**31 - 1                            # stands after each word and is part of no pair
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.letters = np.array([ranks.get(bytes([b]), self.END) for b in range(256)], np.int64)
+        pairs = {(left << 32) | right: rank for token, rank in ranks.items() for i in range(1, len(token))
+                 if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None}
+        pairs[2**63 - 1] = self.END            # above all others, so that every search ends within the table
+        known, merged = (np.fromiter(values, np.int64, len(pairs)) for values in (pairs.keys(), pairs.values()))
+        order = np.argsort(known)
+        self.pairs, self.merged = known[order], merged[order]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, END where they don't merge."""
+        pair = (left << 32) | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], self.END)
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word as 32-bit integers, by merging the lowest-ranked pair first, leftmost first."""
+        end = self.END
+        ends = np.cumsum([len(word) + 1 for word in words]) - 1
+        token = self.letters[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
+        token[ends] = end
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        pair = np.append(self._rank(token[:-1], token[1:]), end)       # rank of the pair that starts at each place
+        stays = np.ones(len(token), bool)
+        places: dict[int, list[int]] = {}
+        again: list[int] = []
+        found = np.flatnonzero(pair != end)
+        for at, rank in zip(found.tolist(), pair[found].tolist(), strict=True):
+            places.setdefault(rank, []).append(at)
+        queue = list(places)
+        heapq.heapify(queue)
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(places.pop(rank))
+            at = at[pair[at] == rank]          # elsewhere a neighbour's merge took one of the two symbols
+            gone = after[at]
+            if (pair[gone] == rank).any():     # three equal symbols or more: the leftmost two merge
+                free, taken = [], -1
+                for i, follower in zip(at.tolist(), gone.tolist(), strict=True):
+                    if i != taken:
+                        free.append(i)
+                        taken = follower
+                at = np.array(free)
+                gone = after[at]
+            follower = after[gone]
+            token[at], after[at], before[follower] = rank, follower, at
+            stays[gone], pair[gone] = False, end
+            for first, second in ((before[at], at), (at, follower)):
+                new = pair[first] = self._rank(token[first], token[second])
+                for i, value in zip(first[new != end].tolist(), new[new != end].tolist(), strict=True):
+                    if value < rank:           # it comes before the word's other pairs of this rank
+                        again.append(i)
+                    if value not in places:
+                        places[value] = []
+                        heapq.heappush(queue, value)
+                    places[value].append(i)
+        ids = token[stays].astype(np.int32)
+        stops = np.flatnonzero(ids == end).tolist()
+        out = [ids[start:stop].tobytes() for start, stop in zip([0, *(stop + 1 for stop in stops)], stops, strict=False)]
+        odd = np.unique(np.searchsorted(ends, again)).tolist()
+        for i, one in zip(odd, replay_merges([words[i] for i in odd], self.ranks), strict=True):
+            out[i] = np.array(one, np.int32).tobytes()
+        return out
+
+
 class Encoder:
     """Words to token ids, with the words met so far."""
 
@@ -102,8 +173,9 @@ class Encoder:
         self.tokens = np.full(max(self.ranks.values(), default=-1) + 2, b"", object)     # the last place is no token
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.merges = Merges(self.ranks)
         self.split = splitter(pattern)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KEPT_WORDS:
@@ -116,8 +188,8 @@ class Encoder:
                 self.known[word] = np.array([self.ranks[raw]], np.int32).tobytes()
             else:
                 new.append((word, raw))
-        for (word, _), ids in zip(new, replay_merges([raw for _, raw in new], self.ranks), strict=True):
-            self.known[word] = np.array(ids, np.int32).tobytes()
+        if new:
+            self.known.update(zip((word for word, _ in new), self.merges.replay([raw for _, raw in new]), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
 

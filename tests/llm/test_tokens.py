@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -46,7 +47,9 @@ def test_a_new_pair_of_lower_rank_is_merged_first():
     ranks = {bytes([b]): i for i, b in enumerate(b"abcd")} | {b"ab": 9, b"abc": 5, b"cab": 6, b"bca": 7}
     encoding = tiktoken.Encoding("own", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
     words = [b"abcabcab", b"cabcabd", b"ababab", b"dabc"]
-    assert byte_pairs.replay_merges(words, ranks) == [encoding.encode_ordinary(w.decode()) for w in words]
+    expected = [encoding.encode_ordinary(w.decode()) for w in words]
+    assert byte_pairs.replay_merges(words, ranks) == expected
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in byte_pairs.Merges(ranks).replay(words)] == expected
 
 
 def test_encode_and_decode_rows(spark, library):
