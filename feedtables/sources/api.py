@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 PAGE_SCHEMA = "slice string, page int, body string"
 
@@ -227,6 +227,71 @@ def window_scan(windows: DataFrame, transport, paging: str, records_field: str,
     return asked.repartition(readers, "slice", "window_start").mapInPandas(read, WINDOW_PAGE_SCHEMA)
 
 
+# --- paged endpoints as a stream -------------------------------------------------------------------------
+
+STREAM_PAGE_SCHEMA = "slice string, window_start long, page int, body string"
+WINDOW_MS = 30 * 86_400_000
+
+
+@dataclass
+class Window(InputPartition):
+    """A stretch of one slice's time in epoch milliseconds; ``end`` isn't part of it."""
+
+    key: str
+    start: int
+    end: int
+
+
+def split_windows(start: dict[str, int], end: dict[str, int], since: int, width: int = WINDOW_MS) -> list[Window]:
+    """The time between two positions, cut into windows of at most ``width`` milliseconds. A slice that ``start`` doesn't
+    know yet is read from ``since`` on."""
+    return [Window(key, at, min(at + width, until)) for key, until in sorted(end.items())
+            for at in range(start.get(key, since), until, width)]
+
+
+def follow_slices(spark: SparkSession, name: str, transport, slices: Callable[[], Sequence[str]], until: Callable[[], int],
+                  since: int, records_field: str, paging: str = "token", width: int = WINDOW_MS) -> DataFrame:
+    """A streaming DataFrame of the pages of an endpoint: ``(slice, window_start, page, body)``.
+
+    Its position, kept in the checkpoint of the stream, is the time up to which each slice has been read, in epoch
+    milliseconds: one number for each slice. Every micro-batch reads on from there up to ``until()`` for all of
+    ``slices()``, with a task for each window. A page that fails, or has no list in ``records_field``, fails the stream
+    before the position moves, so a restart reads the same windows again. ``name`` tells streams of a session apart.
+
+    ``until()`` must lie before the newest moment for which the endpoint may still add records. ``slices()`` must go on
+    naming each slice: one that is left out and named again later is read from ``since`` again.
+    """
+    class Reader(DataSourceStreamReader):
+        def initialOffset(self) -> dict:
+            return {}
+
+        def latestOffset(self) -> dict:
+            end = until()
+            return {key: end for key in slices()}
+
+        def partitions(self, start: dict, end: dict) -> list[Window]:
+            return split_windows(start, end, since, width)
+
+        def read(self, partition: Window):
+            within = f"from={partition.start}&to={partition.end - 1}&"
+            for page, body in follow_pages(transport, partition.key, paging, within, records_field):
+                yield partition.key, partition.start, page, body
+
+    class Source(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self) -> str:
+            return STREAM_PAGE_SCHEMA
+
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return Reader()
+
+    spark.dataSource.register(Source)
+    return spark.readStream.format(name).load()
+
+
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 

@@ -111,3 +111,47 @@ def test_details_of_posts_and_stories(spark):
     assert (found["gone"].body, found["gone"].error) == (None, "no metrics")
     with pytest.raises(Exception, match="details of 'gone' failed"):
         api.fetch_per_key(keys, ["id", "kind"], F.lit(True), Details()).collect()
+
+
+class Fragile(Orders):
+    """Orders that can't be read while the file ``down`` exists."""
+
+    def __init__(self, log, orders, down):
+        super().__init__(log, orders)
+        self.down = down
+
+    def get(self, key, request):
+        from pathlib import Path
+        return api.Response(500, None, "server error") if Path(self.down).exists() else super().get(key, request)
+
+
+def test_a_stream_reads_on_from_its_position(spark, tmp_path):
+    orders = [{"status": status, "at": at} for status in ("PAID", "OPEN") for at in (0, 0, 0, HOUR - 1, HOUR, 2 * HOUR, 3 * HOUR, 3 * HOUR)]
+    down, folder = tmp_path / "down", run_dir(spark, "tests/followed")
+    endpoint = Fragile(str(tmp_path / "log"), orders, str(down))
+
+    def follow(until, slices):
+        pages = api.follow_slices(spark, "orders", endpoint, lambda: slices, lambda: until, 0, "items", width=HOUR)
+        query = pages.writeStream.format("parquet").option("checkpointLocation", f"{folder}/position").start(f"{folder}/pages")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def read():
+        times = F.from_json("body", "items array<struct<status string, at long>>")["items"]
+        return sorted(tuple(r[0]) for r in spark.read.parquet(f"{folder}/pages").select(F.explode(times)).collect())
+
+    def expected(until, *slices):
+        return sorted((o["status"], o["at"]) for o in orders if o["at"] < until and o["status"] in slices)
+
+    follow(HOUR, ["PAID"])
+    assert read() == expected(HOUR, "PAID")
+    down.touch()
+    with pytest.raises(Exception, match="server error"):
+        follow(3 * HOUR, ["PAID", "OPEN"])
+    assert read() == expected(HOUR, "PAID")
+    down.rename(tmp_path / "up")
+    follow(3 * HOUR, ["PAID", "OPEN"])
+    follow(3 * HOUR + 1, ["PAID", "OPEN"])
+    assert read() == expected(4 * HOUR, "PAID", "OPEN")
