@@ -145,11 +145,14 @@ def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
     """The rows of ``docs``, unchanged, whose score is ``least`` or more. Learns from all labels outside the
-    held-out quarter; without labels nothing is known to be poor, and every document stays."""
-    columns = docs.columns
-    measured = measure(docs, statistics="_statistics")
-    known = measure(docs.select("doc_id", "text"), statistics="_statistics").drop("text")
-    model = fit(known.filter(~held_out("doc_id")).join(one_label(labels), "doc_id"), "quality", "_statistics")
+    held-out quarter; without labels nothing is known to be poor, and every document stays.
+
+    A null or empty text is scored like any other. Repeated rows have one score, so all of them stay or go. An empty table
+    stays empty, and columns of any name are kept.
+    """
+    measured = measure(docs.select(F.struct("*").alias("document"), "text"))
+    known = measure(docs.select("doc_id", "text")).drop("text")
+    model = fit(known.filter(~held_out("doc_id")).join(one_label(labels), "doc_id"), "quality")
     if not model.learned:
         return docs
-    return score(measured, model, "_statistics", "_score").filter(F.col("_score") >= least).select(*columns)
+    return score(measured, model).filter(F.col("score") >= least).select("document.*")

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feedtables.llm import quality
@@ -53,5 +55,31 @@ def test_documents_that_count_as_poor_are_dropped(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one text"), (2, "another text"), (4, "a third text")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)], "doc_id long, quality int")
     assert quality.keep_good(docs, labels.limit(0)).count() == 3
-    monkeypatch.setattr(quality, "score", lambda measured, model, statistics, name: measured.withColumn(name, F.lit(0.6)))
+    monkeypatch.setattr(quality, "score", lambda measured, model: measured.withColumn("score", F.lit(0.6)))
     assert quality.keep_good(docs, labels).count() == 0
+
+
+def test_kept_rows_are_unchanged(spark):
+    rows = list(made_up(400))
+    docs = spark.createDataFrame([(i, t, i, f"s{i}", -i) for i, t, _ in rows], "doc_id long, text string, score int, statistics string, document int")
+    kept = quality.keep_good(docs, spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int"))
+    assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty() and 250 < kept.count() < 340
+
+
+def test_score_equals_densities_from_all_rows(spark):
+    """The same discriminant, from covariances of the rows themselves, inverses and determinants."""
+    rows = [(i, t, q) for i, t, q in made_up(300)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, quality int")).drop("text")
+    scored = quality.score(measured, quality.fit(measured, "quality")).toPandas()
+    x, label = np.array(scored.statistics.tolist()), scored.quality.to_numpy()
+    z = (x - x.mean(axis=0)) / (x.std(axis=0) + 1e-6)      # texts of one line have statistics that never change
+    own = {k: np.cov(z[label == k].T, bias=True) for k in (0, 1)}
+    common = sum(own[k] * (label == k).mean() for k in (0, 1))
+    logs = []
+    for k in (0, 1):
+        covariance = 0.4 * own[k] + 0.6 * common + 0.01 * np.eye(z.shape[1])
+        away = z - z[label == k].mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+        logs.append(np.log(((label == k).sum() + 0.5) / (len(z) + 1)) - 0.5 * np.linalg.slogdet(covariance)[1] - 0.5 * distance)
+    odds = np.clip(logs[1] - logs[0], -500, 500)
+    assert scored.score.to_numpy() == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-3)
