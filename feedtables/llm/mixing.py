@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from feedtables.llm.common import filled
+from feedtables.llm.common import filled, stored
 from feedtables.sources.tables import read_table
 
 #: Without given weights, a source weighs its size to this power: large sources lose, small ones gain.
@@ -72,6 +72,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, scale: float = 1.0, s
     row = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"),
                       F.xxhash64(F.lit(seed), F.col(key), filled(text)).alias("hash"))
     steps = rates(docs, weights, scale, text, source).select(F.col("source").alias("of"), _steps("rate").alias("steps"), "rate")
+    # written first, so that its size is known when the join is planned: few sources are sent to the texts, not the other way
+    steps = stored(docs.sparkSession, steps, "rates")
     counted = row.join(steps, F.col("source").eqNullSafe(F.col("of"))).filter(F.col("rate") > 0).select(
         "row", "hash", F.size(F.filter("steps", lambda p: p <= _uniform(F.col("hash")))).alias("copies"))
     copies = counted.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "hash")

@@ -1,5 +1,8 @@
 """Mixing: rates, the Poisson inverse, order and odd input."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +53,29 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in mixing.mix(odd, scale=5.0).collect()} <= {2}
     assert mixing.mix(odd.limit(0)).collect() == []
     assert mixing.mix(odd.filter("doc_id = 1")).collect() == []
+
+
+def test_copies_equal_the_inverse_of_the_distribution(spark, docs):
+    """Every document's copies, from sizes counted in Python and a sum of Poisson probabilities."""
+    rows = docs.filter("doc_id < 3000").select("doc_id", "source", "text", F.xxhash64(F.xxhash64(F.lit(17), "doc_id", "text")).alias("hash")).collect()
+    chars = Counter()
+    for r in rows:
+        chars[r.source] += len(r.text)
+    flat = {source: size**0.7 for source, size in chars.items()}
+    expected = {}
+    for r in rows:
+        mean = flat[r.source] / sum(flat.values()) * sum(chars.values()) / chars[r.source]
+        u = ((r.hash % 2**64 >> 11) + 0.5) / 2**53
+        copies, reached = 0, math.exp(-mean)
+        while reached <= u:
+            copies += 1
+            reached += math.exp(-mean) * mean**copies / math.factorial(copies)
+        if copies:
+            expected[r.doc_id] = copies
+    mixed = mixing.mix(docs.filter("doc_id < 3000"))
+    assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == expected
+
+
+def test_texts_are_not_shuffled_by_source(docs):
+    plan = mixing.mix(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
