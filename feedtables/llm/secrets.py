@@ -51,8 +51,9 @@ RANDOM = (
     RandomStrings("random_text", r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])[0-9A-Za-z+/_-]{20,}",
                   "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", 3.9),
 )
-#: Random-looking strings that are no secrets: placeholders, runs of the alphabet, identifiers of records, paths.
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|x{6}|0123456789|abcdefghij"
+#: Random-looking strings that are no secrets: placeholders, runs of the alphabet, identifiers of records, paths. A word
+#: that stands alone between separators, as in ``/sample/<key>``, says nothing about the rest of the string.
+ALLOWED = (r"(?i)(?<=[^/_-])(?:example|sample|dummy|placeholder)|(?:example|sample|dummy|placeholder)(?=[^/_-])|x{6}|0123456789|abcdefghij"
            r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[a-z]*(/[a-z0-9_-]{1,19})+/?$")
 #: Spans gathered in one list before the list is set aside, so that long texts don't copy one list again and again.
 PART = 512
