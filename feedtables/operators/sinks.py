@@ -43,14 +43,18 @@ class Load:
 
 
 def load_statements(load: Load, staging: str) -> list[str]:
-    """Set-based SQL applying a staged load to its target (PostgreSQL dialect; no MERGE before version 15)."""
+    """Set-based SQL applying a staged load to its target (PostgreSQL dialect; no MERGE before version 15).
+
+    The first key is never NULL and matches by equality, so the database can hash or look it up; in the others NULL
+    matches NULL, so that rows without a product, say, are updated and not inserted again by every run.
+    """
     cols = [c for c in load.rows.columns]
     values = [c for c in cols if c not in load.keys]
     q = '"{}"'.format
     t, s = q(load.table), q(staging)
     if load.mode == "full_refresh":
         return [f"DELETE FROM {t}", f"INSERT INTO {t} ({', '.join(map(q, cols))}) SELECT {', '.join(map(q, cols))} FROM {s}"]
-    match = " AND ".join(f"{t}.{q(k)} = {s}.{q(k)}" for k in load.keys)
+    match = " AND ".join(f"{t}.{q(k)} {'IS NOT DISTINCT FROM' if n else '='} {s}.{q(k)}" for n, k in enumerate(load.keys))
     if load.mode == "keep_non_null":
         sets = ", ".join(f"{q(c)} = COALESCE({s}.{q(c)}, {t}.{q(c)})" for c in values)
     else:
@@ -73,6 +77,12 @@ def jdbc_publish(loads: Sequence[Load], url: str, properties: dict, connect, run
         staging = f"stage_{load.table}_{run_id}"
         load.rows.write.jdbc(url, staging, mode="errorifexists", properties=properties)
         staged.append((load, staging))
+    apply_staged(staged, connect)
+
+
+def apply_staged(staged: Sequence[tuple[Load, str]], connect) -> None:
+    """Apply loads from their staging tables in a single transaction: any error undoes all of them. The staging tables are
+    dropped in a transaction of their own, whether or not the loads were applied."""
     conn = connect()
     try:
         cur = conn.cursor()

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtables.operators.sinks import Load, load_statements
-from feedtables.plans import ads, sales, social
+from feedtables.plans import ads, landing, sales, sales_reports, social
 from feedtables.session import run_dir, use_utc
 from feedtables.sources.tables import read_table
 
 
 def publish_loads(spark: SparkSession, base_dir: str, year: int = 2026) -> list[Load]:
+    """Every table of the three feeds as a run leaves it: seven of sales and ads, four of the social accounts."""
     def r(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
 
@@ -25,6 +26,8 @@ def publish_loads(spark: SparkSession, base_dir: str, year: int = 2026) -> list[
     return [
         Load("sales_history", history, ["purchase_transaction"]),
         Load("sales_summary", sales.sales_summary(r("purchases"), year), mode="full_refresh"),
+        Load("sales_commissions", sales_reports.sales_commissions_flat(r("commission_lists"), with_status=True), ["transaction"]),
+        Load("sales_participants", sales_reports.sales_participants_flat(r("participant_lists"), with_status=True), ["transaction"]),
         Load("sales_price_details", sales.sales_price_details(r("price_details"), r("commission_lists")),
              ["transaction", "product_id", "product_name"]),
         Load("sales_report", sales.sales_report(r("purchases"), r("participant_lists"), r("commission_lists"),
@@ -34,6 +37,8 @@ def publish_loads(spark: SparkSession, base_dir: str, year: int = 2026) -> list[
              ["account_id", "unique_identifier"]),
         Load("social_account", social.social_account(r("account_metrics"), r("follower_counts")),
              ["account_id", "date"], mode="keep_non_null"),
+        Load("social_demographics", social.social_demographics(r("audience_breakdowns")), ["account_id", "unique_identifier"]),
+        Load("calendar", landing.calendar(r("account_metrics")), mode="full_refresh"),
     ]
 
 
