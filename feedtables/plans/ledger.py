@@ -66,7 +66,8 @@ def sales_history_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from feedtables.plans.tables import publish_keyed
     use_utc(spark)
     versions, quarantine = sales_history_versions(read_table(spark, base_dir, "purchases"))
-    return publish_keyed(spark, "sales_history_versions", versions, ["purchase_transaction", "valid_from"], quarantine=quarantine)
+    table = publish_keyed(spark, "sales_history_versions", versions, ["purchase_transaction", "valid_from"], quarantine=quarantine)
+    return table.select(*versions.columns)
 
 
 def partner_payout_statements_job(spark: SparkSession, base_dir: str) -> DataFrame:
