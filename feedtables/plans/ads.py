@@ -80,7 +80,7 @@ def ad_performance_rows(insights: DataFrame) -> DataFrame:
 
 
 def ad_performance(insights: DataFrame) -> DataFrame:
-    """One row per ``unique_identifier`` from its newest fetch (E7)."""
+    """One row per ``unique_identifier`` from its newest fetch."""
     rows = ad_performance_rows(insights)
     return latest_per_key(rows, ["unique_identifier"], ["fetched_at"]).select(*PERFORMANCE_COLUMNS)
 

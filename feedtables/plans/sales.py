@@ -74,7 +74,7 @@ def paid_current_sales(purchases: DataFrame, keep: list[str] | None = None) -> D
     return current_sales(purchases, keep=keep).filter(is_paid())
 
 
-# --- E1: history -------------------------------------------------------------------------------------
+# --- history -------------------------------------------------------------------------------------
 
 def history_rows(purchases: DataFrame) -> DataFrame:
     """Type every extract row as a history row (30 columns) plus its ordering (``fetched_at``,
@@ -105,7 +105,7 @@ def sales_history(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history_rows(newest).select(*HISTORY_COLUMNS), history_rows(bad)
 
 
-# --- E2: yearly summary ------------------------------------------------------------------------------
+# --- yearly summary ------------------------------------------------------------------------------
 
 def sales_summary(purchases: DataFrame, year: int) -> DataFrame:
     """Value and count of the year's current sales per status and price currency (full refresh)."""
@@ -118,7 +118,7 @@ def sales_summary(purchases: DataFrame, year: int) -> DataFrame:
                  F.count(F.lit(1)).alias("total_items")))
 
 
-# --- F15: commission split ---------------------------------------------------------------------------
+# --- commission split ---------------------------------------------------------------------------
 
 def commission_split(commission_lists: DataFrame, main_email: str = L.MAIN_EMAIL) -> DataFrame:
     """Each sale's newest commission list split into the owner's share, producer, add-on and the rest."""
@@ -127,7 +127,7 @@ def commission_split(commission_lists: DataFrame, main_email: str = L.MAIN_EMAIL
     return newest.select("transaction", *[v.alias(k) for k, v in split.items()])
 
 
-# --- F12, F13: labels --------------------------------------------------------------------------------
+# --- labels --------------------------------------------------------------------------------
 
 def payment_labels(purchases: DataFrame) -> DataFrame:
     cur = current_sales(purchases, keep=["purchase.payment", "purchase.offer"])
@@ -138,7 +138,7 @@ def payment_labels(purchases: DataFrame) -> DataFrame:
         .alias("purchase_offer_payment_mode"))
 
 
-# --- F14: country codes ------------------------------------------------------------------------------
+# --- country codes ------------------------------------------------------------------------------
 
 def second_participant_country(participant_lists: DataFrame) -> DataFrame:
     """Newest participant list per transaction and the address country of its second entry (by position,
@@ -152,7 +152,7 @@ def buyer_country_codes(participant_lists: DataFrame, country_codes: DataFrame)
     return lookup_code(countries, "users_2_user_address_country", country_codes, "country_code")
 
 
-# --- E5: price details -------------------------------------------------------------------------------
+# --- price details -------------------------------------------------------------------------------
 
 def sales_price_details(price_details: DataFrame, commission_lists: DataFrame) -> DataFrame:
     """The price table from the newest price details and the newest commission list of each transaction."""
@@ -196,7 +196,7 @@ def price_table(price_details: DataFrame, commission_lists: DataFrame) -> DataFr
         "real_conversion_rate", "exchange_rate_currency_payout")
 
 
-# --- E6: the joined report ---------------------------------------------------------------------------
+# --- the joined report ---------------------------------------------------------------------------
 
 REPORT_COLUMNS = [
     "transaction", "purchase_status", "purchase_payment_type", "purchase_offer_payment_mode",

@@ -290,7 +290,7 @@ def sales_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# --- E3, E4 and their inverse --------------------------------------------------------------------------
+# --- wide commission and participant tables, and their inverse --------------------------------------------------------------------------
 
 def _with_status(flat: DataFrame, with_status: bool) -> DataFrame:
     """Move the newest extract's request status to the end as ``purchase_status``, or drop it."""

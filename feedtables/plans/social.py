@@ -65,7 +65,7 @@ def latest_media_metrics(details: DataFrame) -> DataFrame:
     return latest_per_key(detail_metrics(details), ["media_id"], ["fetched_at"])
 
 
-# --- E9: content -------------------------------------------------------------------------------------
+# --- content -------------------------------------------------------------------------------------
 
 def content_rows(items: DataFrame, details: DataFrame, key: str = "unique_identifier") -> DataFrame:
     """Newest listing per account and ``key`` with its newest metrics, image URL and parsed time."""
@@ -162,7 +162,7 @@ def media_detail_failures(items: DataFrame, details: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(~F.col("usable"), 1)).alias("failures")))
 
 
-# --- E8: daily account -------------------------------------------------------------------------------
+# --- daily account -------------------------------------------------------------------------------
 
 def account_metric_rows(metrics: DataFrame) -> DataFrame:
     """One row per account, fetch, end time and metric (first element of each name), as a wide row with
@@ -212,7 +212,7 @@ def follower_growth_daily(followers: DataFrame) -> DataFrame:
                         F.date_diff("day", F.lag("day").over(w)).alias("days_since_previous"))
 
 
-# --- E10: audience -----------------------------------------------------------------------------------
+# --- audience -----------------------------------------------------------------------------------
 
 def audience_labels(breakdowns: DataFrame) -> DataFrame:
     """One row per response and distinct label (the first occurrence in the response counts)."""
