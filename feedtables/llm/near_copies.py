@@ -4,8 +4,9 @@ A shingle weighs its number of occurrences times the mean inverse document frequ
 consistent weighted sampling draws shingles from each text so that two texts draw the same one with a probability
 equal to their weighted Jaccard similarity. The samples are cut into bands; texts that share a band are compared
 sample by sample in their bucket, and likely pairs are verified with the exact similarity of the whole texts. At first
-each text is paired with the central and the most similar one of each bucket only; then all likely pairs follow that these links have
-not connected. Connected texts form a class.
+each text is paired with the central and the most similar one of each bucket only. Then the texts that still have a likely
+partner in another class get five times as many samples, which tell 0.7 from 0.8, and all pairs of them follow that are
+likely by these. Connected texts form a class.
 
 Exact copies are merged first, so a text that very many documents share is one text from there on. Texts that share
 no band with another are never moved again. Buckets with very many texts are dealt into blocks. The central text of
@@ -35,6 +36,9 @@ BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
 #: Pairs that agree in a smaller share of the 96 samples are hardly 0.8 similar: 2.7 standard deviations below it.
 LIKELY = 0.69
+#: Samples of texts with likely partners in other classes, and the share in which a pair must agree: 3 standard deviations
+#: below 0.8.
+LONG_SAMPLES, LONG_LIKELY = 5 * SAMPLES, 0.745
 #: A bucket with more texts is dealt into blocks of about this size.
 LARGE_BUCKET = 5_000
 #: Random draws for the sampling; a shingle and a sample choose one of these rows by a hash.
@@ -47,7 +51,7 @@ def _draws() -> tuple[np.ndarray, ...]:
     multiplier per sample."""
     rng = np.random.default_rng(20_240_229)
     r, c, beta = rng.gamma(2, 1, DRAWS) + 1e-6, rng.gamma(2, 1, DRAWS), rng.random(DRAWS)
-    multipliers = rng.integers(0, 2**63, (SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    multipliers = rng.integers(0, 2**63, (LONG_SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
     return *(x.astype(np.float32) for x in (r, beta, np.log(c) - r + r * beta)), multipliers
 
 
@@ -98,12 +102,13 @@ class Shingles:
         times = np.diff(first, append=count).astype(np.float32)
         return found[first], total[order[first]] / np.float32(width) * times
 
-    def samples(self, text: str) -> np.ndarray:
-        """For each sample, a hash of the shingle and quantised weight that it draws."""
+    def samples(self, text: str, count: int = SAMPLES) -> np.ndarray:
+        """For each of ``count`` samples, a hash of the shingle and quantised weight that it draws."""
         hashes, weights = self.of(text)
         r, beta, offset, multipliers = _draws()
-        logs, every = np.log(weights), np.arange(SAMPLES)
-        least, out = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+        multipliers = multipliers[:count]
+        logs, every = np.log(weights), np.arange(count)
+        least, out = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
         for start in range(0, len(hashes), 256):       # so few that the tables of numbers stay in the cache
             part = hashes[start:start + 256]
             row = ((part * multipliers) >> np.uint64(50)).view(np.int64)
@@ -125,8 +130,13 @@ class Shingles:
         return shared / (float(x.sum(dtype=np.float64)) + float(y.sum(dtype=np.float64)) - shared)
 
 
+def _cut(samples: np.ndarray) -> pa.Array:
+    """A row of samples as binary, two bytes each."""
+    return pa.array([row.tobytes() for row in (samples >> np.uint64(20)).astype(np.uint16)], pa.binary())
+
+
 def _signatures(rows: DataFrame, frequencies) -> DataFrame:
-    """``rows(row, text)`` -> ``row``, a digest of the text, a key per band, and the samples, cut to two bytes each."""
+    """``rows(row, text)`` -> ``row``, a digest of the text, a key per band, which ends in the band's number, and the samples."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(frequencies.value)
@@ -136,16 +146,28 @@ def _signatures(rows: DataFrame, frequencies) -> DataFrame:
             for i in range(BAND_SAMPLES):
                 keys = (keys ^ samples[:, i::BAND_SAMPLES]) * np.uint64(0xD6E8FEB86659FD93)
                 keys ^= keys >> np.uint64(32)
+            keys = (keys & ~np.uint64(31)) | np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1),
-                pa.ListArray.from_arrays(np.arange(len(samples) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel()),
-                pa.array([row.tobytes() for row in (samples >> np.uint64(20)).astype(np.uint16)], pa.binary())],
+                pa.ListArray.from_arrays(np.arange(len(samples) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel()), _cut(samples)],
                 ["row", "digest", "keys", "samples"])
 
     return rows.select("row", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"), "text").mapInArrow(
         sign, "row long, digest binary, keys array<long>, samples binary")
 
 
+def _long_samples(rows: DataFrame, frequencies) -> DataFrame:
+    """``rows(row, text)`` -> ``(row, samples)`` with more samples; the first ones are those of :func:`_signatures`."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(frequencies.value)
+        for batch in batches:
+            samples = [shingles.samples(text.as_py(), LONG_SAMPLES) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _cut(np.array(samples, np.uint64).reshape(-1, LONG_SAMPLES))], ["row", "samples"])
+
+    return rows.select("row", "text").mapInArrow(sign, "row long, samples binary")
+
+
 def _central(samples: np.ndarray) -> int:
     """The text that most others were made from: it agrees most with the bucket's majority. A value that more than half
     of the texts have is the median."""
@@ -153,7 +175,7 @@ def _central(samples: np.ndarray) -> int:
     return int((samples == np.partition(samples, middle, axis=0)[middle]).sum(axis=1).argmax())
 
 
-def _best_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+def _best_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray | None = None, key: int = 0) -> Iterator[tuple[int, int]]:
     """Each text of a bucket with the central one, and, unless these two are surely near copies, with the most similar
     one before it, if that is likely a near copy. Copies that were edited in different places are all near their
     original, but not always near each other. In a large bucket, texts are compared with those only that have no
@@ -178,15 +200,35 @@ def _best_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray | N
             n += 1
 
 
-def _open_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All likely pairs of a cell whose texts aren't in one class yet. Where two blocks meet, each has a cell of its own
-    for the pairs within it."""
+def _open(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray, likely: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text of a cell, those before it that are likely near copies and in another class, and in which samples each
+    of them agrees. Where two blocks meet, each has a cell of its own for the pairs within it."""
     two = blocks.min() != blocks.max()
     for i in range(1, len(samples)):
         apart = classes[:i] != classes[i]
         other = np.flatnonzero(apart & (blocks[:i] != blocks[i]) if two else apart)
-        for j in other[(samples[other] == samples[i]).mean(axis=1) >= LIKELY]:
-            yield int(j), i
+        agree = samples[other] == samples[i]
+        found = agree.mean(axis=1) >= likely
+        if found.any():
+            yield i, other[found], agree[found]
+
+
+def _open_texts(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray, key: int) -> Iterator[tuple[int, int]]:
+    """Each text of a cell that has a likely near copy in another class, as a pair with itself."""
+    marked = np.zeros(len(samples), bool)
+    for i, others, _ in _open(samples, classes, blocks, LIKELY):
+        marked[i] = marked[others] = True
+    for i in np.flatnonzero(marked).tolist():
+        yield i, i
+
+
+def _open_pairs(samples: np.ndarray, classes: np.ndarray, blocks: np.ndarray, key: int) -> Iterator[tuple[int, int]]:
+    """All pairs of a cell that are likely by their long samples and in different classes. Texts that share several bands
+    meet in the bucket of each; the first of these bands gives the pair."""
+    for i, others, agree in _open(samples, classes, blocks, LONG_LIKELY):
+        bands = agree[:, :SAMPLES].reshape(-1, BANDS, BAND_SAMPLES).all(axis=2)
+        for j in others[bands.argmax(axis=1) == key & 31].tolist():
+            yield j, i
 
 
 def _dealt(placed: DataFrame) -> DataFrame:
@@ -200,7 +242,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int],
 
     def arrays() -> tuple[int, list[int], np.ndarray, np.ndarray, np.ndarray]:
         rows, samples, classes, blocks = zip(*texts, strict=True)
-        return cell[0], rows, np.frombuffer(b"".join(samples), np.uint16).reshape(-1, SAMPLES), np.array(classes), np.array(blocks)
+        return cell[0], rows, np.frombuffer(b"".join(samples), np.uint16).reshape(len(rows), -1), np.array(classes), np.array(blocks)
 
     cell, texts = None, []
     for batch in batches:
@@ -262,8 +304,8 @@ def _candidates(signed: DataFrame, choose, every: bool) -> DataFrame:
         "row", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows, samples, classes, blocks in _cells(batches):
-            found = [(rows[i], rows[j]) for i, j in choose(samples, classes, blocks)] if len(rows) > 1 else []
+        for key, rows, samples, classes, blocks in _cells(batches):
+            found = [(rows[i], rows[j]) for i, j in choose(samples, classes, blocks, key)] if len(rows) > 1 else []
             if found:
                 a, b = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -303,7 +345,10 @@ def near_copy_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links = _verified(rows, stored(spark, _candidates(texts.withColumn("class", F.col("row")), _best_pairs, False), "pairs"), frequencies, similarity)
     links = stored(spark, links, "links")
     classes = _classes(links)
-    open_pairs = _candidates(texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), _open_pairs, True)
+    texts = texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
+    still_open = stored(spark, _candidates(texts, _open_texts, True).select(F.col("a").alias("row")), "open-texts")
+    longer = stored(spark, _long_samples(picked(rows, still_open, "left_semi"), frequencies), "long-samples")
+    open_pairs = _candidates(texts.drop("samples").join(longer, "row"), _open_pairs, True)
     more = _verified(rows, stored(spark, open_pairs, "open-pairs"), frequencies, similarity)
     links = links.unionByName(stored(spark, more, "more-links")).dropDuplicates(["a", "b"])
 

@@ -79,11 +79,14 @@ def test_large_buckets_are_divided(spark, texts, monkeypatch):
 
 
 def one_bucket(spark, shared):
-    """Signatures made up for the test: 60 texts that share the keys of some bands; the texts 3 and 41 are near copies."""
+    """Signatures made up for the test: 60 texts that share the keys of some bands; the texts 3 and 41 are near copies, which
+    differ in one sample of each band that they don't share."""
     rng = np.random.default_rng(6)
-    samples = rng.integers(0, 2**16, (60, near_copies.SAMPLES)).astype(np.uint16)
+    samples = rng.integers(0, 2**16, (60, near_copies.LONG_SAMPLES)).astype(np.uint16)
     samples[41] = samples[3]
-    rows = [(i, [band if band in shared else 1000 * (i + 1) + band for band in range(near_copies.BANDS)], bytearray(samples[i].tobytes()), i)
+    for band in set(range(near_copies.BANDS)) - shared:
+        samples[41, band * near_copies.BAND_SAMPLES] += 1
+    rows = [(i, [band if band in shared else 1024 * (i + 1) + band for band in range(near_copies.BANDS)], bytearray(samples[i].tobytes()), i)
             for i in range(60)]
     return spark.createDataFrame(rows, "row long, keys array<long>, samples binary, class long")
 
@@ -91,15 +94,24 @@ def one_bucket(spark, shared):
 @pytest.mark.parametrize("band", [0, 12, 23])
 def test_texts_of_a_large_bucket_meet_by_any_band(spark, monkeypatch, band):
     monkeypatch.setattr(near_copies, "LARGE_BUCKET", 5)
-    pairs = near_copies._candidates(one_bucket(spark, {band}), near_copies._open_pairs, True).collect()
+    texts = one_bucket(spark, {band})
+    pairs = near_copies._candidates(texts, near_copies._open_pairs, True).collect()
     assert [tuple(pair) for pair in pairs] == [(3, 41)]
+    assert {pair.a for pair in near_copies._candidates(texts, near_copies._open_texts, True).collect()} == {3, 41}
+
+
+def test_a_pair_comes_from_the_first_band_that_it_shares():
+    samples = np.tile(np.arange(near_copies.LONG_SAMPLES, dtype=np.uint16), (2, 1))
+    samples[1, :2 * near_copies.BAND_SAMPLES] += 1
+    found = {band: list(near_copies._open_pairs(samples, np.arange(2), np.zeros(2), 32 * 77 + band)) for band in range(near_copies.BANDS)}
+    assert found.pop(2) == [(0, 1)] and not any(found.values())
 
 
 @pytest.mark.parametrize("every", [False, True])
 def test_no_task_compares_a_whole_large_bucket(spark, monkeypatch, every):
     monkeypatch.setattr(near_copies, "LARGE_BUCKET", 5)
 
-    def sizes(samples, classes, blocks):
+    def sizes(samples, classes, blocks, key):
         assert len(samples) < 40
         yield 0, 1
 
