@@ -111,10 +111,16 @@ class Shingles:
         least, out = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
         for start in range(0, len(hashes), 256):       # so few that the tables of numbers stay in the cache
             part = hashes[start:start + 256]
-            row = ((part * multipliers) >> np.uint64(50)).view(np.int64)
-            rates = r.take(row)
-            t = np.floor(logs[start:start + 256] / rates + beta.take(row))
-            value = offset.take(row) - rates * t
+            row = part * multipliers
+            row >>= np.uint64(50)
+            row = row.view(np.int64)
+            rates = r.take(row, mode="clip")            # rows are in range; this skips the check
+            t = logs[start:start + 256] / rates
+            t += beta.take(row, mode="clip")
+            np.floor(t, out=t)
+            value = offset.take(row, mode="clip")
+            rates *= t
+            value -= rates
             best = value.argmin(axis=1)
             found, steps = value[every, best], t[every, best].astype(np.int64).view(np.uint64)
             better = found < least
