@@ -346,15 +346,18 @@ def near_copy_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
     signed = stored(spark, _signatures(rows, frequencies), "signatures")
     firsts = stored(spark, signed.groupBy("digest").agg(F.min("row").alias("first")), "first-copies")
     copies = signed.select("row", "digest").join(firsts, "digest").select("row", "first")
+    # The comparisons read their texts several times, so these are stored instead of joined anew each time.
     texts = signed.select("row", "keys", "samples").join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
+    texts = stored(spark, texts, "texts")
 
     links = _verified(rows, stored(spark, _candidates(texts.withColumn("class", F.col("row")), _best_pairs, False), "pairs"), frequencies, similarity)
     links = stored(spark, links, "links")
     classes = _classes(links)
-    texts = texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
+    texts = stored(spark, texts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), "classed-texts")
     still_open = stored(spark, _candidates(texts, _open_texts, True).select(F.col("a").alias("row")), "open-texts")
     longer = stored(spark, _long_samples(picked(rows, still_open, "left_semi"), frequencies), "long-samples")
-    open_pairs = _candidates(texts.drop("samples").join(longer, "row"), _open_pairs, True)
+    longer = stored(spark, texts.drop("samples").join(longer, "row"), "open-signatures")
+    open_pairs = _candidates(longer, _open_pairs, True)
     more = _verified(rows, stored(spark, open_pairs, "open-pairs"), frequencies, similarity)
     links = links.unionByName(stored(spark, more, "more-links")).dropDuplicates(["a", "b"])
 
