@@ -2,14 +2,16 @@
 
 Requests go through a *transport*: ``HttpTransport`` for a live API, or ``RecordedTransport`` for answers
 recorded as files (``<root>/key=<key>/request=<request>/part-*``, one JSON line ``{"status", "body",
-"error"}``), which makes runs reproducible and testable offline. Executors issue the requests; Spark
-partitions bound the concurrency; the driver only plans.
+"error"}``), which makes runs reproducible and testable offline. ``TableTransport`` does the same for any number of
+answers, kept in one Parquet table. Executors issue the requests; Spark partitions bound the concurrency; the driver
+only plans.
 """
 
 from __future__ import annotations
 
 import json
 import time
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -66,6 +68,54 @@ class RecordedTransport:
         return Response(404, None, f"no recorded answer for {key} {request}")
 
 
+def store_answers(answers: DataFrame, folder: str, together: int) -> None:
+    """Write answers ``(key, request, status, body, error)`` as a table for :class:`TableTransport`, in the order of their
+    requests. ``together`` answers are read at a time: few where they are long."""
+    named = answers.select(F.concat_ws(" ", "key", "request").alias("name"), "status", "body", "error")
+    named.repartitionByRange("name").sortWithinPartitions("name").write.option("parquet.block.row.count.limit", together).parquet(folder)
+
+
+class TableTransport:
+    """Answers requests from a table that :func:`store_answers` wrote.
+
+    A process holds the first name of each row group and the two row groups that it read last, so its memory doesn't grow
+    with the answers. Requests in the order of their keys read each row group about once.
+    """
+
+    def __init__(self, root: str):
+        self.root, self.groups, self.held = root, None, {}
+
+    def _row_groups(self) -> list[tuple[str, str, int]]:
+        from pyarrow import fs, parquet
+
+        filesystem, folder = fs.FileSystem.from_uri(self.root)
+        found = []
+        for info in filesystem.get_file_info(fs.FileSelector(folder)):
+            if info.path.endswith(".parquet"):
+                footer = parquet.read_metadata(info.path, filesystem=filesystem)
+                found += [(footer.row_group(n).column(0).statistics.min, info.path, n) for n in range(footer.num_row_groups)]
+        return sorted(found)
+
+    def _read(self, path: str, group: int) -> dict[str, Response]:
+        from pyarrow import fs, parquet
+
+        filesystem, _ = fs.FileSystem.from_uri(self.root)
+        with filesystem.open_input_file(path) as file:
+            rows = parquet.ParquetFile(file).read_row_group(group, use_threads=False).to_pylist()
+        return {row.pop("name"): Response(**row) for row in rows}
+
+    def get(self, key: str, request: str) -> Response:
+        name = f"{key} {request}"
+        if self.groups is None:
+            self.groups = self._row_groups()
+        at = bisect_right(self.groups, name, key=lambda group: group[0]) - 1
+        answers = self.held.get(at)
+        if answers is None:
+            answers = self._read(*self.groups[at][1:]) if at >= 0 else {}
+            self.held = dict([*self.held.items()][-1:]) | {at: answers}
+        return answers.get(name) or Response(404, None, f"no stored answer for {name}")
+
+
 class HttpTransport:
     """GET ``url`` formatted with ``key`` and ``request``; ``pause`` seconds between calls of one task."""
 
@@ -92,6 +142,8 @@ def transport_from(options: dict):
     kind = options.get("transport", "recorded")
     if kind == "recorded":
         return RecordedTransport(options["root"])
+    if kind == "table":
+        return TableTransport(options["root"])
     if kind == "http":
         return HttpTransport(options["url"], json.loads(options.get("headers", "{}")),
                              float(options.get("pause", "0")))
@@ -130,7 +182,10 @@ def follow_pages(transport, key: str, paging: str, within: str = "", records_fie
         page += 1
 
 
-# --- paged endpoints: a Python data source with one partition per slice ---------------------------------
+# --- paged endpoints: a Python data source that reads slices side by side ---------------------------------
+
+MOST_READERS = 64
+
 
 class PagedApiDataSource(DataSource):
     """``spark.read.format("paged_api")`` with options ``slices`` (comma-separated), ``paging`` (token,
@@ -152,12 +207,18 @@ class PagedApiReader(DataSourceReader):
         self.options = options
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(s) for s in self.options["slices"].split(",") if s]
+        slices = [s for s in self.options["slices"].split(",") if s]
+        return [InputPartition(slices[n::MOST_READERS]) for n in range(min(len(slices), MOST_READERS))]
 
     def read(self, partition: InputPartition):
+        """Each page is a batch of its own: from single rows Spark would gather thousands of pages before it hands them on."""
+        import pyarrow as pa
+
+        schema = pa.schema([("slice", pa.string()), ("page", pa.int32()), ("body", pa.string())])
         transport = transport_from(self.options)
-        for page, body in follow_pages(transport, partition.value, self.options.get("paging", "token")):
-            yield partition.value, page, body
+        for key in partition.value:
+            for page, body in follow_pages(transport, key, self.options.get("paging", "token")):
+                yield pa.RecordBatch.from_pydict({"slice": [key], "page": [page], "body": [body]}, schema)
 
 
 def paged_scan(spark: SparkSession, slices: list[str], paging: str, **transport_options) -> DataFrame:
@@ -169,8 +230,8 @@ def paged_scan(spark: SparkSession, slices: list[str], paging: str, **transport_
 
 def land_pages(pages: DataFrame, path: str) -> DataFrame:
     """Request the pages once, store them in the new folder ``path`` and read them from there. A scan that fails leaves no
-    finished folder, so earlier extracts stay in use."""
-    pages.write.parquet(path)
+    finished folder, so earlier extracts stay in use. Row groups are small, since a reader holds all pages of one."""
+    pages.write.option("parquet.block.size", 16 << 20).parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 

@@ -62,6 +62,39 @@ def test_readers_share_the_rate(monkeypatch):
     assert clock[0] == pytest.approx(2.0)
 
 
+def answers(spark, keys, pages=1):
+    """Made-up answers for each key, with the key in the body; several pages are chained by cursors."""
+    def body(key, page):
+        return json.dumps({"data": [key], "paging": {"cursors": {"after": f"{page + 1:03}"}, "next": "more" if page + 1 < pages else None}})
+    rows = [(key, f"page-{f'{page:03}' if page else 'start'}", 200, body(key, page), None) for key in keys for page in range(pages)]
+    return spark.createDataFrame(rows, "key string, request string, status int, body string, error string")
+
+
+def test_paged_slices_are_handed_on_page_by_page(spark):
+    folder, slices = run_dir(spark, "tests/slices"), [f"slice {n}" for n in range(150)]
+    api.store_answers(answers(spark, slices, pages=3), folder, 8)
+    reader = api.PagedApiReader({"slices": ",".join(slices), "paging": "cursor", "transport": "table", "root": folder})
+    parts = reader.partitions()
+    assert len(parts) == api.MOST_READERS and sorted(key for part in parts for key in part.value) == sorted(slices)
+    batches = list(reader.read(parts[0]))
+    assert [batch.num_rows for batch in batches] == [1] * 3 * len(parts[0].value)
+    read = api.paged_scan(spark, slices, "cursor", transport="table", root=folder).groupBy("slice").count().collect()
+    assert {tuple(r) for r in read} == {(key, 3) for key in slices}
+
+
+def test_stored_answers_are_read_in_parts(spark, monkeypatch):
+    folder, keys = run_dir(spark, "tests/answers"), [f"key-{n:04}" for n in range(500)]
+    api.store_answers(answers(spark, reversed(keys)), folder, 20)
+    reads, read = [], api.TableTransport._read
+    monkeypatch.setattr(api.TableTransport, "_read", lambda self, *at: reads.append(at) or read(self, *at))
+    endpoint = api.TableTransport(folder)
+    for key in keys:
+        assert json.loads(endpoint.get(key, "page-start").body)["data"] == [key]
+        assert sum(map(len, endpoint.held.values())) <= 40
+    assert len(reads) == len(set(reads)) == len(endpoint.groups) >= 25
+    assert {endpoint.get(key, "page-start").status for key in ("", "key-0001x", "zzz")} == {404}
+
+
 class Reports:
     """Reports that need several looks at their status; ``ends`` gives the last status of some."""
 
