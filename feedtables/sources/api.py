@@ -455,12 +455,17 @@ def report_scan(keys: DataFrame, key_col: str, concurrency: int, transport, ids_
 
 # --- per-key details ------------------------------------------------------------------------------------
 
-def fetch_per_key(keys: DataFrame, key_cols: Sequence[str], fatal: Column, transport, attempts: int = 5, open_requests: int = 8) -> DataFrame:
+ANSWERS_TOGETHER, CHARS_TOGETHER = 1000, 4_000_000
+
+
+def fetch_per_key(keys: DataFrame, key_cols: Sequence[str], fatal: Column, transport, attempts: int = 5, open_requests: int = 8,
+                  readers: int = 12) -> DataFrame:
     """One detail answer per distinct key, requested up to ``attempts`` times: ``(*key_cols, attempt, body, error)``.
 
     The first of ``key_cols`` is the key that is asked for. A key whose requests all fail gets a row with ``error`` and no
-    body, unless ``fatal`` holds for it, which fails the scan. Each task keeps ``open_requests`` requests open at a time
-    and hands answers on as they come, so its memory doesn't grow with the number of keys.
+    body, unless ``fatal`` holds for it, which fails the scan. Each of ``readers`` tasks asks for a range of the keys, in
+    order, keeps ``open_requests`` requests open at a time and hands answers on in batches of limited size, so its memory
+    doesn't grow with the number of keys.
     """
     names = list(key_cols)
 
@@ -479,19 +484,31 @@ def fetch_per_key(keys: DataFrame, key_cols: Sequence[str], fatal: Column, trans
 
         import pandas as pd
 
-        def row(values, answer):
-            return pd.DataFrame([[*values, *answer.result()]], columns=[*names, "attempt", "body", "error"])
+        columns = [*names, "attempt", "body", "error"]
 
-        with ThreadPoolExecutor(open_requests) as pool:
+        def answered(pool):
             waiting = deque()
             for batch in batches:
                 for *values, is_fatal in batch.itertuples(index=False, name=None):
                     if len(waiting) >= open_requests:
-                        yield row(*waiting.popleft())
+                        asked, answer = waiting.popleft()
+                        yield [*asked, *answer.result()]
                     waiting.append((values, pool.submit(ask, values[0], is_fatal)))
-            while waiting:
-                yield row(*waiting.popleft())
+            for asked, answer in waiting:
+                yield [*asked, *answer.result()]
+
+        with ThreadPoolExecutor(open_requests) as pool:
+            rows, chars = [], 0
+            for row in answered(pool):
+                rows.append(row)
+                chars += len(row[-2] or "")
+                if len(rows) >= ANSWERS_TOGETHER or chars >= CHARS_TOGETHER:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, chars = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
     distinct = keys.groupBy(*names).agg(F.max(fatal).alias("fatal"))
     schema = ", ".join(f"`{name}` string" for name in names)
-    return distinct.mapInPandas(run, f"{schema}, attempt int, body string, error string")
+    ordered = distinct.repartitionByRange(readers, *names).sortWithinPartitions(*names)
+    return ordered.mapInPandas(run, f"{schema}, attempt int, body string, error string")

@@ -158,6 +158,13 @@ class Fragile(Orders):
         return api.Response(500, None, "server error") if Path(self.down).exists() else super().get(key, request)
 
 
+def test_details_are_asked_for_by_several_tasks(spark):
+    keys = spark.createDataFrame([(f"ok-{i:04}",) for i in range(5000)], "id string")
+    found = api.fetch_per_key(keys, ["id"], F.lit(True), Details(), readers=4).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("task").count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 5000
+
+
 def test_a_stream_reads_on_from_its_position(spark, tmp_path):
     orders = [{"status": status, "at": at} for status in ("PAID", "OPEN") for at in (0, 0, 0, HOUR - 1, HOUR, 2 * HOUR, 3 * HOUR, 3 * HOUR)]
     down, folder = tmp_path / "down", run_dir(spark, "tests/followed")
