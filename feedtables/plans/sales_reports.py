@@ -109,11 +109,13 @@ def buyer_cohort_retention(purchases: DataFrame) -> DataFrame:
             .select("cohort", "offset", "active", "cohort_size", "retention"))
 
 
-def approx_distinct_buyers_by_product(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ per group: mergeable partial sketches, so a hot product costs no more than others."""
+def approx_distinct_buyers_by_product(purchases: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """HyperLogLog sketch per group: mergeable, so a hot product costs no more than others, and as small as its group, so
+    that many products fit in memory. With 2^14 registers the standard error is below one percent."""
     paid = _dated(paid_current_sales(purchases, ["product.id", "purchase.order_date", "buyer.ucode"]))
+    buyer = F.when(F.col("buyer.ucode").isNotNull(), F.xxhash64("buyer.ucode"))     # a sketch would leave out empty text
     return (paid.groupBy(F.col("product.id").alias("product_id"), "month")
-            .agg(F.approx_count_distinct("buyer.ucode", rsd).cast("double").alias("buyers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(buyer, lg_registers)).cast("double").alias("buyers"),
                  F.count(F.lit(1)).alias("sales")))
 
 

@@ -109,3 +109,15 @@ def test_long_chain_takes_few_rounds(spark):
     found = connected_components(links, edges)
     assert found.count() == 1000
     assert [r.component for r in found.select("component").distinct().collect()] == ["00000"]
+
+
+def test_small_groups_of_buyers_are_counted_exactly(spark):
+    """A group keeps the buyers themselves as long as they are few, so its sketch is no larger than they are."""
+    sizes = {"a": 1, "b": 400, "c": 1000}
+    rows = spark.createDataFrame(list(sizes.items()), "id string, n int").selectExpr("id", "explode(sequence(1, n)) AS i")
+    purchases = rows.selectExpr(
+        "TIMESTAMP '2026-05-01 00:00:00Z' AS fetched_at", "'APPROVED' AS request_status", "named_struct('id', id) AS product",
+        "named_struct('transaction', concat(id, i), 'order_date', 1775000000000) AS purchase",
+        "named_struct('ucode', if(i = 1, '', concat('buyer ', i))) AS buyer")
+    found = sales_reports.approx_distinct_buyers_by_product(purchases).collect()
+    assert {r.product_id: (r.buyers, r.sales) for r in found} == {name: (n, n) for name, n in sizes.items()}
