@@ -450,7 +450,7 @@ def report_scan(keys: DataFrame, key_col: str, concurrency: int, transport, ids_
                     yield pd.DataFrame({"slice": [key], "page": [page], "body": [body]})
 
     distinct = keys.select(F.col(key_col)).filter(F.col(key_col).isNotNull()).distinct()
-    return distinct.repartition(concurrency).mapInPandas(run, PAGE_SCHEMA)
+    return distinct.repartitionByRange(concurrency, key_col).sortWithinPartitions(key_col).mapInPandas(run, PAGE_SCHEMA)
 
 
 # --- per-key details ------------------------------------------------------------------------------------

@@ -128,6 +128,18 @@ def test_reports_that_fail_the_scan(tmp_path, end, message):
         list(api.wait_for_reports(["a", "b"], Reports(b=end), api.ReportIds(f"file://{tmp_path}/ids"), 0, 0.05))
 
 
+def test_reports_are_asked_for_in_ranges_of_keys(spark):
+    folder, keys = run_dir(spark, "tests/reports"), [f"campaign-{n:03}" for n in range(200)]
+    control = spark.createDataFrame(keys, "string").selectExpr("value AS key", "explode(map('submit', '{\"report_run_id\": \"r\"}', "
+                                                               "'status', '{\"async_status\": \"Job Completed\"}')) AS (request, body)")
+    control = control.selectExpr("key", "request", "200 AS status", "body", "CAST(NULL AS string) AS error")
+    api.store_answers(answers(spark, keys).union(control), folder, 10)
+    pages = api.report_scan(control, "key", 4, api.TableTransport(folder), f"{folder}-ids").withColumn("task", F.spark_partition_id())
+    ranges = sorted(tuple(r) for r in pages.groupBy("task").agg(F.min("slice"), F.max("slice"), F.count("*")).collect())
+    assert len(ranges) > 1 and sum(r[3] for r in ranges) == 200
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+
+
 class Details:
     """Answers keys that start with ``ok``; keys that start with ``late`` at the third attempt only."""
 
@@ -146,6 +158,13 @@ def test_details_of_posts_and_stories(spark):
         api.fetch_per_key(keys, ["id", "kind"], F.lit(True), Details()).collect()
 
 
+def test_details_are_asked_for_by_several_tasks(spark):
+    keys = spark.createDataFrame([(f"ok-{i:04}",) for i in range(5000)], "id string")
+    found = api.fetch_per_key(keys, ["id"], F.lit(True), Details(), readers=4).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("task").count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 5000
+
+
 class Fragile(Orders):
     """Orders that can't be read while the file ``down`` exists."""
 
@@ -158,13 +177,6 @@ class Fragile(Orders):
         return api.Response(500, None, "server error") if Path(self.down).exists() else super().get(key, request)
 
 
-def test_details_are_asked_for_by_several_tasks(spark):
-    keys = spark.createDataFrame([(f"ok-{i:04}",) for i in range(5000)], "id string")
-    found = api.fetch_per_key(keys, ["id"], F.lit(True), Details(), readers=4).withColumn("task", F.spark_partition_id())
-    tasks = found.groupBy("task").count().collect()
-    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 5000
-
-
 def test_a_stream_reads_on_from_its_position(spark, tmp_path):
     orders = [{"status": status, "at": at} for status in ("PAID", "OPEN") for at in (0, 0, 0, HOUR - 1, HOUR, 2 * HOUR, 3 * HOUR, 3 * HOUR)]
     down, folder = tmp_path / "down", run_dir(spark, "tests/followed")
