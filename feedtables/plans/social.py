@@ -6,6 +6,8 @@ account metric series, follower counts and audience breakdowns, each fetched man
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,27 +216,28 @@ def follower_growth_daily(followers: DataFrame) -> DataFrame:
 
 # --- audience -----------------------------------------------------------------------------------
 
-def audience_labels(breakdowns: DataFrame) -> DataFrame:
+def audience_labels(breakdowns: DataFrame, response: Sequence[str] = ("account_id", "dimension", "fetched_at")) -> DataFrame:
     """One row per response and distinct label (the first occurrence in the response counts)."""
-    exploded = breakdowns.select("account_id", "dimension", "fetched_at",
-                                 F.posexplode(breakdown_results("data")).alias("pos", "r"))
-    exploded = exploded.select("account_id", "dimension", "fetched_at", "pos",
-                               F.get(F.col("r.dimension_values"), 0).alias("label"), F.col("r.value").alias("value"))
-    return (exploded.groupBy("account_id", "dimension", "fetched_at", "label")
-            .agg(F.min_by("value", "pos").alias("value"), F.min("pos").alias("pos")))
+    exploded = breakdowns.select(*response, F.posexplode(breakdown_results("data")).alias("pos", "r"))
+    exploded = exploded.select(*response, "pos", F.get(F.col("r.dimension_values"), 0).alias("label"), F.col("r.value").alias("value"))
+    return exploded.groupBy(*response, "label").agg(F.min_by("value", "pos").alias("value"), F.min("pos").alias("pos"))
 
 
 def audience_rows(breakdowns: DataFrame, hour: int = 7) -> DataFrame:
     """Labels of every response plus derived state totals (summed over the city labels of one response),
-    then the latest response per account, day stamp, dimension and label."""
-    labels = audience_labels(breakdowns).drop("pos")
-    states = (labels.filter(F.col("dimension") == "city").withColumn("state", C.region_of("label"))
-              .filter(F.col("state").isNotNull())
-              .groupBy("account_id", "fetched_at", "state").agg(F.sum("value").alias("value"))
-              .select("account_id", F.lit("state").alias("dimension"), "fetched_at",
-                      F.col("state").alias("label"), "value"))
-    both = labels.unionByName(states).withColumn("date", C.day_stamp("fetched_at", hour))
-    return latest_per_key(both, ["account_id", "date", "dimension", "label"], ["fetched_at"])
+    then the latest response per account, day stamp, dimension and label.
+
+    Responses are dealt out by account and day while they are still lists. All later steps group by these two and
+    more, so the far larger rows made of the lists aren't shuffled.
+    """
+    by_day = breakdowns.withColumn("date", C.day_stamp("fetched_at", hour)).repartition("account_id", "date")
+    labels = audience_labels(by_day, ["account_id", "date", "dimension", "fetched_at"])
+    state = F.when(F.col("dimension") == "city", C.region_of("label"))
+    both = F.array(F.struct(F.lit(False).alias("derived"), "dimension", "label"),
+                   F.struct(F.lit(True).alias("derived"), F.lit("state").alias("dimension"), state.alias("label")))
+    counted = labels.select("account_id", "date", "fetched_at", F.explode(both).alias("of"), "value").filter("NOT of.derived OR of.label IS NOT NULL")
+    totals = counted.groupBy("account_id", "date", "fetched_at", "of.derived", "of.dimension", "of.label").agg(F.sum("value").alias("value"))
+    return latest_per_key(totals.drop("derived"), ["account_id", "date", "dimension", "label"], ["fetched_at"])
 
 
 def social_demographics(breakdowns: DataFrame, hour: int = 7) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -128,11 +129,19 @@ def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 def changes(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows ``stored`` before, keys ``inserted``, stored rows ``changed`` in any column, and ``total`` rows.
-    Null equals null, in keys as in values. Rows that share a key are compared together."""
-    row = F.struct(*after.columns)
-    both = after.select(*keys, row.alias("row"), F.lit(True).alias("new"))
-    if before is not None:
-        both = both.unionByName(before.select(*keys, row.alias("row"), F.lit(False).alias("new")))
+    Null equals null, in keys as in values. Rows that share a key are compared together.
+
+    Rows are compared by a 64-bit hash of their values and of which of them are null. Only under a key with a null, where
+    several rows are usual, they are compared as they are.
+    """
+    if before is None:
+        none, rows = F.lit(0).cast("long"), F.count(F.lit(1))
+        return after.agg(none.alias("stored"), rows.alias("inserted"), none.alias("changed"), rows.alias("total"))
+    values = [F.col(c) for c in after.columns]
+    partly = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    row = F.struct(F.when(partly, F.struct(*values)).alias("whole"), F.xxhash64(*values, *[c.isNull() for c in values]).alias("hash"))
+    both = after.select(*keys, row.alias("row"), F.lit(True).alias("new")).unionByName(
+        before.select(*keys, row.alias("row"), F.lit(False).alias("new")))
     old, new = (F.array_sort(F.collect_list(F.when(side, F.col("row")))) for side in (~F.col("new"), F.col("new")))
     found = both.groupBy(*keys).agg(old.alias("old"), new.alias("fresh"))
     count = {
@@ -143,6 +152,10 @@ def changes(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) ->
     return found.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(name) for name, n in count.items()])
 
 
+#: Tables of a run that are written at a time, so that the last tasks of one don't leave the cluster idle.
+TOGETHER = 4
+
+
 def merge_run(spark: SparkSession, root: str, extracts: Callable[[str], DataFrame]) -> DataFrame:
     """Merge a run's extracts into the warehouse at ``root`` and return what it changed, a row for each table.
 
@@ -152,19 +165,27 @@ def merge_run(spark: SparkSession, root: str, extracts: Callable[[str], DataFram
     use_utc(spark)
     number, stored = _newest_run(spark, root)
     folder = f"{root}/runs/{number + 1:06d}-{uuid.uuid4().hex}"
-    for name, records in RECORDS.items():
+
+    def merge_records(name: str) -> None:
+        records = RECORDS[name]
         rows = records.read(extracts(records.extract))
         if stored:
             rows = spark.read.parquet(f"{stored}/records/{name}").unionByName(rows)
         records.merge(rows).write.parquet(f"{folder}/records/{name}")
-    for name, table in TABLES.items():
+
+    def build_table(name: str) -> None:
+        table = TABLES[name]
         rows = table.build(*[spark.read.parquet(f"{folder}/records/{r}") for r in table.records])
         before = spark.read.parquet(f"{stored}/tables/{name}") if stored else None
         if before is not None:
             rows = rows.unionByName(before.join(rows, _same_key(before, rows, table.keys), "left_anti"))
         rows.write.parquet(f"{folder}/tables/{name}")
         found = changes(before, spark.read.parquet(f"{folder}/tables/{name}"), table.keys)
-        found.select(F.lit(name).alias("table_name"), "*").write.mode("append").parquet(f"{folder}/changes")
-    report = spark.read.parquet(f"{folder}/changes")
+        found.select(F.lit(name).alias("table_name"), "*").write.parquet(f"{folder}/changes/{name}")
+
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        for step, names in ((merge_records, RECORDS), (build_table, TABLES)):
+            list(pool.map(step, names))
+    report = spark.read.parquet(*[f"{folder}/changes/{name}" for name in TABLES])
     spark.createDataFrame([(number + 1, folder)], "number long, folder string").coalesce(1).write.mode("append").json(f"{root}/finished")
     return report

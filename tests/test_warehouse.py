@@ -1,5 +1,7 @@
 """The stored warehouse: equal to one run over all rows, repeatable, and untouched by a failed run."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,22 @@ def test_changes_compare_nulls_as_equal(spark):
     after = spark.createDataFrame([("x", None, 1.0), ("y", None, 2.0), (None, 3, None), ("z", 1, 1.0)], schema)
     assert tuple(warehouse.changes(before, after, ["k"]).first()) == (3, 1, 1, 4)
     assert tuple(warehouse.changes(None, after.limit(0), ["k"]).first()) == (0, 0, 0, 0)
+
+
+def test_a_value_that_moves_to_the_next_column_is_a_change(spark):
+    schema = "k string, a int, b int"
+    before = spark.createDataFrame([("x", None, 1), (None, 2, None), (None, 3, None)], schema)
+    after = spark.createDataFrame([("x", 1, None), (None, 3, None), (None, 2, None)], schema)
+    assert tuple(warehouse.changes(before, after, ["k"]).first()) == (3, 0, 1, 3)
+
+
+def test_audience_responses_are_shuffled_before_their_lists_become_rows(spark):
+    result = "struct<dimension_values:array<string>,value:bigint>"
+    schema = f"account_id string, dimension string, fetched_at timestamp, data array<struct<total_value:struct<breakdowns:array<struct<results:array<{result}>>>>>>"
+    cities = [(["Recife, Norte (state)"], 3), (["Olinda, Norte (state)"], 4), (["Olinda, Norte (state)"], 9), (["Natal"], 5)]
+    day = datetime.datetime(2026, 3, 4, 5)
+    rows = social.audience_rows(spark.createDataFrame([("a", "city", day, [(([(cities,)],),)])], schema))
+    assert {(r.dimension, r.label, r.value) for r in rows.collect()} == {
+        ("city", "Recife, Norte (state)", 3), ("city", "Olinda, Norte (state)", 4), ("city", "Natal", 5), ("state", "Norte", 7)}
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
