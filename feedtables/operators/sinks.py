@@ -27,9 +27,10 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def csv_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed UTF-8 CSV into ``path`` (a fresh folder; existing data is never replaced)."""
-    as_text(df).write.options(**CSV_WRITE).mode("errorifexists").csv(path)
+def csv_snapshot(df: DataFrame, path: str, compression: str = "none") -> str:
+    """Write ``df`` as headed UTF-8 CSV into ``path`` (a fresh folder; existing data is never replaced). With ``compression``
+    "gzip" the files are ``.csv.gz``, which suits wide tables whose fields are mostly empty."""
+    as_text(df).write.options(**CSV_WRITE).mode("errorifexists").csv(path, compression=compression)
     return path
 
 

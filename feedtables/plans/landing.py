@@ -96,13 +96,15 @@ def sales_landing_derived(landed: Mapping[str, DataFrame]) -> dict[str, DataFram
 
 
 def sales_landing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the sales extracts, their summary and their join as gzipped CSV: most fields of the numbered slots are empty, and
+    the join repeats every other dataset."""
     use_utc(spark)
     names = ("purchases", "commission_lists", "participant_lists", "price_details")
     datasets = sales_landing(*[read_table(spark, base_dir, n) for n in names])
     root = run_dir(spark, "landing/sales")
-    paths = {name: csv_snapshot(df, f"{root}/{name}") for name, df in datasets.items()}
+    paths = {name: csv_snapshot(df, f"{root}/{name}", "gzip") for name, df in datasets.items()}
     derived = sales_landing_derived({name: csv_scan(spark, path) for name, path in paths.items()})
-    paths.update({name: csv_snapshot(df, f"{root}/{name}") for name, df in derived.items()})
+    paths.update({name: csv_snapshot(df, f"{root}/{name}", "gzip") for name, df in derived.items()})
     return landing_manifest(spark, paths)
 
 

@@ -79,3 +79,12 @@ def test_csv_landing_keeps_microseconds(spark):
     read = spark.read.options(header=True).csv(path)
     assert sorted(r.t for r in read.collect()) == ["2026-03-04T05:06:07.000008", "2026-03-04T05:06:10"]
     assert read.select(F.col("t").cast("timestamp")).exceptAll(df).count() == 0
+
+
+def test_a_gzipped_landing_reads_back_the_same(spark):
+    # made-up rows: a wide table of mostly empty fields
+    df = spark.range(500).select(F.concat(F.lit('é, "a"\n'), "id").alias("text"), *[F.lit(None).cast("string").alias(f"slot_{n}") for n in range(50)])
+    root = run_dir(spark, "test/csv")
+    plain, packed = csv_scan(spark, csv_snapshot(df, f"{root}/plain")), csv_scan(spark, csv_snapshot(df, f"{root}/packed", "gzip"))
+    assert all(name.endswith(".csv.gz") for name in packed.inputFiles())
+    assert packed.exceptAll(df).isEmpty() and packed.count() == plain.count() == 500
