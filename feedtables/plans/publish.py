@@ -18,20 +18,22 @@ from feedtables.sources.tables import read_table
 
 
 def publish_loads(spark: SparkSession, base_dir: str, year: int = 2026) -> list[Load]:
-    """Every table of the three feeds as a run leaves it: seven of sales and ads, four of the social accounts."""
+    """Every table of the three feeds as a run leaves it: seven of sales and ads, four of the social accounts.
+    The newest sales extracts are chosen and stored once, for the five tables made of them."""
     def r(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
 
-    history, _ = sales.sales_history(r("purchases"))
+    path = f"{run_dir(spark, 'publish')}/newest"
+    sales.newest_extracts(*[r(name) for name in sales.EXTRACTS]).write.parquet(path)
+    purchases, participants, commissions, prices = (sales.extracts_of(spark.read.parquet(path), name) for name in sales.EXTRACTS)
     return [
-        Load("sales_history", history, ["purchase_transaction"]),
+        Load("sales_history", sales.history_rows(purchases).select(*sales.HISTORY_COLUMNS), ["purchase_transaction"]),
         Load("sales_summary", sales.sales_summary(r("purchases"), year), mode="full_refresh"),
-        Load("sales_commissions", sales_reports.sales_commissions_flat(r("commission_lists"), with_status=True), ["transaction"]),
-        Load("sales_participants", sales_reports.sales_participants_flat(r("participant_lists"), with_status=True), ["transaction"]),
-        Load("sales_price_details", sales.sales_price_details(r("price_details"), r("commission_lists")),
+        Load("sales_commissions", sales_reports.commissions_wide(commissions, with_status=True), ["transaction"]),
+        Load("sales_participants", sales_reports.participants_wide(participants, with_status=True), ["transaction"]),
+        Load("sales_price_details", sales.price_table(prices, commissions),
              ["transaction", "product_id", "product_name"]),
-        Load("sales_report", sales.sales_report(r("purchases"), r("participant_lists"), r("commission_lists"),
-                                                r("price_details"), r("country_codes")), ["transaction"]),
+        Load("sales_report", sales.report_table(purchases, participants, commissions, prices, r("country_codes")), ["transaction"]),
         Load("ad_performance", ads.ad_performance(r("ad_insights")), ["unique_identifier"]),
         Load("social_content", social.social_content(r("media_items"), r("media_details")),
              ["account_id", "unique_identifier"]),

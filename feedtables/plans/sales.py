@@ -17,7 +17,7 @@ from feedtables.functions import labels as L
 from feedtables.operators.latest import newest_by_transaction
 from feedtables.operators.merge import reject_null_keys
 from feedtables.operators.nested import flatten_wide, prune_nested
-from feedtables.operators.relational import lookup_code
+from feedtables.operators.relational import lookup_code, union_aligned
 from feedtables.session import use_utc
 from feedtables.sources.tables import read_table
 
@@ -66,6 +66,27 @@ def current_sales(purchases: DataFrame, with_ever_paid: bool = False, keep: list
     return out.select("transaction", *[F.col(f"_cur.{c}").alias(c) for c in payload], *extra)
 
 
+EXTRACTS = ("purchases", "participant_lists", "commission_lists", "price_details")
+
+
+def newest_extracts(*tables: DataFrame) -> DataFrame:
+    """The newest extract of each transaction from all of ``EXTRACTS``, in that order: a column for each table, NULL where it has
+    no row. All tables meet in one aggregation, so what needs several of them needs no join. See ``extracts_of``."""
+    purchases, *lists = tables
+    rows = []
+    for name, table in zip(EXTRACTS, (with_transaction(purchases), *lists), strict=True):
+        payload = F.struct(*[F.col(c) for c in table.columns if c != "transaction"])
+        rows.append(table.filter(F.col("transaction").isNotNull()).select(
+            "transaction", F.struct(F.struct(*ORDER).alias("o"), payload.alias("r")).alias(name)))
+    newest = union_aligned(*rows).groupBy("transaction").agg(*[F.max(name).alias(name) for name in EXTRACTS])
+    return newest.select("transaction", *[F.col(f"{name}.r").alias(name) for name in EXTRACTS])
+
+
+def extracts_of(newest: DataFrame, name: str) -> DataFrame:
+    """The rows of one table in ``newest_extracts``, as ``newest_by_transaction`` returns them."""
+    return newest.filter(F.col(name).isNotNull()).select("transaction", f"{name}.*")
+
+
 def is_paid(status: str | Column = "request_status") -> Column:
     return C.col_of(status).isin(*L.PAID_STATUSES)
 
@@ -218,8 +239,14 @@ def sales_report(purchases: DataFrame, participant_lists: DataFrame, commission_
     are reduced to one row per transaction by an aggregation hashed on ``transaction``, so the joins reuse
     that partitioning instead of shuffling again.
     """
-    hist, _ = sales_history(purchases)
-    hist = hist.select(
+    newest = [newest_by_transaction(t) for t in (with_transaction(purchases), participant_lists, commission_lists, price_details)]
+    return report_table(*newest, country_codes, main_email)
+
+
+def report_table(purchases: DataFrame, participant_lists: DataFrame, commission_lists: DataFrame, price_details: DataFrame,
+                 country_codes: DataFrame, main_email: str = L.MAIN_EMAIL) -> DataFrame:
+    """The report from one row per transaction of each extract table."""
+    hist = history_rows(purchases).select(
         F.col("purchase_transaction").alias("transaction"), "purchase_status",
         C.payment_type_label("purchase_payment_type").alias("purchase_payment_type"),
         C.payment_mode_label("purchase_offer_payment_mode", "purchase_payment_installments_number")
@@ -227,15 +254,15 @@ def sales_report(purchases: DataFrame, participant_lists: DataFrame, commission_
         "purchase_tracking_source", "buyer_email", "product_name", "purchase_payment_installments_number",
         "purchase_recurrency_number", "purchase_order_date", "purchase_warranty_expire_date",
         "purchase_platform_fee_percentage", "purchase_platform_fee_total")
-    users = newest_by_transaction(participant_lists).select(
+    users = participant_lists.select(
         "transaction",
         F.get("users", 0)["user"]["name"].alias("users_1_user_name"),
         F.get("users", 1)["user"]["name"].alias("users_2_user_name"),
         *[F.get("users", 1)["user"]["address"][f].alias(f"users_2_user_address_{f}") for f in ("city", "state", "country")])
     split = C.commission_split("commissions", main_email)
-    comms = newest_by_transaction(commission_lists).select(
+    comms = commission_lists.select(
         "transaction", "exchange_rate_currency_payout", *[v.alias(k) for k, v in split.items()])
-    prices = newest_by_transaction(price_details).select(
+    prices = price_details.select(
         "transaction", F.col("base.currency_code").alias("base_currency_code"),
         F.col("base.value").alias("base_value"), F.col("total.value").alias("total_value"))
     j = hist.join(users, "transaction").join(comms, "transaction").join(prices, "transaction")

@@ -305,7 +305,11 @@ def _with_status(flat: DataFrame, with_status: bool) -> DataFrame:
 def sales_commissions_flat(commission_lists: DataFrame, slots: int = 10, with_status: bool = False) -> DataFrame:
     """The wide commission table: newest list per transaction in ``slots`` numbered slots of six fields.
     With ``with_status`` the request status of that extract follows as ``purchase_status``."""
-    newest = newest_by_transaction(commission_lists)
+    return commissions_wide(newest_by_transaction(commission_lists), slots, with_status)
+
+
+def commissions_wide(newest: DataFrame, slots: int = 10, with_status: bool = False) -> DataFrame:
+    """``sales_commissions_flat`` of lists that are the newest already."""
     items = newest.select("transaction", "request_status", "product", "exchange_rate_currency_payout", F.transform(
         "commissions", lambda e: F.struct(e["source"].alias("source"), e["commission"]["value"].alias("value"),
                                           e["commission"]["currency_code"].alias("currency_code"),
@@ -330,7 +334,11 @@ def sales_participants_flat(participant_lists: DataFrame, slots: int = 10, docum
                             with_status: bool = False) -> DataFrame:
     """The wide participant table: newest list per transaction, ``slots`` users of 20 fields each.
     With ``with_status`` the request status of that extract follows as ``purchase_status``."""
-    newest = newest_by_transaction(participant_lists).select("transaction", "request_status", "product", "users")
+    return participants_wide(newest_by_transaction(participant_lists), slots, documents, with_status)
+
+
+def participants_wide(newest: DataFrame, slots: int = 10, documents: int = 2, with_status: bool = False) -> DataFrame:
+    """``sales_participants_flat`` of lists that are the newest already."""
     flat = flatten_wide(newest, ["product", "users"], caps={"users": slots, "users.user.documents": documents},
                         keep=["transaction", "request_status"])
     return _with_status(flat, with_status)

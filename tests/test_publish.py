@@ -2,8 +2,9 @@
 
 import pytest
 
+from feedtables.operators.latest import newest_by_transaction
 from feedtables.operators.sinks import Load, apply_staged, load_statements
-from feedtables.plans import publish
+from feedtables.plans import publish, sales
 
 
 class Recorder:
@@ -75,3 +76,17 @@ def test_a_run_publishes_every_table(spark, odd):
         rows, keys = loads[name].rows, loads[name].keys
         assert plan[name] == rows.count() > 0
         assert not keys or rows.filter(f"{keys[0]} IS NULL").isEmpty()
+
+
+def test_the_newest_extracts_of_all_sales_tables_are_chosen_together(spark):
+    lists = "transaction string, fetched_at int, request_status string, items array<int>"
+    purchases = spark.createDataFrame([(1, "A", ("t", 1)), (2, "B", ("t", None)), (2, "B", ("t", 3)), (9, "C", (None, 4))],
+                                      "fetched_at int, request_status string, purchase struct<transaction:string, n:int>")
+    tables = [purchases, *[spark.createDataFrame(rows, lists) for rows in (
+        [("t", 1, "B", [1]), ("t", 1, "A", [2]), ("u", 1, "A", None)], [(None, 1, "A", [1])], [("u", 2, "A", []), ("u", 1, "Z", [7])])]]
+    newest = sales.newest_extracts(*tables)
+    assert newest.count() == 2
+    for name, table in zip(sales.EXTRACTS, [sales.with_transaction(purchases), *tables[1:]], strict=True):
+        alone, found = newest_by_transaction(table), sales.extracts_of(newest, name)
+        assert found.columns == alone.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, alone.collect()))
